@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.session import shared_dir
+
 
 def dense_positions(df: DataFrame, order: list[Column], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
@@ -21,10 +23,16 @@ def dense_positions(df: DataFrame, order: list[Column], name: str = "position",
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from a sample whose outcome depends on row order, which
+    # is not stable across recomputation after a shuffle.  The ranged rows are
+    # therefore checkpointed once, so the counts and the numbered rows below
+    # read the very same partitions.
+    shared_dir(spark)
     ranged = (
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)
         .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .withColumn("_part", F.shiftright(F.col("_row"), 33))
         .withColumn("_local", F.col("_row") - F.shiftleft(F.col("_part"), 33) + 1)
     )

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from meterlake.operators.calendar import DEFAULT_END, DEFAULT_START, Calendar
 from meterlake.operators.cleaning import DEFAULT_NOW, clean_readings
 from meterlake.operators.events import DEFAULT_DETECTED_AT, quality_event_log, quality_events
-from meterlake.operators.health import meter_health_snapshot, meter_reading_stats
+from meterlake.operators.health import (meter_health_scores, meter_health_snapshot,
+                                         meter_reading_stats)
 from meterlake.sources.tables import read_raw
 
 
@@ -62,11 +63,19 @@ class MeterData:
         return meter_reading_stats(self.readings, self.calendar)
 
     @cached_property
-    def health(self) -> DataFrame:
+    def health_snapshot(self) -> DataFrame:
+        """The health table with its HLTH keys."""
         if self.health_table is not None:
             return self.health_table
         return meter_health_snapshot(self.meters, self.readings, self.calendar, stats=self.stats)
 
+    @cached_property
+    def health(self) -> DataFrame:
+        """Health rows as reports use them (joined on meter_id; no surrogate key needed)."""
+        if self.health_table is not None:
+            return self.health_table
+        return meter_health_scores(self.meters, self.readings, self.calendar, stats=self.stats)
+
     @cached_property
     def raw_events(self) -> DataFrame:
         """Event rows before numbering: enough for counts and summaries."""

@@ -90,3 +90,44 @@ def severity_rank(column: str = "severity"):
     """0 for Critical .. 4 for Info, 5 for anything else."""
     pos = F.array_position(F.array(*[F.lit(s) for s in SEVERITY_RANK]), F.col(column))
     return F.when(pos == 0, F.lit(len(SEVERITY_RANK))).otherwise(pos - 1)
+
+
+def _event_sql() -> dict[str, str]:
+    from meterlake.operators.cleaning import CLEANED_READINGS_SQL
+    text = {n: (t, s, d.replace("'", "''")) for n, t, s, d in RULES}
+
+    def pick(n: int, where: str) -> str:
+        t, s, d = text[n]
+        return (f"SELECT {n} AS rule, reading_id AS sort_id, meter_id, date_key, '{t}' AS event_type, "
+                f"'{s}' AS severity, '{d}' AS description FROM flagged WHERE {where}")
+
+    t6, s6, d6 = text[6]
+    hits = f"""WITH {CLEANED_READINGS_SQL},
+dups AS (SELECT meter_id, reading_timestamp FROM cleaned GROUP BY meter_id, reading_timestamp HAVING count(*) > 1),
+flagged AS (
+  SELECT c.*, g.reading_timestamp IS NOT NULL AS is_dup FROM cleaned c
+  LEFT JOIN dups g ON g.meter_id IS NOT DISTINCT FROM c.meter_id AND g.reading_timestamp = c.reading_timestamp),
+hits AS (
+  {pick(1, "is_missing")}
+  UNION ALL {pick(2, "is_anomaly")}
+  UNION ALL {pick(3, "is_dup")}
+  UNION ALL {pick(4, "consumption_value < 0")}
+  UNION ALL {pick(5, "ingestion_timestamp - reading_timestamp > INTERVAL 24 HOURS")}
+  UNION ALL SELECT 6, meter_id, meter_id, 20251231, '{t6}', '{s6}', '{d6}' FROM dim_meter WHERE status = 'Inactive'),
+events AS (
+  SELECT 'DQE' || lpad(CAST(row_number() OVER (ORDER BY rule, sort_id, meter_id NULLS FIRST, date_key) AS VARCHAR), 8, '0') AS event_id,
+         meter_id, date_key, event_type, severity, description,
+         TIMESTAMP '2026-01-01 00:00:00' AS detected_at
+  FROM hits)"""
+    return {
+        "log": hits + " SELECT * FROM events",
+        "summary": hits + """ SELECT event_type, severity, CAST(date_key // 100 AS INTEGER) AS year_month,
+            count(*) AS event_count, count(DISTINCT meter_id) AS meter_count
+            FROM hits GROUP BY 1, 2, 3""",
+        "cte": hits,
+    }
+
+
+QUALITY_EVENT_LOG_SQL = _event_sql()["log"]
+EVENT_TYPE_SUMMARY_SQL = _event_sql()["summary"]
+EVENTS_CTE_SQL = _event_sql()["cte"]

@@ -73,12 +73,20 @@ def meter_reading_stats(readings: DataFrame, calendar: Calendar,
 
 def meter_health_snapshot(meters: DataFrame, readings: DataFrame, calendar: Calendar,
                           days: int = TRAILING_DAYS, stats: DataFrame | None = None) -> DataFrame:
-    """One health row per meter, dated the calendar's last day.
+    """One health row per meter, dated the calendar's last day, keyed HLTH000001...
 
     Missing and anomalous rows in the last ``days`` calendar dates cost 7 and 15
     points; staleness of the latest real reading up to 25.  Inactive meters get
     25 and status Inactive.  Readings of unknown meters are ignored.
     """
+    scored = meter_health_scores(meters, readings, calendar, days, stats)
+    with_id = with_surrogate_id(scored, [F.col("meter_id")], "health_id", "HLTH", 6)
+    return with_id.select([F.col(f.name) for f in METER_HEALTH.fields])
+
+
+def meter_health_scores(meters: DataFrame, readings: DataFrame, calendar: Calendar,
+                        days: int = TRAILING_DAYS, stats: DataFrame | None = None) -> DataFrame:
+    """The snapshot's rows without the surrogate key (what reports join on meter_id)."""
     if stats is None:
         stats = meter_reading_stats(readings, calendar, days)
     as_of = F.lit(calendar.as_of()).cast("timestamp_ntz")
@@ -86,7 +94,7 @@ def meter_health_snapshot(meters: DataFrame, readings: DataFrame, calendar: Cale
     missing = F.coalesce(F.col("missing_30d"), F.lit(0))
     anomalies = F.coalesce(F.col("anomalies_30d"), F.lit(0))
     fresh = freshness_hours(F.col("latest_real_timestamp"), as_of)
-    scored = joined.select(
+    return joined.select(
         "meter_id",
         F.lit(calendar.last_key).cast("int").alias("date_key"),
         F.col("latest_real_timestamp").alias("latest_reading_timestamp"),
@@ -95,8 +103,6 @@ def meter_health_snapshot(meters: DataFrame, readings: DataFrame, calendar: Cale
         fresh.cast("decimal(12,2)").alias("data_freshness_hours"),
         *score_columns(F.col("status"), missing, anomalies, fresh),
     )
-    with_id = with_surrogate_id(scored, [F.col("meter_id")], "health_id", "HLTH", 6)
-    return with_id.select([F.col(f.name) for f in METER_HEALTH.fields])
 
 
 def health_history(meters: DataFrame, readings: DataFrame, calendar: Calendar,
@@ -215,3 +221,48 @@ def _snapshot_sql() -> str:
 
 
 METER_HEALTH_SNAPSHOT_SQL = _snapshot_sql()
+
+
+def _history_sql() -> str:
+    from meterlake.operators.cleaning import CLEANED_READINGS_SQL
+    return f"""WITH {CLEANED_READINGS_SQL},
+months AS (
+  SELECT CAST(m AS INTEGER) AS month, last_day(make_date(2025, CAST(m AS INTEGER), 1)) AS last_date
+  FROM range(1, 13) t(m)),
+bounds AS (
+  SELECT month, CAST(strftime(greatest(last_date - INTERVAL 29 DAY, DATE '2025-01-01'), '%Y%m%d') AS INTEGER) AS lo,
+         CAST(strftime(last_date, '%Y%m%d') AS INTEGER) AS hi,
+         CAST(last_date + INTERVAL 1 DAY AS TIMESTAMP) AS as_of FROM months),
+grid AS (SELECT m.meter_id, m.status, b.* FROM dim_meter m, bounds b),
+agg AS (
+  SELECT g.meter_id, g.status, g.month, g.as_of,
+         count(c.reading_id) FILTER (WHERE c.is_missing AND c.date_key BETWEEN g.lo AND g.hi) AS m30,
+         count(c.reading_id) FILTER (WHERE c.is_anomaly AND c.date_key BETWEEN g.lo AND g.hi) AS a30,
+         max(c.reading_timestamp) FILTER (WHERE NOT c.is_missing AND c.reading_timestamp < g.as_of) AS latest
+  FROM grid g LEFT JOIN cleaned c ON c.meter_id = g.meter_id
+  GROUP BY g.meter_id, g.status, g.month, g.as_of),
+fresh AS (
+  SELECT *, CASE WHEN latest IS NULL THEN '9999.00'
+    ELSE printf('%.2f', greatest((epoch_us(as_of) - epoch_us(latest)) / 3600000000.0, 0.0)) END AS fresh_text
+  FROM agg),
+scored AS (
+  SELECT *, CAST(printf('%.1f', greatest(0.0, least(100.0,
+         CAST(100 AS DOUBLE) - 7 * m30 - 15 * a30 - least(CAST(fresh_text AS DOUBLE) / 4, 25.0)))) AS DOUBLE) AS sc
+  FROM fresh),
+history AS (
+  SELECT meter_id, 2025 AS year, month, CAST(m30 AS INTEGER) AS missing_reading_count_30d,
+         CAST(a30 AS INTEGER) AS anomaly_count_30d, CAST(fresh_text AS DECIMAL(12,2)) AS data_freshness_hours,
+         CASE WHEN status = 'Inactive' THEN 'Inactive' WHEN sc >= 80 THEN 'Healthy'
+              WHEN sc >= 60 THEN 'Watch' ELSE 'Critical' END AS health_status,
+         CAST(CASE WHEN status = 'Inactive' THEN 25.0 ELSE sc END AS DECIMAL(5,2)) AS health_score
+  FROM scored)"""
+
+
+HEALTH_HISTORY_SQL = _history_sql() + " SELECT * FROM history"
+
+HEALTH_TRANSITIONS_SQL = _history_sql() + """,
+t AS (SELECT *, lag(health_status) OVER (PARTITION BY meter_id ORDER BY year, month) AS previous_status,
+             lag(health_score) OVER (PARTITION BY meter_id ORDER BY year, month) AS previous_score
+      FROM history)
+SELECT meter_id, year, month, previous_status, health_status, previous_score, health_score
+FROM t WHERE previous_status IS NOT NULL AND previous_status <> health_status"""

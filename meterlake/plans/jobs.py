@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.model import MeterData
-from meterlake.operators import cleaning, events, health, views
+from meterlake.operators import checks, cleaning, events, health, lookups, measures, views
 from meterlake.sources.tables import read_raw
 
 
@@ -41,7 +41,7 @@ def duplicate_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def meter_health_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return _data(spark, folder).health
+    return _data(spark, folder).health_snapshot
 
 
 def health_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +83,126 @@ def region_data_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
     return views.anomaly_summary(_data(spark, folder))
+
+
+# ------------------------------------------------------------------ lookups
+
+def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.kpi_summary(_data(spark, folder))
+
+
+def list_meters(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.list_meters(_data(spark, folder))
+
+
+def page_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """The second page of 25 meters of the full list."""
+    return lookups.page_meters(_data(spark, folder), limit=25, offset=25)
+
+
+def meter_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.meter_detail(_data(spark, folder))
+
+
+def region_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.region_quality(_data(spark, folder))
+
+
+def latest_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.latest_anomalies(_data(spark, folder))
+
+
+def list_quality_events(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.list_quality_events(_data(spark, folder))
+
+
+def events_by_severity(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.events_by_severity(_data(spark, folder))
+
+
+def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.monthly_trend(_data(spark, folder))
+
+
+def critical_meters(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.critical_meters(_data(spark, folder))
+
+
+def region_quality_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.region_quality_ranking(_data(spark, folder))
+
+
+def search_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Electricity spikes of the second half of 2025, first page."""
+    return lookups.search_anomalies(_data(spark, folder), from_date="2025-07-01",
+                                    to_date="2025-12-31", meter_type="Electricity")
+
+
+# ------------------------------------------------------------------ measures
+
+def consumption_time_series(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.consumption_time_series(_data(spark, folder), "day")
+
+
+def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.kpi_cards(_data(spark, folder))
+
+
+def monthly_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.monthly_measures(_data(spark, folder))
+
+
+def segment_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.segment_measures(_data(spark, folder))
+
+
+def measure_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """All thirteen measures by month and meter type for the second quarter."""
+    return measures.measure_slice(_data(spark, folder), None, ["year", "month", "meter_type"],
+                                  measures.Slicers(from_date="2025-04-01", to_date="2025-06-30"))
+
+
+def consumption_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.consumption_breakdown(_data(spark, folder))
+
+
+def top_consumers(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.top_consumers(_data(spark, folder))
+
+
+def issues_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.issues_by_region(_data(spark, folder))
+
+
+def health_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.health_distribution(_data(spark, folder))
+
+
+def anomalies_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.anomalies_over_time(_data(spark, folder), "month")
+
+
+def abnormal_meters(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.abnormal_meters(_data(spark, folder))
+
+
+def spikes_by_meter_type(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.spikes_by_meter_type(_data(spark, folder))
+
+
+# ------------------------------------------------------------------ checks
+
+def batch_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.batch_validation(_data(spark, folder))
+
+
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.validation_report(_data(spark, folder))
+
+
+def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.dataset_summary(_data(spark, folder))
+
+
+def validation_digest(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.validation_digest(batch_validation(spark, folder))
