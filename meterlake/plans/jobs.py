@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.model import MeterData
-from meterlake.operators import checks, cleaning, events, health, lookups, measures, views
+from meterlake.operators import (analytics, checks, cleaning, events, expected, health, learning,
+                                 lookups, measures, views)
 from meterlake.sources.tables import read_raw
 
 
@@ -206,3 +207,65 @@ def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_digest(spark: SparkSession, folder: str) -> DataFrame:
     return checks.validation_digest(batch_validation(spark, folder))
+
+
+# ------------------------------------------------------------------ analytics
+
+def expected_reading_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return expected.expected_reading_grid(_data(spark, folder))
+
+
+def meter_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return expected.meter_completeness(_data(spark, folder))
+
+
+def silent_meter_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return expected.silent_meter_runs(_data(spark, folder))
+
+
+def expected_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    return expected.expected_consumption(_data(spark, folder))
+
+
+def seasonal_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return expected.seasonal_factors(_data(spark, folder))
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.late_arrival_profile(_data(spark, folder))
+
+
+def region_quality_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.region_quality_monthly(_data(spark, folder))
+
+
+def rolling_baseline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rolling_baseline_anomalies(_data(spark, folder))
+
+
+def spike_rule_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.spike_rule_detection(_data(spark, folder))
+
+
+def meter_baseline_trimmed(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.meter_baseline_trimmed(_data(spark, folder))
+
+
+def approx_daily_active_meters(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_daily_active_meters(_data(spark, folder))
+
+
+def approx_consumption_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_consumption_quantiles(_data(spark, folder))
+
+
+def approx_heavy_meters(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_heavy_meters(read_raw(spark, folder, "fact_meter_reading"))
+
+
+def unsupervised_reading_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.unsupervised_reading_outliers(_data(spark, folder))
+
+
+def learned_spike_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.learned_spike_classifier(_data(spark, folder))
