@@ -19,6 +19,7 @@ from meterlake.schemas import RAW_READING
 from meterlake.session import run_folder
 from meterlake.sources import csv, fallback, ingest, jdbc, warehouse
 from meterlake.sources.tables import read_raw
+from meterlake.streaming import readings as streams
 
 
 def _data(spark: SparkSession, folder: str) -> MeterData:
@@ -359,3 +360,38 @@ def incremental_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
         result = upsert.apply_batches(spark, table, arrivals, max_batches=60)
         if upsert.current(spark, table)[0] == before:
             return result
+
+
+# ------------------------------------------------------------------ streams
+# The feed is the folder's raw reading file, read as a file stream and run
+# until everything available is processed.
+
+READINGS_FILE = "fact_meter_reading*.parquet"
+
+
+def stream_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "stream-daily")
+    streams.stream_daily_consumption(spark, folder, read_raw(spark, folder, "dim_meter"),
+                                     f"{out}/totals", f"{out}/checkpoint", pattern=READINGS_FILE)
+    return spark.read.parquet(f"{out}/totals")
+
+
+def stream_meter_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "stream-fresh")
+    streams.stream_meter_freshness(spark, folder, f"{out}/freshness", f"{out}/checkpoint",
+                                   pattern=READINGS_FILE)
+    return streams.latest_freshness(spark, f"{out}/freshness")
+
+
+def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "stream-dedup")
+    streams.stream_dedup_readings(spark, folder, f"{out}/readings", f"{out}/checkpoint",
+                                  pattern=READINGS_FILE)
+    return streams.read_table(spark, f"{out}/readings")
+
+
+def stream_quality_events(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_folder(spark, "stream-events")
+    streams.stream_quality_events(spark, folder, f"{out}/events", f"{out}/keys", f"{out}/checkpoint",
+                                  pattern=READINGS_FILE)
+    return streams.read_table(spark, f"{out}/events")
