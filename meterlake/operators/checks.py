@@ -228,3 +228,90 @@ BATCH_VALIDATION_SQL = _CHECK_SQL["batch_validation"]
 VALIDATION_DIGEST_SQL = _CHECK_SQL["validation_digest"]
 VALIDATION_REPORT_SQL = _CHECK_SQL["validation_report"]
 DATASET_SUMMARY_SQL = _CHECK_SQL["dataset_summary"]
+
+
+# ------------------------------------------------------------------ constraint audit
+
+# Allowed values of the constrained columns of the warehouse schema.
+ALLOWED_VALUES = {
+    ("dim_customer", "customer_type"): ["Residential", "Commercial", "Industrial"],
+    ("dim_meter", "meter_type"): ["Electricity", "Water", "Heat"],
+    ("dim_meter", "status"): ["Active", "Inactive"],
+    ("fact_meter_health", "health_status"): ["Healthy", "Watch", "Critical", "Inactive"],
+    ("fact_data_quality_event", "severity"): ["Info", "Low", "Medium", "High", "Critical"],
+}
+# Primary keys, unique columns, nullable columns and references of the warehouse schema.
+PRIMARY_KEYS = {"dim_date": "date_key", "dim_region": "region_id", "dim_customer": "customer_id",
+                "dim_meter": "meter_id", "fact_meter_reading": "reading_id",
+                "fact_meter_health": "health_id", "fact_data_quality_event": "event_id"}
+UNIQUE_COLUMNS = {"dim_date": ["full_date"], "dim_region": ["region_name"]}
+NULLABLE_COLUMNS = {"fact_meter_reading": ["consumption_value"],
+                    "fact_meter_health": ["latest_reading_timestamp"],
+                    "fact_data_quality_event": ["meter_id", "date_key"]}
+REFERENCES = {
+    "dim_customer": [("region_id", "dim_region")],
+    "dim_meter": [("customer_id", "dim_customer")],
+    "fact_meter_reading": [("meter_id", "dim_meter"), ("date_key", "dim_date")],
+    "fact_meter_health": [("meter_id", "dim_meter"), ("date_key", "dim_date")],
+    "fact_data_quality_event": [("meter_id", "dim_meter"), ("date_key", "dim_date")],
+}
+
+
+def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of each key, unique, not-null, reference, allowed-value, range and
+    text-length rule of the warehouse schema, one row per rule.
+
+    Columns: table_name, constraint_name, constraint_kind, column_name, violations.
+    Row-level rules of a table share one aggregate; keys and references are
+    counted with grouped aggregates and anti joins.
+    """
+    from meterlake.sources.jdbc import _TEXT_WIDTH
+    parts = []
+    for table, df in tables.items():
+        key = PRIMARY_KEYS[table]
+        row_rules = []
+        for f in df.schema.fields:
+            c = F.col(f.name)
+            if f.name not in NULLABLE_COLUMNS.get(table, []):
+                row_rules.append((f"{table}_{f.name}_not_null", "not_null", f.name, c.isNull()))
+            if f.name in _TEXT_WIDTH and f.dataType.simpleString() == "string":
+                row_rules.append((f"{table}_{f.name}_length", "length", f.name,
+                                  F.length(c) > _TEXT_WIDTH[f.name]))
+            allowed = ALLOWED_VALUES.get((table, f.name))
+            if allowed:
+                row_rules.append((f"{table}_{f.name}_allowed", "check", f.name, ~c.isin(allowed)))
+        if table == "dim_meter":
+            row_rules.append(("dim_meter_expected_readings_positive", "check",
+                              "expected_readings_per_day", F.col("expected_readings_per_day") <= 0))
+        if table == "fact_meter_health":
+            row_rules.append(("fact_meter_health_score_range", "check", "health_score",
+                              ~F.col("health_score").between(0, 100)))
+        fused = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
+                         for name, _, _, cond in row_rules])
+        meta = {name: (kind, col) for name, kind, col, _ in row_rules}
+        unpivoted = fused.unpivot([], list(meta), "constraint_name", "violations")
+        kinds = df.sparkSession.createDataFrame(
+            [(n, k, c) for n, (k, c) in meta.items()],
+            "constraint_name string, constraint_kind string, column_name string")
+        parts.append(unpivoted.join(F.broadcast(kinds), "constraint_name").select(
+            F.lit(table).alias("table_name"), "constraint_name", "constraint_kind", "column_name",
+            F.col("violations").cast("long")))
+        for column, kind in [(key, "primary_key")] + [(u, "unique") for u in UNIQUE_COLUMNS.get(table, [])]:
+            extra = (df.filter(F.col(column).isNotNull()).groupBy(column)
+                     .agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+                     .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("violations")))
+            parts.append(extra.select(F.lit(table).alias("table_name"),
+                                      F.lit(f"{table}_{column}_{kind}").alias("constraint_name"),
+                                      F.lit(kind).alias("constraint_kind"), F.lit(column).alias("column_name"),
+                                      "violations"))
+        for column, parent in REFERENCES.get(table, []):
+            keys = tables[parent].select(F.col(PRIMARY_KEYS[parent]).alias(column)).distinct()
+            missing = (df.filter(F.col(column).isNotNull()).groupBy(column)
+                       .agg(F.count(F.lit(1)).alias("n"))
+                       .join(keys, column, "left_anti")
+                       .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")))
+            parts.append(missing.select(F.lit(table).alias("table_name"),
+                                        F.lit(f"{table}_{column}_references_{parent}").alias("constraint_name"),
+                                        F.lit("foreign_key").alias("constraint_kind"),
+                                        F.lit(column).alias("column_name"), "violations"))
+    return union_all(parts)

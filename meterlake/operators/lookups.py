@@ -52,14 +52,16 @@ def _filtered_meters(d: MeterData, meter_type=None, region=None, health_status=N
     return rows
 
 
-METER_ORDER = [F.col("health_score").asc_nulls_last(), F.col("meter_id").asc()]
+def meter_order() -> list:
+    """Worst health first (nulls last), then meter_id."""
+    return [F.col("health_score").asc_nulls_last(), F.col("meter_id").asc()]
 
 
 def list_meters(d: MeterData, meter_type=None, region=None, health_status=None,
                 limit: int = 250) -> DataFrame:
     """Meters worst health first (nulls last), optionally filtered, up to ``limit``."""
     rows = _filtered_meters(d, meter_type, region, health_status)
-    out = top_positions(rows, METER_ORDER, _check_limit(limit))
+    out = top_positions(rows, meter_order(), _check_limit(limit))
     return out.select("position", *views.HEALTH_VIEW_COLUMNS)
 
 
@@ -69,7 +71,7 @@ def page_meters(d: MeterData, meter_type=None, region=None, health_status=None,
     if offset < 0:
         raise ValueError("offset must be at least 0")
     rows = _filtered_meters(d, meter_type, region, health_status)
-    out = top_positions(rows, METER_ORDER, _check_limit(limit), offset)
+    out = top_positions(rows, meter_order(), _check_limit(limit), offset)
     return out.select("position", *views.HEALTH_VIEW_COLUMNS)
 
 
@@ -112,13 +114,15 @@ def region_quality(d: MeterData) -> DataFrame:
     return top_positions(rows, [F.col("region_name")]).select("position", *REGION_COLUMNS)
 
 
-ANOMALY_ORDER = [F.col("reading_timestamp").desc(), F.col("reading_id").asc(),
-                 F.col("consumption_value").desc_nulls_last()]
+def anomaly_order() -> list:
+    """Newest first, then reading_id, then the larger value (nulls last)."""
+    return [F.col("reading_timestamp").desc(), F.col("reading_id").asc(),
+            F.col("consumption_value").desc_nulls_last()]
 
 
 def latest_anomalies(d: MeterData, limit: int = 100) -> DataFrame:
     """The newest anomalous readings of context meters, up to ``limit`` (1-500)."""
-    out = top_positions(views.anomaly_summary(d), ANOMALY_ORDER, _check_limit(limit, MAX_ANOMALIES))
+    out = top_positions(views.anomaly_summary(d), anomaly_order(), _check_limit(limit, MAX_ANOMALIES))
     return out.select("position", *views.ANOMALY_COLUMNS)
 
 
@@ -195,7 +199,7 @@ def search_anomalies(d: MeterData, from_date=None, to_date=None, region_name=Non
         raise ValueError("offset must be at least 0")
     rows = anomaly_filters(views.anomaly_summary(d), from_date, to_date, region_name,
                            meter_type, customer_type, anomaly_reason)
-    out = top_positions(rows, ANOMALY_ORDER, _check_limit(limit), offset)
+    out = top_positions(rows, anomaly_order(), _check_limit(limit), offset)
     return out.select("position", *views.ANOMALY_COLUMNS)
 
 

@@ -395,3 +395,7 @@ def stream_quality_events(spark: SparkSession, folder: str) -> DataFrame:
     streams.stream_quality_events(spark, folder, f"{out}/events", f"{out}/keys", f"{out}/checkpoint",
                                   pattern=READINGS_FILE)
     return streams.read_table(spark, f"{out}/events")
+
+
+def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.constraint_audit(warehouse.seven_tables(_data(spark, folder)))
