@@ -8,6 +8,7 @@ segment's typical level.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.ml.classification import LogisticRegression
@@ -33,9 +34,9 @@ def _eligible(d: MeterData) -> DataFrame:
 
 
 def _safe_log_ratio(value: Column, level: Column) -> Column:
-    """log(value / level) with both floored at a small positive amount."""
-    eps = F.lit(1e-6)
-    return F.log(F.greatest(value, eps)) - F.log(F.greatest(level, eps))
+    """log(value / level), the value floored at a small positive amount; null without a
+    positive level."""
+    return F.when(level > 0, F.log(F.greatest(value, F.lit(1e-6))) - F.log(level))
 
 
 def _levels(rows: DataFrame, accuracy: int = 10000) -> tuple[DataFrame, DataFrame]:
@@ -75,37 +76,46 @@ def unsupervised_reading_outliers(d: MeterData, threshold: float = 3.5) -> DataF
         (score >= 1).alias("is_outlier"))
 
 
-FEATURES = ["log_meter_ratio", "log_segment_ratio", "robust_z", "is_estimated_f"]
+FEATURES = ["log_meter_ratio", "log_recent_ratio", "is_estimated_f"]
+RECENT_DAYS = 31
 
 
-def _features(rows: DataFrame, meter_levels: DataFrame, segment: DataFrame) -> DataFrame:
-    spread = F.col("meter_mad") * ROBUST_SIGMA
-    out = (rows.join(meter_levels, "meter_id", "left")
-           .join(segment, ["customer_type", "meter_type", "month"], "left"))
-    return out.select(
-        "*",
-        F.coalesce(_safe_log_ratio(F.col("v"), F.col("meter_median")), F.lit(0.0)).alias("log_meter_ratio"),
-        F.coalesce(_safe_log_ratio(F.col("v"), F.col("segment_median")), F.lit(0.0)).alias("log_segment_ratio"),
-        F.coalesce(F.when(spread > 0, (F.col("v") - F.col("meter_median")) / spread), F.lit(0.0))
-        .alias("robust_z"),
-        F.col("is_estimated").cast("double").alias("is_estimated_f"))
+def _meter_levels(train: DataFrame, recent_from: int, accuracy: int = 10000) -> DataFrame:
+    """Per meter: median of all training values and of its most recent training days."""
+    overall = train.groupBy("meter_id").agg(F.percentile_approx("v", 0.5, accuracy).alias("meter_median"))
+    recent = (train.filter(F.col("date_key") >= recent_from).groupBy("meter_id")
+              .agg(F.percentile_approx("v", 0.5, accuracy).alias("recent_median")))
+    return overall.join(recent, "meter_id", "left")
+
+
+def _features(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    out = rows.join(levels, "meter_id", "left")
+    overall = F.coalesce(_safe_log_ratio(F.col("v"), F.col("meter_median")), F.lit(0.0))
+    recent = F.coalesce(_safe_log_ratio(F.col("v"), F.col("recent_median")), overall)
+    return out.select("*", overall.alias("log_meter_ratio"), recent.alias("log_recent_ratio"),
+                      F.col("is_estimated").cast("double").alias("is_estimated_f"))
 
 
 def learned_spike_classifier(d: MeterData, train_keys=TRAIN_KEYS, score_keys=SCORE_KEYS) -> DataFrame:
     """Train on flagged readings of the training dates; score the later readings.
 
-    Typical levels (meter median and MAD, segment-month median) come from the
-    training rows only, so scored rows' labels never reach their scores.
+    Features are the log ratios of a reading to its meter's median over the
+    training dates and over the last month of them (which follows the
+    season), plus the estimated flag.  Levels come from training rows only,
+    so scored rows' labels never reach their scores.  Medians are quantile
+    sketches merged map-side; the model is Spark ML's logistic regression.
     """
     rows = _eligible(d)
     train = rows.filter(F.col("date_key").between(*train_keys))
     scored = rows.filter(F.col("date_key").between(*score_keys))
-    meter_levels, segment = _levels(train)
+    end = dt.date(train_keys[1] // 10000, train_keys[1] // 100 % 100, train_keys[1] % 100)
+    recent_from = int((end - dt.timedelta(days=RECENT_DAYS - 1)).strftime("%Y%m%d"))
+    levels = _meter_levels(train, recent_from)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train_set = assembler.transform(_features(train, meter_levels, segment)).select(
+    train_set = assembler.transform(_features(train, levels)).select(
         "features", F.col("is_anomaly").cast("double").alias("label"))
     model = LogisticRegression(maxIter=100, regParam=1e-4).fit(train_set)
-    predictions = model.transform(assembler.transform(_features(scored, meter_levels, segment)))
+    predictions = model.transform(assembler.transform(_features(scored, levels)))
     score = vector_to_array("probability")[1]
     return predictions.select(
         "reading_id", "meter_id", "reading_timestamp", "is_anomaly",
