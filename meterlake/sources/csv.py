@@ -18,7 +18,9 @@ SAMPLE_ROWS = 250
 
 
 def _writer(df: DataFrame):
+    # Keep surrounding spaces of text values: the raw feed's text is data.
     return (df.write.mode("overwrite").option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .option("timestampFormat", TIMESTAMP_FORMAT))
 
@@ -31,6 +33,7 @@ def csv_scan(spark: SparkSession, folder: str, name: str, schema: T.StructType)
     """Read ``<folder>/<name>.csv`` with a header under ``schema``; absent gives no rows."""
     try:
         return (spark.read.schema(schema).option("header", True)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .option("timestampNTZFormat", TIMESTAMP_FORMAT)
                 .option("mode", "FAILFAST").csv(csv_path(folder, name)))
     except AnalysisException as err:
