@@ -7,6 +7,7 @@ partition's offset is the running total of the (few) per-partition counts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,15 +28,21 @@ def dense_positions(df: DataFrame, order: list[Column], name: str = "position",
     # is not stable across recomputation after a shuffle.  The ranged rows are
     # therefore checkpointed once, so the counts and the numbered rows below
     # read the very same partitions.
+    # The input is persisted for the duration, so the range sample and the
+    # shuffle read one computed copy instead of computing it twice.
     shared_dir(spark)
-    ranged = (
-        df.repartitionByRange(partitions, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn("_part", F.shiftright(F.col("_row"), 33))
-        .withColumn("_local", F.col("_row") - F.shiftleft(F.col("_part"), 33) + 1)
-    )
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (
+            staged.repartitionByRange(partitions, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("_row", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+            .withColumn("_part", F.shiftright(F.col("_row"), 33))
+            .withColumn("_local", F.col("_row") - F.shiftleft(F.col("_part"), 33) + 1)
+        )
+    finally:
+        staged.unpersist()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

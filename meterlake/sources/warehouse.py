@@ -82,3 +82,44 @@ def warehouse_load(spark: SparkSession, tables: dict[str, DataFrame], schema: st
 
 def read_warehouse(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> dict[str, DataFrame]:
     return {name: spark.table(f"{schema}.{name}") for name in WAREHOUSE_SCHEMAS}
+
+
+def _sql() -> dict[str, str]:
+    from meterlake.operators.events import EVENTS_CTE_SQL
+    from meterlake.operators.views import (ANOMALY_SUMMARY_SQL, DAILY_CONSUMPTION_SQL, EXECUTIVE_KPIS_SQL,
+                                           METER_HEALTH_VIEW_SQL, MONTHLY_CONSUMPTION_SQL,
+                                           REGION_DATA_QUALITY_SQL)
+    counts = EVENTS_CTE_SQL + """
+        SELECT 'dim_date' AS table_name, CAST(365 AS BIGINT) AS row_count
+        UNION ALL SELECT 'dim_region', count(*) FROM dim_region
+        UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+        UNION ALL SELECT 'dim_meter', count(*) FROM dim_meter
+        UNION ALL SELECT 'fact_meter_reading', count(*) FROM cleaned
+        UNION ALL SELECT 'fact_meter_health', count(*) FROM dim_meter
+        UNION ALL SELECT 'fact_data_quality_event', count(*) FROM events"""
+    samples = EVENTS_CTE_SQL + """
+        SELECT 'dim_date' AS table_name, CAST(250 AS BIGINT) AS row_count
+        UNION ALL SELECT 'dim_region', least(count(*), 250) FROM dim_region
+        UNION ALL SELECT 'dim_customer', least(count(*), 250) FROM dim_customer
+        UNION ALL SELECT 'dim_meter', least(count(*), 250) FROM dim_meter
+        UNION ALL SELECT 'fact_meter_reading', least(count(*), 250) FROM cleaned
+        UNION ALL SELECT 'fact_meter_health', least(count(*), 250) FROM dim_meter
+        UNION ALL SELECT 'fact_data_quality_event', least(count(*), 250) FROM events"""
+    views = " UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, (SELECT count(*) FROM ({sql}) v) AS row_count"
+        for name, sql in [("vw_executive_kpis", EXECUTIVE_KPIS_SQL),
+                          ("vw_daily_consumption", DAILY_CONSUMPTION_SQL),
+                          ("vw_monthly_consumption", MONTHLY_CONSUMPTION_SQL),
+                          ("vw_meter_health", METER_HEALTH_VIEW_SQL),
+                          ("vw_region_data_quality", REGION_DATA_QUALITY_SQL),
+                          ("vw_anomaly_summary", ANOMALY_SUMMARY_SQL)])
+    return {"counts": counts, "samples": samples, "views": views}
+
+
+_WAREHOUSE_SQL = _sql()
+# Row counts of the seven tables after a load or export (default 2025 calendar).
+WAREHOUSE_LOAD_SQL = _WAREHOUSE_SQL["counts"]
+CSV_EXPORT_SQL = _WAREHOUSE_SQL["counts"]
+JDBC_EXPORT_SQL = _WAREHOUSE_SQL["counts"]
+SAMPLE_EXPORT_SQL = _WAREHOUSE_SQL["samples"]
+REGISTER_VIEWS_SQL = _WAREHOUSE_SQL["views"]
