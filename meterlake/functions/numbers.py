@@ -50,13 +50,20 @@ EPOCH = "1970-01-01 00:00:00"
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, exact."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+    """Microseconds since 1970-01-01 of a zone-less timestamp, exact.
+
+    Built from the wall-clock fields, so the session time zone (and its
+    daylight-saving changes) plays no part.
+    """
+    day = F.unix_date(F.to_date(ts)).cast("long") * 86_400_000_000
+    clock = (F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+             + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
+    return day + clock
 
 
 def lag_micros(start: Column, end: Column) -> Column:
-    """Exact microseconds from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Exact microseconds from ``start`` to ``end`` (zone-less timestamps)."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def round_div(numerator: Column, denominator: Column) -> Column:

@@ -46,7 +46,7 @@ class MeterData:
             regions=read_raw(spark, folder, "dim_region"),
             customers=read_raw(spark, folder, "dim_customer"),
             meters=read_raw(spark, folder, "dim_meter"),
-            readings=clean_readings(read_raw(spark, folder, "fact_meter_reading")),
+            readings=clean_readings(read_raw(spark, folder, "fact_meter_reading", spread=True)),
             calendar=Calendar.between(start, end),
             profile=read_raw(spark, folder, "usage_profile"),
             now=now,

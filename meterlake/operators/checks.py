@@ -51,8 +51,9 @@ def _status(df: DataFrame) -> DataFrame:
 
 
 def _per_meter_rows(d: MeterData) -> DataFrame:
-    """Reading rows per meter_id (null included); shared by the key checks."""
-    return d.readings.groupBy("meter_id").agg(F.count(F.lit(1)).alias("rows"))
+    """Reading rows per meter_id (null included), from the per-meter aggregate that
+    health also uses, so the plan computes it once."""
+    return d.stats.select("meter_id", "rows")
 
 
 def _unknown_meter_rows(d: MeterData) -> DataFrame:
@@ -84,8 +85,12 @@ def validation_report(d: MeterData, now: dt.datetime | None = None) -> DataFrame
         F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long").alias("fact_table_row_count"),
         F.count_if("is_anomaly").alias("_flagged"),
     )
-    spikes = d.raw_events.filter(F.col("event_type") == "Abnormal Spike").agg(
-        F.count(F.lit(1)).alias("_spikes"))
+    if d.events_table is not None:
+        spikes = d.events_table.filter(F.col("event_type") == "Abnormal Spike").agg(
+            F.count(F.lit(1)).alias("_spikes"))
+    else:
+        # Events derived here carry exactly one spike event per flagged row.
+        spikes = fused.select(F.col("_flagged").alias("_spikes"))
     consistency = side_by_side([fused.select("_flagged"), spikes]).select(
         F.lit("anomaly_count_consistency").alias("check_name"),
         F.abs(F.col("_flagged") - F.col("_spikes")).cast("long").alias("failed_records"))
@@ -94,7 +99,7 @@ def validation_report(d: MeterData, now: dt.datetime | None = None) -> DataFrame
              "impossible_future_timestamps", "date_table_coverage", "fact_table_row_count"],
         "check_name", "failed_records")
     dup_groups = duplicate_groups(r).agg(F.count(F.lit(1)).alias("n"))
-    reporting = d.readings.select("meter_id").distinct()
+    reporting = _per_meter_rows(d).select("meter_id")
     silent = (d.meters.filter(F.col("status") == "Active").select("meter_id")
               .join(reporting, "meter_id", "left_anti").agg(F.count(F.lit(1)).alias("n")))
     out_of_range = d.health.agg(

@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.schemas import RAW_SCHEMAS
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` under its declared schema.
 
     A file whose column types differ from the declared schema fails the read
-    instead of being coerced; columns are never inferred.
+    instead of being coerced; columns are never inferred.  With ``spread``, an
+    input that yields fewer scan splits than the session's parallelism (one
+    small file, one row group) is dealt round-robin over the cores; a large,
+    many-file input is read as it is.
     """
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df

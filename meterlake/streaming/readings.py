@@ -37,7 +37,11 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """Rows of batches before ``batch_id`` (none when the table does not exist yet)."""
+    """Rows of batches before ``batch_id`` (none when the table does not exist yet).
+
+    Callers filter on the table's partition columns, so only the partitions
+    they need are read.
+    """
     try:
         return spark.read.schema(schema + ", batch_id long").parquet(path).filter(
             F.col("batch_id") < batch_id)
@@ -114,35 +118,37 @@ def latest_freshness(spark: SparkSession, table: str) -> DataFrame:
 
 # ------------------------------------------------------------------ deduplication
 
-def _first_arrival(rows: DataFrame) -> DataFrame:
-    """Per (meter_id, reading_timestamp): smallest ingestion, reading_id, then other columns."""
-    rest = [c for c in READING_COLUMNS if c not in ("ingestion_timestamp", "reading_id")]
-    order = [epoch_micros(F.col("ingestion_timestamp")).alias("_ing"), F.col("reading_id").alias("_rid")]
-    for c in rest:
-        order += [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c).alias(f"_{c}")]
-    payload = F.struct(*[F.col(c) for c in READING_COLUMNS])
-    kept = rows.groupBy(*READING_KEY).agg(F.min_by(payload, F.struct(*order)).alias("_k"))
-    return kept.select(*[F.col("_k")[c].alias(c) for c in READING_COLUMNS])
-
-
 def _key_match(left: DataFrame, right: DataFrame):
     return (left["meter_id"].eqNullSafe(right["_m"]) & (left["reading_timestamp"] == right["_t"]))
 
 
 def stream_dedup_readings(spark: SparkSession, source: str, table: str, checkpoint: str,
                           once: bool = True, pattern: str = "*.parquet"):
-    """Append each (meter_id, reading_timestamp) once to ``table``, the first arrival kept."""
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in
-                       reading_stream(spark, source, pattern).schema.fields)
+    """Append each (meter_id, reading_timestamp) once to ``table``, the first arrival kept.
+
+    Keys live in the state store: a streaming aggregation keeps, per key, the
+    preferred row and the trigger times at which the key was first and last
+    seen.  In update mode each trigger receives only the keys it touched; a
+    key whose first and last trigger are this one is new and its row is
+    appended, later copies of known keys are dropped.  Work per trigger
+    grows with the trigger's rows, not with the history.
+    """
+    rows = reading_stream(spark, source, pattern)
+    rest = [c for c in READING_COLUMNS if c not in ("ingestion_timestamp", "reading_id")]
+    order = [epoch_micros(F.col("ingestion_timestamp")).alias("_ing"), F.col("reading_id").alias("_rid")]
+    for c in rest:
+        order += [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c).alias(f"_{c}")]
+    payload = F.struct(*[F.col(c) for c in READING_COLUMNS])
+    keys = rows.withColumn("_trigger", F.current_timestamp()).groupBy(*READING_KEY).agg(
+        F.min_by(payload, F.struct(*order)).alias("_k"),
+        F.min("_trigger").alias("_first"), F.max("_trigger").alias("_last"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = _first_arrival(batch)
-        seen = _earlier(spark, table, schema, batch_id).select(
-            F.col("meter_id").alias("_m"), F.col("reading_timestamp").alias("_t"))
-        fresh = firsts.join(seen, _key_match(firsts, seen), "left_anti")
+        fresh = batch.filter(F.col("_first") == F.col("_last")).select(
+            *[F.col("_k")[c].alias(c) for c in READING_COLUMNS])
         _overwrite_batch(fresh, table, batch_id)
 
-    return run(reading_stream(spark, source, pattern).writeStream.foreachBatch(write), checkpoint, once)
+    return run(keys.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
 
 
 # ------------------------------------------------------------------ quality events
@@ -161,8 +167,10 @@ def stream_quality_events(spark: SparkSession, source: str, table: str, keys_tab
     """Append reading-level events (rules 1-5) to ``table`` as readings arrive.
 
     Duplicate events need history: ``keys_table`` keeps the key and identity
-    of every reading seen.  When a batch brings a key seen once before, the
-    earlier reading gets its duplicate event in that batch.
+    of every reading seen, partitioned by capture day and batch.  A trigger
+    reads back only the capture days its own rows fall on, so its work
+    follows its rows rather than the whole history.  When a trigger brings a
+    key seen once before, the earlier reading gets its duplicate event then.
     """
     key_schema = "meter_id string, reading_timestamp timestamp_ntz, reading_id string, date_key int"
 
@@ -172,10 +180,13 @@ def stream_quality_events(spark: SparkSession, source: str, table: str, keys_tab
                      .unionByName(_events(batch.filter("is_anomaly"), 2))
                      .unionByName(_events(batch.filter(F.col("consumption_value") < 0), 4))
                      .unionByName(_events(batch.filter(is_delayed()), 5)))
-        keys = batch.select("meter_id", "reading_timestamp", "reading_id", "date_key")
+        keys = batch.select("meter_id", "reading_timestamp", "reading_id", "date_key",
+                            F.to_date("reading_timestamp").alias("day"))
+        days = [r[0] for r in keys.select("day").distinct().collect()]
         touched = keys.groupBy(*READING_KEY).agg(F.count(F.lit(1)).alias("_new")).select(
             F.col("meter_id").alias("_m"), F.col("reading_timestamp").alias("_t"), "_new")
-        earlier = _earlier(spark, keys_table, key_schema, batch_id)
+        earlier = _earlier(spark, keys_table, key_schema + ", day date", batch_id)
+        earlier = earlier.filter(F.col("day").isin(days)) if days else earlier.limit(0)
         before = (earlier.join(touched, _key_match(earlier, touched), "left_semi")
                   .groupBy(*READING_KEY).agg(F.count(F.lit(1)).alias("_old"),
                                              F.first("reading_id").alias("_rid"),
@@ -190,8 +201,9 @@ def stream_quality_events(spark: SparkSession, source: str, table: str, keys_tab
         old_dups = dup_keys.filter(F.col("_old") == 1).select(
             F.col("_rid").alias("reading_id"), F.col("_m").alias("meter_id"),
             F.col("_dk").alias("date_key"))
-        dups = _events(new_dups.unionByName(old_dups, allowMissingColumns=True), 3)
-        _overwrite_batch(keys, keys_table, batch_id)
+        dups = _events(new_dups.drop("day").unionByName(old_dups, allowMissingColumns=True), 3)
+        (keys.repartition("day").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(keys_table))
         _overwrite_batch(stateless.unionByName(dups), table, batch_id)
         batch.unpersist()
 
