@@ -34,17 +34,22 @@ def freshness_hours(latest: Column, as_of: Column) -> Column:
     return F.when(latest.isNull(), F.lit("9999.00")).otherwise(_fixed(F.greatest(hours, F.lit(0.0)), 2))
 
 
-def score_columns(status: Column, missing: Column, anomalies: Column, fresh_text: Column) -> list[Column]:
-    """health_score decimal(5,2) and health_status from the scoring rule."""
-    fresh = fresh_text.cast("double")
-    raw = (F.lit(100.0) - missing * 7 - anomalies * 15) - F.least(fresh / 4, F.lit(25.0))
+def with_score(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Add health_status and health_score decimal(5,2) from the scoring rule.
+
+    ``df`` holds status, _missing, _anomalies and _fresh (freshness text).  The
+    rounded score is computed once as a column and the status read from it.
+    """
+    fresh = F.col("_fresh").cast("double")
+    raw = (F.lit(100.0) - F.col("_missing") * 7 - F.col("_anomalies") * 15) - F.least(fresh / 4, F.lit(25.0))
     clamped = F.greatest(F.lit(0.0), F.least(F.lit(100.0), raw))
-    rounded = _fixed(clamped, 1).cast("double")
-    inactive = status == "Inactive"
-    score = F.when(inactive, F.lit(INACTIVE_SCORE)).otherwise(rounded)
-    label = (F.when(inactive, "Inactive").when(rounded >= HEALTHY_FROM, "Healthy")
-             .when(rounded >= WATCH_FROM, "Watch").otherwise("Critical"))
-    return [label.alias("health_status"), score.cast("decimal(5,2)").alias("health_score")]
+    rounded = df.select("*", _fixed(clamped, 1).cast("double").alias("_rounded"))
+    inactive = F.col("status") == "Inactive"
+    score = F.when(inactive, F.lit(INACTIVE_SCORE)).otherwise(F.col("_rounded"))
+    label = (F.when(inactive, "Inactive").when(F.col("_rounded") >= HEALTHY_FROM, "Healthy")
+             .when(F.col("_rounded") >= WATCH_FROM, "Watch").otherwise("Critical"))
+    return rounded.select(*keep, label.alias("health_status"),
+                          score.cast("decimal(5,2)").alias("health_score"))
 
 
 def meter_reading_stats(readings: DataFrame, calendar: Calendar,
@@ -91,18 +96,18 @@ def meter_health_scores(meters: DataFrame, readings: DataFrame, calendar: Calend
         stats = meter_reading_stats(readings, calendar, days)
     as_of = F.lit(calendar.as_of()).cast("timestamp_ntz")
     joined = meters.select("meter_id", "status").join(stats, "meter_id", "left")
-    missing = F.coalesce(F.col("missing_30d"), F.lit(0))
-    anomalies = F.coalesce(F.col("anomalies_30d"), F.lit(0))
-    fresh = freshness_hours(F.col("latest_real_timestamp"), as_of)
-    return joined.select(
-        "meter_id",
+    base = joined.select(
+        "meter_id", "status",
         F.lit(calendar.last_key).cast("int").alias("date_key"),
         F.col("latest_real_timestamp").alias("latest_reading_timestamp"),
-        missing.cast("int").alias("missing_reading_count_30d"),
-        anomalies.cast("int").alias("anomaly_count_30d"),
-        fresh.cast("decimal(12,2)").alias("data_freshness_hours"),
-        *score_columns(F.col("status"), missing, anomalies, fresh),
-    )
+        F.coalesce(F.col("missing_30d"), F.lit(0)).alias("_missing"),
+        F.coalesce(F.col("anomalies_30d"), F.lit(0)).alias("_anomalies"),
+        freshness_hours(F.col("latest_real_timestamp"), as_of).alias("_fresh"))
+    return with_score(base, [
+        "meter_id", "date_key", "latest_reading_timestamp",
+        F.col("_missing").cast("int").alias("missing_reading_count_30d"),
+        F.col("_anomalies").cast("int").alias("anomaly_count_30d"),
+        F.col("_fresh").cast("decimal(12,2)").alias("data_freshness_hours")])
 
 
 def health_history(meters: DataFrame, readings: DataFrame, calendar: Calendar,
@@ -155,16 +160,16 @@ def health_history(meters: DataFrame, readings: DataFrame, calendar: Calendar,
     joined = (grid.join(window_counts, ["meter_id", "month_idx"], "left")
               .join(latest_by_month, ["meter_id", "month_idx"], "left")
               .withColumn("latest_real", F.max("latest_in_month").over(running)))
-    missing = F.coalesce(F.col("missing_30d"), F.lit(0))
-    anomalies = F.coalesce(F.col("anomalies_30d"), F.lit(0))
-    fresh = freshness_hours(F.col("latest_real"), F.col("as_of"))
-    return joined.select(
+    base = joined.select(
+        "meter_id", "status", "year", "month",
+        F.coalesce(F.col("missing_30d"), F.lit(0)).alias("_missing"),
+        F.coalesce(F.col("anomalies_30d"), F.lit(0)).alias("_anomalies"),
+        freshness_hours(F.col("latest_real"), F.col("as_of")).alias("_fresh"))
+    return with_score(base, [
         "meter_id", "year", "month",
-        missing.cast("int").alias("missing_reading_count_30d"),
-        anomalies.cast("int").alias("anomaly_count_30d"),
-        fresh.cast("decimal(12,2)").alias("data_freshness_hours"),
-        *score_columns(F.col("status"), missing, anomalies, fresh),
-    )
+        F.col("_missing").cast("int").alias("missing_reading_count_30d"),
+        F.col("_anomalies").cast("int").alias("anomaly_count_30d"),
+        F.col("_fresh").cast("decimal(12,2)").alias("data_freshness_hours")])
 
 
 def health_transitions(history: DataFrame) -> DataFrame:
