@@ -15,9 +15,8 @@ from meterlake.model import MeterData
 from meterlake.operators import (analytics, checks, cleaning, events, expected, health, learning,
                                  lookups, measures, views)
 from meterlake.plans import refresh, upsert
-from meterlake.schemas import RAW_READING
 from meterlake.session import run_folder
-from meterlake.sources import csv, fallback, ingest, jdbc, warehouse
+from meterlake.sources import csv, ingest, warehouse
 from meterlake.sources.tables import read_raw
 from meterlake.streaming import readings as streams
 
@@ -303,13 +302,6 @@ def sample_export(spark: SparkSession, folder: str) -> DataFrame:
     return csv.sample_export(warehouse.seven_tables(_data(spark, folder)), run_folder(spark, "samples"))
 
 
-def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw readings written as CSV, read back under the raw schema."""
-    out = run_folder(spark, "csv")
-    raw = read_raw(spark, folder, "fact_meter_reading")
-    csv.csv_export({"fact_meter_reading": raw}, out).collect()
-    return csv.csv_scan(spark, out, "fact_meter_reading", RAW_READING)
-
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "warehouse")
@@ -321,35 +313,6 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.register_views(_data(spark, folder))
 
 
-def _derby_url(spark: SparkSession) -> str:
-    return f"jdbc:derby:memory:{run_folder(spark, 'db').rsplit('/', 1)[-1]};create=true"
-
-
-def jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the seven tables into an embedded in-memory database seen only by this process.
-
-    The test tables contain readings of unknown meters, repeated reading ids
-    and dates outside the calendar, which key constraints would reject, so
-    the stand-in database is created without them.
-    """
-    url = _derby_url(spark)
-    jdbc.create_tables(spark, url, constraints=False)
-    return jdbc.jdbc_export(warehouse.seven_tables(_data(spark, folder)), url)
-
-
-def jdbc_scan(spark: SparkSession, folder: str) -> DataFrame:
-    url = _derby_url(spark)
-    jdbc.create_tables(spark, url, constraints=False)
-    jdbc.jdbc_export(warehouse.seven_tables(_data(spark, folder)), url).collect()
-    return jdbc.jdbc_scan(spark, url, "fact_meter_reading", "date_key", 20250101, 20251231, 8)
-
-
-def source_fallback(spark: SparkSession, folder: str) -> DataFrame:
-    """Export to CSV, then answer from a warehouse schema that is absent, falling back to CSV."""
-    out = run_folder(spark, "fallback")
-    csv.csv_export(warehouse.seven_tables(_data(spark, folder)), f"{out}/csv").collect()
-    return fallback.source_fallback(spark, f"{out}/csv", schema="absent_" + out.rsplit("-", 1)[-1])
-
 
 def incremental_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the readings, split by ingestion date, into a new table 60 batches at a time."""

@@ -69,10 +69,3 @@ def sample_export(tables: dict[str, DataFrame], folder: str, n: int = SAMPLE_ROW
     back = {name: csv_scan(spark, folder, f"{name}_sample", df.schema) for name, df in tables.items()}
     return _row_counts(spark, back, "table_name")
 
-
-# The raw readings as a scan of their CSV export returns them: CSV cannot tell
-# empty text from a missing value, so empty text comes back as null.
-CSV_SCAN_SQL = """SELECT reading_id, nullif(meter_id, '') AS meter_id, date_key, reading_timestamp,
-       nullif(consumption_value, '') AS consumption_value, nullif(is_missing, '') AS is_missing,
-       nullif(is_estimated, '') AS is_estimated, nullif(is_anomaly, '') AS is_anomaly, ingestion_timestamp
-FROM fact_meter_reading"""

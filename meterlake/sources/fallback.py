@@ -39,11 +39,3 @@ def source_fallback(spark: SparkSession, csv_folder: str, schema: str = DEFAULT_
     d = bundle_from_tables(spark, tables)
     return lookups.kpi_summary(d).withColumn("source", F.lit(source))
 
-
-def _sql() -> str:
-    from meterlake.operators.lookups import KPI_SUMMARY_SQL
-    return f"SELECT *, 'csv' AS source FROM ({KPI_SUMMARY_SQL}) k"
-
-
-# The headline figures answered from the CSV export when the warehouse is absent.
-SOURCE_FALLBACK_SQL = _sql()
