@@ -21,7 +21,21 @@ def parse_consumption(text: Column) -> Column:
     """decimal(14,3) from plain decimal text, rounded half away from zero.
 
     Text that is not a plain ASCII number (empty, NaN, comma decimals, other
-    digit scripts) or that overflows decimal(14,3) gives null.
+    digit scripts) or that overflows decimal(14,3) gives null.  With an
+    exponent, a zero mantissa is 0.000 whatever the exponent, and an exponent
+    too large for the decimal parser is decided directly: negative rounds to
+    0.000, positive overflows.
     """
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("decimal(14,3)"))
+    cast = trimmed.try_cast("decimal(14,3)")
+    has_exponent = trimmed.contains("e") | trimmed.contains("E")
+    exponent = F.regexp_extract(trimmed, r"[eE]([+-]?)0*([0-9]*)\z", 2)
+    negative = F.regexp_extract(trimmed, r"[eE]([+-]?)[0-9]+\z", 1) == "-"
+    zero_mantissa = trimmed.rlike(r"^[+-]?0+(\.0+)?[eE]")
+    huge = F.length(exponent) > 9
+    zero = F.lit(0).cast("decimal(14,3)")
+    value = (F.when(~has_exponent, cast)
+             .when(zero_mantissa, zero)
+             .when(~huge, cast)
+             .when(negative, zero))
+    return F.when(trimmed.rlike(NUMBER_PATTERN), value)
