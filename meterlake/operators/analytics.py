@@ -55,7 +55,13 @@ def _real_values(d: MeterData) -> DataFrame:
 
 def rolling_baseline_anomalies(d: MeterData, days: int = 28, min_days: int = 14,
                                k: float = 3.0) -> DataFrame:
-    """Meter-days whose total rises above mean + k std of the previous ``days`` calendar days.
+    """Meter-days whose total rises above mean + k std of the previous ``days`` calendar days."""
+    return rolling_baseline_days(d, days, min_days, k).filter("rule_flag").drop("rule_flag")
+
+
+def rolling_baseline_days(d: MeterData, days: int = 28, min_days: int = 14,
+                          k: float = 3.0) -> DataFrame:
+    """Every meter-day with a value, its trailing baseline and ``rule_flag``.
 
     Daily totals are one row per meter and day, so the per-meter window holds
     at most one row per calendar day however many readings a meter sends.
@@ -73,11 +79,12 @@ def rolling_baseline_anomalies(d: MeterData, days: int = 28, min_days: int = 14,
     base = (daily.withColumn("baseline_mean", F.avg(x).over(w))
             .withColumn("baseline_std", F.stddev_pop(x).over(w))
             .withColumn("baseline_days", F.count(x).over(w).cast("int")))
-    hits = base.filter((F.col("baseline_days") >= min_days) & (F.col("baseline_std") > 0)
-                       & (x > F.col("baseline_mean") + F.col("baseline_std") * k))
-    return hits.join(flagged, ["meter_id", "date_key"], "left").select(
+    rule = ((F.col("baseline_days") >= min_days) & (F.col("baseline_std") > 0)
+            & (x > F.col("baseline_mean") + F.col("baseline_std") * k))
+    return base.withColumn("rule_flag", F.coalesce(rule, F.lit(False))).join(
+        flagged, ["meter_id", "date_key"], "left").select(
         "meter_id", "date_key", "daily_value", "baseline_mean", "baseline_std", "baseline_days",
-        F.coalesce("flagged_rows", F.lit(0)).alias("flagged_rows"))
+        F.coalesce("flagged_rows", F.lit(0)).alias("flagged_rows"), "rule_flag")
 
 
 def value_histogram(values: DataFrame, key: str = "meter_id", value: str = "consumption_value") -> DataFrame:
@@ -112,15 +119,43 @@ def exact_medians(histogram: DataFrame, key: str = "meter_id",
 
 def spike_rule_detection(d: MeterData, k: float = 3.0, min_history: int = 5) -> DataFrame:
     """Readings above k times their meter's exact median value, with the feed's own flag."""
+    return spike_rule_flags(d, k, min_history).filter("rule_flag").drop("rule_flag")
+
+
+def spike_rule_flags(d: MeterData, k: float = 3.0, min_history: int = 5) -> DataFrame:
+    """Every real, valued reading with its meter median, ratio and ``rule_flag``."""
     values = _real_values(d)
-    medians = exact_medians(value_histogram(values)).filter(
-        (F.col("value_count") >= min_history) & (F.col("median") > 0))
-    return values.join(medians, "meter_id").filter(
-        F.col("consumption_value").cast("double") > F.col("median") * k).select(
+    medians = exact_medians(value_histogram(values))
+    usable = (F.col("value_count") >= min_history) & (F.col("median") > 0)
+    rule = usable & (F.col("consumption_value").cast("double") > F.col("median") * k)
+    return values.join(medians, "meter_id", "left").select(
         "reading_id", "meter_id", "reading_timestamp", "consumption_value",
         F.col("median").alias("meter_median"),
-        (F.col("consumption_value").cast("double") / F.col("median")).alias("ratio"),
-        "is_anomaly")
+        F.when(usable, F.col("consumption_value").cast("double") / F.col("median")).alias("ratio"),
+        "is_anomaly", F.coalesce(rule, F.lit(False)).alias("rule_flag"))
+
+
+def detector_agreement(d: MeterData) -> DataFrame:
+    """How the data-driven spike rules agree with the feed's anomaly flag.
+
+    spike_rule at reading level (real, valued readings of non-null meters);
+    rolling_baseline at meter-day level (meter-days with a value; the feed
+    flags a day when any of its rows is flagged).  precision and recall
+    treat the feed flag as the truth; null when their denominator is 0.
+    """
+    readings = spike_rule_flags(d).select(
+        F.lit("spike_rule").alias("detector"), F.lit("reading").alias("unit"),
+        F.col("is_anomaly").alias("feed"), F.col("rule_flag").alias("rule"))
+    days = rolling_baseline_days(d).select(
+        F.lit("rolling_baseline").alias("detector"), F.lit("meter_day").alias("unit"),
+        (F.col("flagged_rows") > 0).alias("feed"), F.col("rule_flag").alias("rule"))
+    counts = readings.unionByName(days).groupBy("detector", "unit").agg(
+        F.count(F.lit(1)).alias("candidates"), F.count_if("feed").alias("feed_flagged"),
+        F.count_if("rule").alias("detector_flagged"),
+        F.count_if(F.col("feed") & F.col("rule")).alias("both_flagged"))
+    return counts.select(
+        "*", F.try_divide(F.col("both_flagged"), F.col("detector_flagged")).cast("double").alias("precision"),
+        F.try_divide(F.col("both_flagged"), F.col("feed_flagged")).cast("double").alias("recall"))
 
 
 def meter_baseline_trimmed(d: MeterData, k: float = 3.0, max_rounds: int = 100) -> DataFrame:
@@ -285,3 +320,39 @@ LATE_ARRIVAL_PROFILE_SQL = _ANALYTICS_SQL["late_arrival_profile"]
 REGION_QUALITY_MONTHLY_SQL = _ANALYTICS_SQL["region_quality_monthly"]
 ROLLING_BASELINE_ANOMALIES_SQL = _ANALYTICS_SQL["rolling_baseline_anomalies"]
 SPIKE_RULE_DETECTION_SQL = _ANALYTICS_SQL["spike_rule_detection"]
+
+
+def _agreement_sql() -> str:
+    from meterlake.operators.views import _with
+    return _with("cleaned") + """
+, v AS (SELECT * FROM cleaned WHERE NOT is_missing AND consumption_value IS NOT NULL AND meter_id IS NOT NULL),
+o AS (SELECT meter_id, consumption_value, count(*) OVER (PARTITION BY meter_id) AS n,
+        row_number() OVER (PARTITION BY meter_id ORDER BY consumption_value) AS rk FROM v),
+med AS (SELECT meter_id, CAST((max(consumption_value) FILTER (WHERE rk = (n + 1) // 2)
+                              + max(consumption_value) FILTER (WHERE rk = n // 2 + 1)) / 2 AS DOUBLE) AS median,
+               max(n) AS n FROM o GROUP BY meter_id),
+readings AS (SELECT v.is_anomaly AS feed,
+               coalesce(med.n >= 5 AND med.median > 0 AND CAST(v.consumption_value AS DOUBLE) > med.median * 3.0, false)
+                 AS rule
+             FROM v LEFT JOIN med ON med.meter_id = v.meter_id),
+daily AS (SELECT meter_id, date_key, CAST(sum(consumption_value) AS DOUBLE) AS x,
+            datediff('day', DATE '2025-01-01', strptime(CAST(date_key AS VARCHAR), '%Y%m%d')::DATE) AS idx
+          FROM v WHERE date_key BETWEEN 20250101 AND 20251231 GROUP BY meter_id, date_key),
+b AS (SELECT *, avg(x) OVER w AS m, stddev_pop(x) OVER w AS s, count(x) OVER w AS c
+      FROM daily WINDOW w AS (PARTITION BY meter_id ORDER BY idx RANGE BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+days AS (SELECT EXISTS (SELECT 1 FROM cleaned r WHERE r.meter_id = b.meter_id AND r.date_key = b.date_key
+                        AND r.is_anomaly) AS feed,
+                coalesce(c >= 14 AND s > 0 AND x > m + s * 3.0, false) AS rule FROM b),
+g AS (SELECT 'spike_rule' AS detector, 'reading' AS unit, count(*) AS candidates,
+        count(*) FILTER (WHERE feed) AS feed_flagged, count(*) FILTER (WHERE rule) AS detector_flagged,
+        count(*) FILTER (WHERE feed AND rule) AS both_flagged FROM readings
+      UNION ALL
+      SELECT 'rolling_baseline', 'meter_day', count(*), count(*) FILTER (WHERE feed),
+        count(*) FILTER (WHERE rule), count(*) FILTER (WHERE feed AND rule) FROM days)
+SELECT *, CASE WHEN detector_flagged = 0 THEN NULL ELSE both_flagged / detector_flagged END AS precision,
+          CASE WHEN feed_flagged = 0 THEN NULL ELSE both_flagged / feed_flagged END AS recall
+FROM g"""
+
+
+# Agreement of the spike rule and the rolling baseline with the feed flag.
+DETECTOR_AGREEMENT_SQL = _agreement_sql()

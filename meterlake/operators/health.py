@@ -110,6 +110,28 @@ def meter_health_scores(meters: DataFrame, readings: DataFrame, calendar: Calend
         F.col("_fresh").cast("decimal(12,2)").alias("data_freshness_hours")])
 
 
+def health_score_drivers(health: DataFrame) -> DataFrame:
+    """Points each meter's health score lost to missing readings, anomalies and staleness.
+
+    Inactive meters carry no drivers (their score is fixed).  main_driver is
+    the largest loss (missing, then anomalies, then staleness on ties), or
+    none when nothing was lost.
+    """
+    active = F.col("health_status") != "Inactive"
+    missing = F.when(active, F.col("missing_reading_count_30d") * 7)
+    anomalies = F.when(active, F.col("anomaly_count_30d") * 15)
+    stale = F.when(active, F.least(F.col("data_freshness_hours").cast("double") / 4, F.lit(25.0)))
+    base = health.select("meter_id", "health_status", "health_score",
+                         missing.alias("missing_points"), anomalies.alias("anomaly_points"),
+                         stale.alias("staleness_points"))
+    lost = F.col("missing_points") + F.col("anomaly_points") + F.col("staleness_points")
+    top = F.greatest("missing_points", "anomaly_points", "staleness_points")
+    driver = (F.when(~active, F.lit(None)).when(lost <= 0, "none")
+              .when(F.col("missing_points") == top, "missing")
+              .when(F.col("anomaly_points") == top, "anomalies").otherwise("staleness"))
+    return base.select("*", lost.alias("lost_points"), driver.alias("main_driver"))
+
+
 def health_history(meters: DataFrame, readings: DataFrame, calendar: Calendar,
                    days: int = TRAILING_DAYS) -> DataFrame:
     """Health of every meter as of the end of each calendar month.
@@ -228,6 +250,27 @@ def _snapshot_sql() -> str:
 METER_HEALTH_SNAPSHOT_SQL = _snapshot_sql()
 
 
+def _drivers_sql() -> str:
+    return METER_HEALTH_SNAPSHOT_SQL.replace(" SELECT * FROM health", """,
+b AS (SELECT meter_id, health_status, health_score,
+        CASE WHEN health_status <> 'Inactive' THEN missing_reading_count_30d * 7 END AS missing_points,
+        CASE WHEN health_status <> 'Inactive' THEN anomaly_count_30d * 15 END AS anomaly_points,
+        CASE WHEN health_status <> 'Inactive' THEN least(CAST(data_freshness_hours AS DOUBLE) / 4, 25.0) END
+          AS staleness_points
+      FROM health)
+SELECT *, missing_points + anomaly_points + staleness_points AS lost_points,
+  CASE WHEN health_status = 'Inactive' THEN NULL
+       WHEN missing_points + anomaly_points + staleness_points <= 0 THEN 'none'
+       WHEN missing_points = greatest(missing_points, anomaly_points, staleness_points) THEN 'missing'
+       WHEN anomaly_points = greatest(missing_points, anomaly_points, staleness_points) THEN 'anomalies'
+       ELSE 'staleness' END AS main_driver
+FROM b""")
+
+
+# Score losses per meter, over the snapshot statement.
+HEALTH_SCORE_DRIVERS_SQL = _drivers_sql()
+
+
 def _history_sql() -> str:
     from meterlake.operators.cleaning import CLEANED_READINGS_SQL
     return f"""WITH {CLEANED_READINGS_SQL},

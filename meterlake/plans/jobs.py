@@ -247,6 +247,14 @@ def rolling_baseline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rolling_baseline_anomalies(_data(spark, folder))
 
 
+def detector_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.detector_agreement(_data(spark, folder))
+
+
+def health_score_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return health.health_score_drivers(_data(spark, folder).health)
+
+
 def spike_rule_detection(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.spike_rule_detection(_data(spark, folder))
 

@@ -17,6 +17,8 @@ STATEMENTS = {
     "duplicate_resolution": cleaning.DUPLICATE_RESOLUTION_SQL,
     "orphan_reading_quarantine": cleaning.ORPHAN_READING_QUARANTINE_SQL,
     "meter_health_snapshot": health.METER_HEALTH_SNAPSHOT_SQL,
+    "health_score_drivers": health.HEALTH_SCORE_DRIVERS_SQL,
+    "detector_agreement": analytics.DETECTOR_AGREEMENT_SQL,
     "health_history": health.HEALTH_HISTORY_SQL,
     "health_transitions": health.HEALTH_TRANSITIONS_SQL,
     "quality_event_log": events.QUALITY_EVENT_LOG_SQL,
