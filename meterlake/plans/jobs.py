@@ -26,7 +26,7 @@ def _data(spark: SparkSession, folder: str) -> MeterData:
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_readings(read_raw(spark, folder, "fact_meter_reading"))
+    return cleaning.clean_readings(read_raw(spark, folder, "fact_meter_reading", spread=True))
 
 
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
