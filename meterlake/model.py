@@ -104,6 +104,14 @@ class MeterData:
                 .select("meter_id", "customer_id", "meter_type", "status",
                         "expected_readings_per_day", "customer_type", "region_name"))
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The seven cleaned and derived tables, parents before children."""
+        return {
+            "dim_date": self.dates, "dim_region": self.regions, "dim_customer": self.customers,
+            "dim_meter": self.meters, "fact_meter_reading": self.readings,
+            "fact_meter_health": self.health_snapshot, "fact_data_quality_event": self.events,
+        }
+
     def in_calendar(self, readings: DataFrame | None = None) -> DataFrame:
         r = self.readings if readings is None else readings
         return r.filter(self.calendar.contains_key(F.col("date_key")))

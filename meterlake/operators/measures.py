@@ -193,19 +193,42 @@ def _reading_aggs() -> list[Column]:
     ]
 
 
+def _sum_aggs() -> list[Column]:
+    """The reading measures from meter-day sums (every reading measure adds up over them)."""
+    rows = F.sum("_rows")
+    missing = F.sum("_missing")
+    return [
+        F.sum("_total").cast("decimal(18,3)").alias("total_consumption"),
+        F.try_divide(missing, rows).cast("double").alias("missing_reading_ratio"),
+        (F.lit(1.0) - F.coalesce(F.try_divide(missing, rows).cast("double"), F.lit(0.0)))
+        .alias("reading_success_ratio"),
+        F.sum("_anomalies").alias("anomaly_count"),
+        F.try_divide(F.sum("_estimated"), rows).cast("double").alias("estimated_reading_ratio"),
+    ]
+
+
 def _scoped_readings(d: MeterData, s: Slicers, by: list[str]) -> DataFrame:
-    """Cleaned readings in scope of the slicers, with the grouping columns they need."""
+    """Readings in scope of the slicers, reduced to one row per meter and day.
+
+    The reduction happens before the join with the meter context, so the join
+    sees meter-days rather than readings.
+    """
     r = d.readings
     needs_context = bool(s.members) or any(k in MEMBER_KEYS for k in by)
     needs_date = s.has_dates or any(k in DATE_KEYS for k in by)
     if needs_date:
-        r = d.in_calendar(r).withColumn("date", key_date())
-        r = r.filter(s.date_filter(F.col("date")))
-        r = r.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
+        r = d.in_calendar(r)
+    sums = r.groupBy("meter_id", "date_key").agg(
+        F.sum("consumption_value").alias("_total"), F.count(F.lit(1)).alias("_rows"),
+        F.count_if("is_missing").alias("_missing"), F.count_if("is_anomaly").alias("_anomalies"),
+        F.count_if("is_estimated").alias("_estimated"))
+    if needs_date:
+        sums = sums.withColumn("date", key_date()).filter(s.date_filter(F.col("date")))
+        sums = sums.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
     if needs_context:
         ctx = d.context.select("meter_id", *MEMBER_KEYS)
-        r = r.join(ctx, "meter_id").filter(s.member_filter())
-    return r
+        sums = sums.join(ctx, "meter_id").filter(s.member_filter())
+    return sums
 
 
 def _scoped_meters(d: MeterData, s: Slicers, by: list[str]) -> DataFrame:
@@ -239,7 +262,7 @@ def measure_slice(d: MeterData, measures: list[str] | None = None, by: list[str]
         raise ValueError(f"unknown measures: {sorted(unknown)}")
     member_by = [k for k in by if k in MEMBER_KEYS]
     readings = _scoped_readings(d, slicers, by)
-    result = readings.groupBy(*by).agg(*_reading_aggs())
+    result = readings.groupBy(*by).agg(*_sum_aggs())
 
     if any(m in measures for m in ("average_daily_consumption", "previous_month_consumption",
                                    "mom_consumption_change")):
@@ -306,7 +329,7 @@ def _add_calendar_measures(d: MeterData, s: Slicers, by: list[str], result: Data
                                                 meter_type=s.meter_type), by + ["year", "month"])
                     .withColumn("_month_start", F.trunc(F.col("date"), "month"))
                     .groupBy("_month_start", *member_keys)
-                    .agg(F.sum("consumption_value").cast("decimal(18,3)").alias("previous_month_consumption")))
+                    .agg(F.sum("_total").cast("decimal(18,3)").alias("previous_month_consumption")))
     prev = with_days.withColumn("_month_start", F.add_months(F.trunc(F.col("_first"), "month"), -1))
     joined = _join_prev(prev, month_totals, ["_month_start"] + member_keys)
     change = F.try_divide(
@@ -492,3 +515,37 @@ SPIKES_BY_METER_TYPE_SQL = _MEASURE_SQL["spikes_by_meter_type"]
 KPI_CARDS_SQL = _MEASURE_SQL["kpi_cards"]
 MONTHLY_MEASURES_SQL = _MEASURE_SQL["monthly_measures"]
 SEGMENT_MEASURES_SQL = _MEASURE_SQL["segment_measures"]
+
+
+def _slice_sql() -> str:
+    """The thirteen measures by year, month and meter type for 2025-04-01..2025-06-30."""
+    return views._with("cleaned", "health", "ctx") + """
+, r AS (SELECT c.*, x.meter_type AS mt, strptime(CAST(c.date_key AS VARCHAR), '%Y%m%d')::DATE AS d
+        FROM cleaned c JOIN ctx x ON c.meter_id = x.meter_id
+        WHERE c.date_key BETWEEN 20250101 AND 20251231),
+q AS (SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, mt AS meter_type,
+        CAST(sum(consumption_value) AS DECIMAL(18,3)) AS total_consumption,
+        count(*) FILTER (WHERE is_missing) / count(*) AS missing_reading_ratio,
+        1 - count(*) FILTER (WHERE is_missing) / count(*) AS reading_success_ratio,
+        count(*) FILTER (WHERE is_anomaly) AS anomaly_count,
+        count(*) FILTER (WHERE is_estimated) / count(*) AS estimated_reading_ratio
+      FROM r WHERE d BETWEEN DATE '2025-04-01' AND DATE '2025-06-30' GROUP BY 1, 2, 3),
+prev AS (SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, mt AS meter_type,
+           CAST(sum(consumption_value) AS DECIMAL(18,3)) AS total FROM r GROUP BY 1, 2, 3),
+m AS (SELECT meter_type, count(DISTINCT meter_id) FILTER (WHERE status = 'Active') AS active_meters,
+        count(DISTINCT meter_id) AS total_meters FROM ctx GROUP BY 1),
+days AS (SELECT CAST(m AS INTEGER) AS month, day(last_day(make_date(2025, CAST(m AS INTEGER), 1))) AS n
+         FROM range(4, 7) t(m))
+SELECT q.year, q.month, q.meter_type, q.total_consumption, q.missing_reading_ratio, q.reading_success_ratio,
+       q.anomaly_count, m.active_meters, m.total_meters, q.estimated_reading_ratio,
+       CAST(0 AS BIGINT) AS critical_meter_count,
+       CAST(q.total_consumption AS DOUBLE) / days.n AS average_daily_consumption,
+       p.total AS previous_month_consumption,
+       CASE WHEN p.total <> 0 THEN (coalesce(CAST(q.total_consumption AS DOUBLE), 0) - CAST(p.total AS DOUBLE))
+            / CAST(p.total AS DOUBLE) END AS mom_consumption_change,
+       CAST(NULL AS DOUBLE) AS average_health_score, CAST(NULL AS DOUBLE) AS average_freshness_hours
+FROM q JOIN m ON m.meter_type = q.meter_type JOIN days ON days.month = q.month
+LEFT JOIN prev p ON p.meter_type = q.meter_type AND p.year = q.year AND p.month = q.month - 1"""
+
+
+MEASURE_SLICE_SQL = _slice_sql()

@@ -24,11 +24,7 @@ VIEW_BUILDERS = {
 
 def seven_tables(d: MeterData) -> dict[str, DataFrame]:
     """The cleaned and derived tables, parents before children."""
-    return {
-        "dim_date": d.dates, "dim_region": d.regions, "dim_customer": d.customers,
-        "dim_meter": d.meters, "fact_meter_reading": d.readings,
-        "fact_meter_health": d.health_snapshot, "fact_data_quality_event": d.events,
-    }
+    return d.tables()
 
 
 def bundle_from_tables(spark: SparkSession, tables: dict[str, DataFrame],

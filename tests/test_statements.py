@@ -50,6 +50,7 @@ STATEMENTS = {
     "abnormal_meters": measures.ABNORMAL_METERS_SQL,
     "spikes_by_meter_type": measures.SPIKES_BY_METER_TYPE_SQL,
     "kpi_cards": measures.KPI_CARDS_SQL,
+    "measure_slice": measures.MEASURE_SLICE_SQL,
     "monthly_measures": measures.MONTHLY_MEASURES_SQL,
     "segment_measures": measures.SEGMENT_MEASURES_SQL,
     "batch_validation": checks.BATCH_VALIDATION_SQL,
