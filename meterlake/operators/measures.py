@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.frames import side_by_side, union_all
+from meterlake.functions.frames import side_by_side
 from meterlake.functions.ids import top_positions
 from meterlake.model import MeterData
 from meterlake.operators import views
@@ -106,15 +106,19 @@ def anomalies_over_time(d: MeterData, grain: str = "day", slicers: Slicers = Sli
 
 
 def consumption_breakdown(d: MeterData, slicers: Slicers = Slicers()) -> DataFrame:
-    """Totals by region, by customer type and by meter type of the same kept rows."""
+    """Totals by region, by customer type and by meter type of the same kept rows.
+
+    One grouping-sets aggregate over the meter-day rows computes all three.
+    """
     days = _kept_days(d, slicers)
-    parts = []
-    for dimension, column in (("region", "region_name"), ("customer_type", "customer_type"),
-                              ("meter_type", "meter_type")):
-        parts.append(days.groupBy(F.lit(dimension).alias("dimension"),
-                                  F.col(column).alias("member"))
-                     .agg(views.total_decimal("total").alias("total_consumption")))
-    return union_all(parts)
+    sets = [[F.col("region_name")], [F.col("customer_type")], [F.col("meter_type")]]
+    grouped = days.groupingSets(sets, "region_name", "customer_type", "meter_type").agg(
+        views.total_decimal("total").alias("total_consumption"),
+        F.grouping_id("region_name", "customer_type", "meter_type").alias("_set"))
+    dimension = (F.when(F.col("_set") == 3, "region").when(F.col("_set") == 5, "customer_type")
+                 .otherwise("meter_type"))
+    member = F.coalesce(F.col("region_name"), F.col("customer_type"), F.col("meter_type"))
+    return grouped.select(dimension.alias("dimension"), member.alias("member"), "total_consumption")
 
 
 def top_consumers(d: MeterData, entity: str = "meter", n: int = 10,
