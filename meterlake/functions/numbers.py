@@ -76,3 +76,8 @@ def round_div(numerator: Column, denominator: Column) -> Column:
     magnitude = idiv(F.abs(numerator) * 2 + F.abs(denominator), F.abs(denominator) * 2)
     negative = (numerator < 0) != (denominator < 0)
     return F.when(negative & (numerator != 0), -magnitude).otherwise(magnitude)
+
+
+def ntz(value) -> Column:
+    """A zone-less timestamp literal from a naive datetime (no session-zone conversion)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.frames import side_by_side, union_all
+from meterlake.functions.numbers import ntz
 from meterlake.model import MeterData
 from meterlake.operators.cleaning import duplicate_groups
 
@@ -79,7 +80,7 @@ def validation_report(d: MeterData, now: dt.datetime | None = None) -> DataFrame
         F.count_if(F.col("consumption_value") < 0).alias("negative_consumption_values"),
         F.count_if(~F.col("is_missing") & F.col("consumption_value").isNull())
         .alias("missing_values_where_not_expected"),
-        F.count_if(F.col("reading_timestamp") > F.lit(now).cast("timestamp_ntz"))
+        F.count_if(F.col("reading_timestamp") > ntz(now))
         .alias("impossible_future_timestamps"),
         F.count_if(~d.calendar.contains_key(F.col("date_key"))).alias("date_table_coverage"),
         F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long").alias("fact_table_row_count"),

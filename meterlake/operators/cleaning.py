@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import epoch_micros, lag_micros
+from meterlake.functions.numbers import epoch_micros, lag_micros, ntz
 from meterlake.functions.parsing import parse_consumption, parse_flag
 from meterlake.operators.calendar import Calendar
 from meterlake.schemas import READING_COLUMNS
@@ -106,7 +106,7 @@ def classify_orphans(readings: DataFrame, meters: DataFrame, calendar: Calendar,
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_meter"))
         .when(~calendar.contains_key(F.col("date_key")), F.lit("outside_calendar"))
-        .when(F.col("reading_timestamp") > F.lit(now).cast("timestamp_ntz"),
+        .when(F.col("reading_timestamp") > ntz(now),
               F.lit("future_timestamp"))
     )
     return joined.select(*READING_COLUMNS, reason.alias("quarantine_reason"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.ids import with_surrogate_id
-from meterlake.functions.numbers import idiv
+from meterlake.functions.numbers import idiv, ntz
 from meterlake.operators.calendar import Calendar
 from meterlake.operators.cleaning import DEFAULT_DELAY_HOURS, is_delayed, with_duplicate_flag
 from meterlake.schemas import QUALITY_EVENT
@@ -63,7 +63,7 @@ def quality_events(readings: DataFrame, meters: DataFrame, calendar: Calendar,
         F.lit(event_type).alias("event_type"), F.lit(severity).alias("severity"),
         F.lit(description).alias("description"))
     return hits.unionByName(inactive).withColumn(
-        "detected_at", F.lit(detected_at.replace(microsecond=0)).cast("timestamp_ntz"))
+        "detected_at", ntz(detected_at.replace(microsecond=0)))
 
 
 def quality_event_log(readings: DataFrame, meters: DataFrame, calendar: Calendar,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.ids import with_surrogate_id
-from meterlake.functions.numbers import lag_micros
+from meterlake.functions.numbers import lag_micros, ntz
 from meterlake.operators.calendar import Calendar
 from meterlake.schemas import METER_HEALTH
 
@@ -94,7 +94,7 @@ def meter_health_scores(meters: DataFrame, readings: DataFrame, calendar: Calend
     """The snapshot's rows without the surrogate key (what reports join on meter_id)."""
     if stats is None:
         stats = meter_reading_stats(readings, calendar, days)
-    as_of = F.lit(calendar.as_of()).cast("timestamp_ntz")
+    as_of = ntz(calendar.as_of())
     joined = meters.select("meter_id", "status").join(stats, "meter_id", "left")
     base = joined.select(
         "meter_id", "status",
@@ -167,7 +167,7 @@ def health_history(meters: DataFrame, readings: DataFrame, calendar: Calendar,
     ts = F.col("reading_timestamp")
     first_as_of = F.lit(None).cast("int")
     for idx in reversed(range(len(as_ofs))):
-        first_as_of = F.when(ts < F.lit(as_ofs[idx]).cast("timestamp_ntz"), F.lit(idx)).otherwise(first_as_of)
+        first_as_of = F.when(ts < ntz(as_ofs[idx]), F.lit(idx)).otherwise(first_as_of)
     latest_by_month = (readings.filter(~F.col("is_missing"))
                        .withColumn("month_idx", first_as_of)
                        .filter(F.col("month_idx").isNotNull())
