@@ -194,6 +194,17 @@ def health_history(meters: DataFrame, readings: DataFrame, calendar: Calendar,
         F.col("_fresh").cast("decimal(12,2)").alias("data_freshness_hours")])
 
 
+def region_health_trend(history: DataFrame, context: DataFrame) -> DataFrame:
+    """Meters in each health status per region and calendar month, from the month-end history.
+
+    Meters outside the meter context (unknown customer or region) are left out.
+    """
+    regions = context.select("meter_id", "region_name")
+    return (history.join(regions, "meter_id")
+            .groupBy("region_name", "year", "month", "health_status")
+            .agg(F.count_distinct("meter_id").alias("meter_count")))
+
+
 def health_transitions(history: DataFrame) -> DataFrame:
     """Changes of a meter's health status from one calendar month to the next."""
     order = Window.partitionBy("meter_id").orderBy("year", "month")
@@ -305,6 +316,12 @@ history AS (
 
 HEALTH_HISTORY_SQL = _history_sql() + " SELECT * FROM history"
 
+REGION_HEALTH_TREND_SQL = _history_sql() + """
+SELECT r.region_name, h.year, h.month, h.health_status, count(DISTINCT h.meter_id) AS meter_count
+FROM history h JOIN dim_meter m ON m.meter_id = h.meter_id
+JOIN dim_customer c ON c.customer_id = m.customer_id JOIN dim_region r ON r.region_id = c.region_id
+GROUP BY 1, 2, 3, 4"""
+
 HEALTH_TRANSITIONS_SQL = _history_sql() + """,
 t AS (SELECT *, lag(health_status) OVER (PARTITION BY meter_id ORDER BY year, month) AS previous_status,
              lag(health_score) OVER (PARTITION BY meter_id ORDER BY year, month) AS previous_score

@@ -54,6 +54,11 @@ def health_history(spark: SparkSession, folder: str) -> DataFrame:
     return health.health_history(d.meters, d.readings, d.calendar)
 
 
+def region_health_trend(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return health.region_health_trend(health.health_history(d.meters, d.readings, d.calendar), d.context)
+
+
 def health_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return health.health_transitions(health_history(spark, folder))
 

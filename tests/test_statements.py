@@ -18,6 +18,7 @@ STATEMENTS = {
     "orphan_reading_quarantine": cleaning.ORPHAN_READING_QUARANTINE_SQL,
     "meter_health_snapshot": health.METER_HEALTH_SNAPSHOT_SQL,
     "health_score_drivers": health.HEALTH_SCORE_DRIVERS_SQL,
+    "region_health_trend": health.REGION_HEALTH_TREND_SQL,
     "detector_agreement": analytics.DETECTOR_AGREEMENT_SQL,
     "health_history": health.HEALTH_HISTORY_SQL,
     "health_transitions": health.HEALTH_TRANSITIONS_SQL,
