@@ -67,10 +67,15 @@ def kept_meter_days(d: MeterData) -> DataFrame:
 
 
 def daily_consumption(d: MeterData) -> DataFrame:
-    active = F.when(F.col("status") == "Active", F.col("meter_id"))
+    """Daily totals by region, customer type and meter type.
+
+    Kept rows are already one per meter and day, and meter ids are unique in
+    the meter table, so active meters per day are a conditional count rather
+    than a distinct aggregate (which would add two shuffles).
+    """
     return kept_meter_days(d).groupBy("date", "region_name", "customer_type", "meter_type").agg(
         total_decimal("total").alias("total_consumption"),
-        F.count_distinct(active).alias("active_meters"),
+        F.count_if(F.col("status") == "Active").alias("active_meters"),
         F.sum("anomalies").cast("long").alias("anomaly_count"),
         F.sum("missing").cast("long").alias("missing_reading_count"),
     )
