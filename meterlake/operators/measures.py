@@ -406,17 +406,17 @@ def segment_measures(d: MeterData) -> DataFrame:
     missing = F.sum("missing_rows")
     grouped = per_meter.groupBy(*MEMBER_KEYS).agg(
         F.sum("total_consumption").cast("decimal(18,3)").alias("total_consumption"),
-        F.count_distinct(F.when(F.col("status") == "Active", F.col("meter_id"))).alias("active_meters"),
-        F.count_distinct("meter_id").alias("total_meters"),
+        F.count_if(F.col("status") == "Active").alias("active_meters"),
+        F.count(F.lit(1)).alias("total_meters"),
         F.try_divide(missing, rows).cast("double").alias("missing_reading_ratio"),
         (F.lit(1.0) - F.coalesce(F.try_divide(missing, rows).cast("double"), F.lit(0.0)))
         .alias("reading_success_ratio"),
         F.try_divide(F.sum("estimated_rows"), rows).cast("double").alias("estimated_reading_ratio"),
         F.coalesce(F.sum("anomaly_rows"), F.lit(0)).cast("long").alias("anomaly_count"),
-        F.count_distinct(F.when(F.col("health_status") == "Critical", F.col("meter_id")))
-        .alias("critical_meter_count"),
-        F.avg(F.col("health_score").cast("double")).alias("average_health_score"),
-        F.avg(F.col("data_freshness_hours").cast("double")).alias("average_freshness_hours"))
+        F.count_if(F.col("health_status") == "Critical").alias("critical_meter_count"),
+        (F.sum("health_score").cast("double") / F.count("health_score")).alias("average_health_score"),
+        (F.sum("data_freshness_hours").cast("double") / F.count("data_freshness_hours"))
+        .alias("average_freshness_hours"))
     return grouped
 
 

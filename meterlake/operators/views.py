@@ -111,7 +111,8 @@ def region_data_quality(d: MeterData, weighting: str = "reading") -> DataFrame:
     """Per region: meters, missing percentage, anomalies, average health, critical meters.
 
     ``weighting="reading"`` weights each meter's score by its reading rows (at
-    least 1); ``"meter"`` counts each meter once.
+    least 1); ``"meter"`` counts each meter once.  The rows are one per meter
+    (meter ids are unique), so meter counts are conditional counts.
     """
     health = d.health.select("meter_id", "health_status", "health_score")
     per_meter = (d.context.select("meter_id", "status", "region_name")
@@ -124,15 +125,14 @@ def region_data_quality(d: MeterData, weighting: str = "reading") -> DataFrame:
     unscaled = (F.col("health_score") * 100).cast("long")
     rows = F.coalesce(F.sum("rows"), F.lit(0))
     grouped = per_meter.groupBy("region_name").agg(
-        F.count_distinct("meter_id").alias("total_meters"),
-        F.count_distinct(F.when(F.col("status") == "Active", F.col("meter_id"))).alias("active_meters"),
+        F.count(F.lit(1)).alias("total_meters"),
+        F.count_if(F.col("status") == "Active").alias("active_meters"),
         rows.alias("_rows"),
         F.coalesce(F.sum("missing_rows"), F.lit(0)).alias("_missing"),
         F.coalesce(F.sum("anomaly_rows"), F.lit(0)).cast("long").alias("anomaly_count"),
         F.sum(F.when(scored, unscaled * weight)).alias("_score_w"),
         F.sum(F.when(scored, weight)).alias("_w"),
-        F.count_distinct(F.when(F.col("health_status") == "Critical", F.col("meter_id")))
-        .alias("critical_meter_count"),
+        F.count_if(F.col("health_status") == "Critical").alias("critical_meter_count"),
     )
     avg = (round_div(F.col("_score_w"), F.col("_w")).cast("decimal(20,0)") / 100).cast("decimal(5,2)")
     return grouped.select(
