@@ -166,7 +166,7 @@ def spikes_by_meter_type(d: MeterData, slicers: Slicers = Slicers()) -> DataFram
     v = F.col("consumption_value")
     return _anomaly_rows(d, slicers).groupBy("meter_type").agg(
         F.count(F.lit(1)).alias("anomaly_count"), F.count(v).alias("valued_count"),
-        F.min(v).alias("min_value"), F.avg(v.cast("double")).alias("avg_value"),
+        F.min(v).alias("min_value"), (F.sum(v).cast("double") / F.count(v)).alias("avg_value"),
         F.max(v).alias("max_value"))
 
 
@@ -282,8 +282,9 @@ def measure_slice(d: MeterData, measures: list[str] | None = None, by: list[str]
         health = _scoped_health(d, slicers, by).groupBy(*by).agg(
             F.count_distinct(F.when(F.col("health_status") == "Critical", F.col("meter_id")))
             .alias("critical_meter_count"),
-            F.avg(F.col("health_score").cast("double")).alias("average_health_score"),
-            F.avg(F.col("data_freshness_hours").cast("double")).alias("average_freshness_hours"))
+            (F.sum("health_score").cast("double") / F.count("health_score")).alias("average_health_score"),
+            (F.sum("data_freshness_hours").cast("double") / F.count("data_freshness_hours"))
+            .alias("average_freshness_hours"))
         result = _join_on(result, health, by)
     for count in ("anomaly_count", "critical_meter_count", "active_meters", "total_meters"):
         if count in result.columns:
