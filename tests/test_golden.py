@@ -111,3 +111,13 @@ def test_kpi_cards_without_rows(data):
     assert row.missing_reading_ratio is None
     assert row.reading_success_ratio == 1.0
     assert row.anomaly_count == 0
+
+
+def test_health_score_drivers(data):
+    from meterlake.operators.health import health_score_drivers
+    rows = {r.meter_id: r for r in health_score_drivers(data.health).collect()}
+    assert (rows["MTR2"].missing_points, rows["MTR2"].anomaly_points) == (7, 0)
+    assert rows["MTR2"].staleness_points == pytest.approx(13.0) and rows["MTR2"].main_driver == "staleness"
+    assert rows["MTR4"].lost_points == pytest.approx(49.0) and rows["MTR4"].main_driver == "anomalies"
+    assert rows["MTR5"].staleness_points == pytest.approx(25.0)
+    assert rows["MTR3"].main_driver is None and rows["MTR3"].lost_points is None
