@@ -122,3 +122,15 @@ def test_outlier_scores_cover_every_real_reading(sf01):
     assert out.count() == eligible.count()
     assert out.filter(F.col("outlier_score").isNull()).count() == 0
     assert not math.isnan(out.agg(F.avg("outlier_score")).first()[0])
+
+
+def test_detector_agreement_counts_are_consistent(sf01):
+    rows = {r.detector: r for r in analytics.detector_agreement(sf01).collect()}
+    assert set(rows) == {"spike_rule", "rolling_baseline"}
+    for r in rows.values():
+        assert r.both_flagged <= min(r.feed_flagged, r.detector_flagged) <= r.candidates
+        if r.detector_flagged:
+            assert r.precision == pytest.approx(r.both_flagged / r.detector_flagged)
+    spikes = analytics.spike_rule_detection(sf01).count()
+    assert rows["spike_rule"].detector_flagged == spikes
+    assert rows["rolling_baseline"].detector_flagged == analytics.rolling_baseline_anomalies(sf01).count()
