@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import bpe, exact, mixing, sharding, simhash, toxicity
+from meterlake.llm import bpe, exact, idfiles, language, mixing, sharding, simhash, toxicity
+from meterlake.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,6 +40,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= toxicity.REJECT_FROM).cast("int").alias("predicted"))
 
 
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to compressed files, and digest what reading them gives."""
+    path = run_folder(spark, "token-ids")
+    idfiles.write_ids(_table(spark, folder, "documents"), (tokenizer_folder() / "word_bpe_49k.json").read_text(), path)
+    return idfiles.digests(idfiles.read_ids(spark, path))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return language.backoff_scores(_table(spark, folder, "documents"))
+
+
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place when sources are mixed by the square root of their size."""
     return mixing.mix_order(_table(spark, folder, "documents"))
