@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,3 +46,27 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     ids = kept.toDF("_kept")
     found = docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi")
     return found.dropDuplicates(["doc_id", "text"])
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """The rows of each group in a partition that is sorted by its first ``keys`` columns."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:keys]]
+        change = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+        edges = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
+        first, end = (tuple(c[at] for c in columns) for at in (0, -1))
+        if held and first != last:
+            yield pa.Table.from_batches(held)
+            held = []
+        for a, b in zip(edges, edges[1:]):
+            held.append(batch.slice(a, b - a))
+            if b < batch.num_rows:
+                yield pa.Table.from_batches(held)
+                held = []
+        last = end
+    if held:
+        yield pa.Table.from_batches(held)
