@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import bpe, exact, idfiles, language, mixing, sharding, simhash, toxicity
+from meterlake.llm import bpe, embeddings, exact, idfiles, language, mixing, passages, sharding, simhash, toxicity
 from meterlake.session import run_folder
 
 
@@ -31,6 +31,11 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_documents(_table(spark, folder, "documents"), shards=40)
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95."""
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings"), threshold=0.95)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, from a model that saw three quarters of the labels."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
@@ -57,6 +62,12 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_order(_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without strings of 400 bytes that occur more than once."""
+    return passages.remove_repeats(_table(spark, folder, "documents"), length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("data", 256).alias("kept_sha256"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     ranks = (tokenizer_folder() / "byte_bpe_multi_50k.tiktoken").read_bytes()
