@@ -49,7 +49,7 @@ def dense_positions(df: DataFrame, order: list[Column], name: str = "position",
     # One row per partition: the offsets table is bounded by the partition count.
     return (
         ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .withColumn(name, F.col("_offset") + F.col("_local"))
         .drop("_row", "_part", "_local", "_offset")
     )
 
@@ -72,7 +72,7 @@ def top_positions(df: DataFrame, order: list[Column], limit: int | None = None,
     distributed numbering is used.
     """
     if limit is None:
-        numbered = dense_positions(df, order, name=name)
+        numbered = dense_positions(df, order, name=name).withColumn(name, F.col(name).cast("int"))
         return numbered.filter(F.col(name) > offset) if offset else numbered
     page = df.orderBy(*order)
     if offset:

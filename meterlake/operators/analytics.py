@@ -158,7 +158,7 @@ def detector_agreement(d: MeterData) -> DataFrame:
         F.try_divide(F.col("both_flagged"), F.col("feed_flagged")).cast("double").alias("recall"))
 
 
-def meter_baseline_trimmed(d: MeterData, k: float = 3.0, max_rounds: int = 100) -> DataFrame:
+def meter_baseline_trimmed(d: MeterData, k: float = 3.0) -> DataFrame:
     """Per meter: mean and population std after repeatedly removing values beyond k std.
 
     Each pass is one aggregate over the value histogram of the meters still
@@ -186,7 +186,7 @@ def meter_baseline_trimmed(d: MeterData, k: float = 3.0, max_rounds: int = 100)
     state = moments(hist).select("meter_id", "n", "lo", "hi", "m", "s",
                                  F.col("n").alias("start_n"), F.lit(0).alias("rounds"),
                                  F.lit(False).alias("done")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         open_ = state.filter(~F.col("done"))
         kept = (hist.join(open_.select("meter_id", "lo", "hi", "m", "s"), "meter_id")
                 .filter(F.col("consumption_value").between(F.col("lo"), F.col("hi"))

@@ -86,12 +86,7 @@ def validation_report(d: MeterData, now: dt.datetime | None = None) -> DataFrame
         F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long").alias("fact_table_row_count"),
         F.count_if("is_anomaly").alias("_flagged"),
     )
-    if d.events_table is not None:
-        spikes = d.events_table.filter(F.col("event_type") == "Abnormal Spike").agg(
-            F.count(F.lit(1)).alias("_spikes"))
-    else:
-        # Events derived here carry exactly one spike event per flagged row.
-        spikes = fused.select(F.col("_flagged").alias("_spikes"))
+    spikes = d.raw_events.filter(F.col("event_type") == "Abnormal Spike").agg(F.count(F.lit(1)).alias("_spikes"))
     consistency = side_by_side([fused.select("_flagged"), spikes]).select(
         F.lit("anomaly_count_consistency").alias("check_name"),
         F.abs(F.col("_flagged") - F.col("_spikes")).cast("long").alias("failed_records"))

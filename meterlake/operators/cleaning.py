@@ -101,7 +101,9 @@ def classify_orphans(readings: DataFrame, meters: DataFrame, calendar: Calendar,
 
     Reasons, first match wins: unknown_meter, outside_calendar, future_timestamp.
     """
-    known = meters.select(F.col("meter_id").alias("_known")).distinct()
+    # meter_id is the key of meters; without another step between shuffle and join, adaptive
+    # execution can split the readings of a busy meter.
+    known = meters.select(F.col("meter_id").alias("_known"))
     joined = readings.join(known, readings["meter_id"] == known["_known"], "left")
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_meter"))

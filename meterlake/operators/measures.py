@@ -276,7 +276,7 @@ def measure_slice(d: MeterData, measures: list[str] | None = None, by: list[str]
         meters = _scoped_meters(d, slicers, by).groupBy(*member_by).agg(
             F.count_distinct(F.when(F.col("status") == "Active", F.col("meter_id"))).alias("active_meters"),
             F.count_distinct("meter_id").alias("total_meters"))
-        result = _join_on(result, meters, member_by)
+        result = _join_on(result, meters, member_by) if member_by or not by else _attach(result, meters)
 
     if any(m in measures for m in HEALTH_MEASURES):
         health = _scoped_health(d, slicers, by).groupBy(*by).agg(
@@ -295,6 +295,12 @@ def measure_slice(d: MeterData, measures: list[str] | None = None, by: list[str]
     return result.select(*by, *measures)
 
 
+def _attach(left: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``left`` with the columns of a one-row aggregate on every row."""
+    keyed = one_row.withColumn("_one", F.lit(1))
+    return left.withColumn("_one", F.lit(1)).join(F.broadcast(keyed), "_one").drop("_one")
+
+
 def _join_on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Full outer join of two aggregates on their (null-safe) grouping keys."""
     if not keys:
@@ -323,11 +329,13 @@ def _add_calendar_measures(d: MeterData, s: Slicers, by: list[str], result: Data
     member_keys = [k for k in by if k in MEMBER_KEYS]
     lo, hi = s.dates
     cal = [x for x in d.calendar.dates if (lo is None or x >= lo) and (hi is None or x <= hi)]
-    cal_df = spark.createDataFrame([(x, x.year, x.month) for x in cal], "date date, year int, month int")
-    days = cal_df.groupBy(*date_keys).agg(F.count(F.lit(1)).alias("_days"),
-                                          F.min("date").alias("_first"))
-    with_days = result.join(F.broadcast(days), date_keys, "left") if date_keys else \
-        _join_on(result, days, [])
+    if date_keys:
+        cal_df = spark.createDataFrame([(x, x.year, x.month) for x in cal], "date date, year int, month int")
+        days = cal_df.groupBy(*date_keys).agg(F.count(F.lit(1)).alias("_days"), F.min("date").alias("_first"))
+        with_days = result.join(F.broadcast(days), date_keys, "left")
+    else:
+        with_days = result.withColumn("_days", F.lit(len(cal))).withColumn(
+            "_first", F.lit(min(cal, default=None)).cast("date"))
     # The whole month before the first date in context, any date slicer ignored.
     month_totals = (_scoped_readings(d, Slicers(region_name=s.region_name,
                                                 customer_type=s.customer_type,
@@ -431,7 +439,7 @@ def _sql() -> dict[str, str]:
             SELECT full_date AS period_start, {total} AS total_consumption, count(*) AS reading_count
             FROM kept GROUP BY 1""",
         "anomalies_over_time": kept + """
-            SELECT CAST(date_trunc('month', full_date) AS DATE) AS period_start,
+            SELECT full_date AS period_start,
                    count(*) FILTER (WHERE is_anomaly) AS anomaly_count FROM kept GROUP BY 1""",
         "consumption_breakdown": kept + f"""
             SELECT 'region' AS dimension, region_name AS member, {total} AS total_consumption FROM kept GROUP BY 2

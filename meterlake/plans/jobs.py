@@ -26,7 +26,7 @@ def _data(spark: SparkSession, folder: str) -> MeterData:
 
 
 def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_readings(read_raw(spark, folder, "fact_meter_reading", spread=True))
+    return cleaning.clean_readings(read_raw(spark, folder, "fact_meter_reading"))
 
 
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +106,7 @@ def list_meters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_meters(spark: SparkSession, folder: str) -> DataFrame:
-    """The second page of 25 meters of the full list."""
-    return lookups.page_meters(_data(spark, folder), limit=25, offset=25)
+    return lookups.page_meters(_data(spark, folder))
 
 
 def meter_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,9 +142,7 @@ def region_quality_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Electricity spikes of the second half of 2025, first page."""
-    return lookups.search_anomalies(_data(spark, folder), from_date="2025-07-01",
-                                    to_date="2025-12-31", meter_type="Electricity")
+    return lookups.search_anomalies(_data(spark, folder))
 
 
 # ------------------------------------------------------------------ measures
@@ -189,7 +186,7 @@ def health_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomalies_over_time(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.anomalies_over_time(_data(spark, folder), "month")
+    return measures.anomalies_over_time(_data(spark, folder), "day")
 
 
 def abnormal_meters(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,11 +15,13 @@ from meterlake.functions.frames import union_all
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 SAMPLE_ROWS = 250
+FILE_ROWS = 1_000_000
 
 
 def _writer(df: DataFrame):
     # Keep surrounding spaces of text values: the raw feed's text is data.
-    return (df.write.mode("overwrite").option("header", True)
+    # Text may hold line breaks, so a file is read by one task: bound its rows.
+    return (df.write.mode("overwrite").option("header", True).option("maxRecordsPerFile", FILE_ROWS)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .option("timestampFormat", TIMESTAMP_FORMAT))
@@ -32,7 +34,7 @@ def csv_path(folder: str, name: str) -> str:
 def csv_scan(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
     """Read ``<folder>/<name>.csv`` with a header under ``schema``; absent gives no rows."""
     try:
-        return (spark.read.schema(schema).option("header", True)
+        return (spark.read.schema(schema).option("header", True).option("multiLine", True)
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .option("timestampNTZFormat", TIMESTAMP_FORMAT)
                 .option("mode", "FAILFAST").csv(csv_path(folder, name)))

@@ -20,8 +20,10 @@ def resolve_tables(spark: SparkSession, csv_folder: str, schema: str = DEFAULT_S
     """The seven tables and the name of the source they came from (warehouse or csv)."""
     try:
         tables = read_warehouse(spark, schema)
-        for df in tables.values():
-            df.schema  # resolves the table now, so an unreachable warehouse fails here
+        for name, df in tables.items():
+            # A table whose files are gone would read as empty; a written one has a file at least.
+            if not df.inputFiles():
+                raise FileNotFoundError(f"the files of {name} are missing")
         log.info("reading the warehouse schema %s", schema)
         return tables, "warehouse"
     except Exception as err:

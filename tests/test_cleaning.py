@@ -42,13 +42,16 @@ def test_flag_parsing_and_masking(spark):
     assert len(out) == len(texts)
 
 
-def test_three_row_frame(spark):
-    # Two rows share meter and capture time; one value is negative.
-    rows = [raw_row("READ1", "12.4", meter="MTR1"), raw_row("READ2", "12.4", meter="MTR1"),
-            raw_row("READ3", "-1.0", meter="MTR2", ts=T + dt.timedelta(hours=1))]
+def test_duplicates_and_negatives_are_separate(spark):
+    # A triple of one capture time, a lone negative, and a negative inside a pair.
+    later = T + dt.timedelta(minutes=15)
+    rows = [raw_row(f"triple{i}", str(i), meter="north") for i in range(3)]
+    rows += [raw_row("lone", "-0.25", meter="south"),
+             raw_row("pair1", "-7", meter="south", ts=later), raw_row("pair2", "7", meter="south", ts=later)]
     r = cleaning.clean_readings(spark.createDataFrame(rows, RAW_READING))
-    assert cleaning.duplicate_readings(r).count() == 2
-    assert cleaning.negative_readings(r).count() == 1
+    doubled = {x.reading_id for x in cleaning.duplicate_readings(r).collect()}
+    assert doubled == {"triple0", "triple1", "triple2", "pair1", "pair2"}
+    assert {x.reading_id for x in cleaning.negative_readings(r).collect()} == {"lone", "pair1"}
 
 
 def test_null_meters_match_each_other(spark):

@@ -1,5 +1,6 @@
 """Reports on the hand-worked fixture against answers worked out by hand."""
 
+import dataclasses
 import datetime as dt
 from decimal import Decimal
 
@@ -121,3 +122,23 @@ def test_health_score_drivers(data):
     assert rows["MTR4"].lost_points == pytest.approx(49.0) and rows["MTR4"].main_driver == "anomalies"
     assert rows["MTR5"].staleness_points == pytest.approx(25.0)
     assert rows["MTR3"].main_driver is None and rows["MTR3"].lost_points is None
+
+
+def test_slices_by_date_or_by_region_keep_every_group(data):
+    by_month = measures.measure_slice(data, ["total_consumption", "active_meters", "total_meters"], ["month"])
+    assert {r.month: (r.total_consumption, r.active_meters, r.total_meters) for r in by_month.collect()} == {
+        1: (Decimal("100.000"), 4, 5), 2: (Decimal("1809.000"), 4, 5)}
+    by_region = measures.measure_slice(data, ["average_daily_consumption", "previous_month_consumption"], ["region_name"])
+    found = {r.region_name: r for r in by_region.collect()}
+    assert found["North"].average_daily_consumption == pytest.approx(109 / 59)
+    assert found["South"].average_daily_consumption == pytest.approx(1800 / 59)
+    assert found["South"].previous_month_consumption is None
+
+
+def test_spike_check_compares_readings_with_logged_events(data):
+    def failed(d):
+        return {r.check_name: r.failed_records for r in checks.validation_report(d).collect()}["anomaly_count_consistency"]
+
+    assert failed(data) == 0
+    log = data.raw_events.where("event_type <> 'Abnormal Spike'")
+    assert failed(dataclasses.replace(data, events_table=log)) == 3
