@@ -4,9 +4,9 @@ Every string of ``length`` bytes that also starts elsewhere is removed, wherever
 
 1. Each such string (window) names an anchor, the least of the hashes of its shorter substrings.
    Equal windows name equal anchors, and neighbouring windows mostly share one, so a text
-   becomes a few segments of windows.  Segments whose anchor occurs once hold nothing repeated.
-2. The other segments' bytes go to the partition of their anchor, where they are indexed: their
-   suffixes are sorted, which gives the Burrows-Wheeler transform, kept as runs of equal bytes.
+   becomes a few segments of windows.  Segments whose anchor occurs once hold nothing repeated;
+   segments that occur again as a whole are repeated in full, and one of them stands for all.
+2. Where an anchor has different segments, their bytes meet and are indexed: their suffixes are sorted, which gives the Burrows-Wheeler transform, kept as runs of equal bytes.
    Only at the ends of a run is the match with the neighbouring suffix measured.
 3. Streaming over the bytes gives every other position's longest match: one less than that of
    the position before, unless a run ends there.  Copies make long runs, so little is measured.
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from meterlake.llm.frames import whole_groups
 
@@ -165,10 +166,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                anchor, begin, end = segments(np.frombuffer(text.as_py().encode(), np.uint8), length)
+                data = text.as_py().encode()
+                anchor, begin, end = segments(np.frombuffer(data, np.uint8), length)
                 if len(anchor):
-                    yield pa.RecordBatch.from_pydict({"key": pa.array(np.full(len(anchor), key)), "anchor": pa.array(anchor),
-                                                      "begin": pa.array(begin), "end": pa.array(end)})
+                    content = [xxh3_64_intdigest(data[a:b]) for a, b in zip(begin.tolist(), (end + length - 1).tolist())]
+                    yield pa.RecordBatch.from_pydict({
+                        "key": pa.array(np.full(len(anchor), key)), "anchor": pa.array(anchor), "begin": pa.array(begin),
+                        "end": pa.array(end), "content": pa.array(np.array(content, _U).view(np.int64))})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,13 +200,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield _marked(keys, np.array(begins), texts, length)
 
     keyed = _keyed(docs)
-    named = keyed.select("key", "text").mapInArrow(anchors, "key long, anchor long, begin long, end long")
-    shared = named.groupBy(F.col("anchor").alias("_a")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    places = named.join(shared, F.col("anchor") == F.col("_a")).groupBy(F.col("key").alias("_k")).agg(
-        F.collect_set(F.struct("anchor", "begin", "end")).alias("places"))
+    named = keyed.select("key", "text").mapInArrow(anchors, "key long, anchor long, begin long, end long, content long")
+    classes = named.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "begin", "end")).alias("one"))
+    several = classes.groupBy(F.col("anchor").alias("_a")).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    places = classes.join(several, F.col("anchor") == F.col("_a")).groupBy(F.col("one.key").alias("_k")).agg(
+        F.collect_list(F.struct("anchor", "one.begin", "one.end")).alias("places"))
     cuts = keyed.join(places, F.col("key") == F.col("_k")).select("key", "text", "places").mapInArrow(
         cut, "anchor long, key long, begin long, data binary")
-    return cuts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "key long, begin long, end long")
+    marked = cuts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "key long, begin long, end long")
+    whole = classes.where("n > 1").select(F.col("anchor").alias("_a"), F.col("content").alias("_c"))
+    copied = named.join(whole, (F.col("anchor") == F.col("_a")) & (F.col("content") == F.col("_c"))).select(
+        "key", "begin", (F.col("end") + length - 1).alias("end"))
+    return marked.unionAll(copied)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
