@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.llm.frames import checkpointed
+
 # Ids of a document's begin and end and of all rare words; words in the vocabulary come below.
 BEGIN, END, RARE = 65_535, 65_534, 65_533
 BACKOFF = 0.4
@@ -31,7 +33,8 @@ def words(text: str | None) -> list[bytes]:
 
 
 def vocabulary(docs: DataFrame, size: int = RARE) -> list[bytes]:
-    """The ``size`` most frequent words of all documents; ties go by the word."""
+    """The most frequent words of all documents: as many whole classes of similar frequency
+    (within a sixteenth of a doubling) as ``size`` words allow."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted():
@@ -47,8 +50,16 @@ def vocabulary(docs: DataFrame, size: int = RARE) -> list[bytes]:
         yield counted()
 
     counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(min(size, RARE))
-    return [bytes(r.word) for r in top.select("word").collect()]
+    counts = checkpointed(counts.select("word", F.floor(F.log2("n") * 16).alias("class")))
+    least, fitting = None, 0
+    for row in sorted(counts.groupBy("class").count().collect(), reverse=True):  # about a thousand at most
+        fitting += row["count"]
+        if fitting > min(size, RARE):
+            break
+        least = row["class"]
+    if least is None:
+        return []
+    return sorted(bytes(r.word) for r in counts.where(F.col("class") >= least).select("word").collect())
 
 
 def word_pairs(docs: DataFrame, known: list[bytes]) -> DataFrame:
@@ -85,13 +96,14 @@ def backoff_scores(docs: DataFrame, vocabulary_size: int = RARE) -> DataFrame:
     null included, count as one document.
     """
     pairs = word_pairs(docs, vocabulary(docs, vocabulary_size))
-    counts = pairs.groupBy(F.col("pair").alias("_pair")).agg(F.sum("n").alias("all"))
+    counts = checkpointed(pairs.groupBy(F.col("pair").alias("_pair")).agg(F.sum("n").alias("all")))
     second = F.col("_pair").bitwiseAND(0xFFFF)
     first = F.shiftrightunsigned("_pair", 16)
     # At most one row for each word of the vocabulary and mark.
-    singles = counts.groupBy(second.alias("_word")).agg(F.sum("all").alias("as_second")).join(
-        counts.groupBy(first.alias("_first")).agg(F.sum("all").alias("as_first")), F.col("_word") == F.col("_first"), "full"
-    ).select(F.coalesce("_word", "_first").alias("word"), "as_first", "as_second").collect()
+    ends = F.explode(F.array(F.struct(first.alias("word"), F.col("all").alias("f"), F.lit(0).cast("long").alias("s")),
+                             F.struct(second.alias("word"), F.lit(0).cast("long").alias("f"), F.col("all").alias("s"))))
+    singles = counts.select(ends.alias("e")).groupBy("e.word").agg(
+        F.sum("e.f").alias("as_first"), F.sum("e.s").alias("as_second")).collect()
     total = float(sum(r.as_second or 0 for r in singles)) or 1.0
     session = docs.sparkSession
     known = "word int, log_count double"

@@ -11,7 +11,8 @@ from tests.llm.rows import documents
 def plain_scores(texts, size):
     split = [(t or "").lower().split() for t in texts]
     counts = Counter(w for words in split for w in words)
-    known = set(sorted(counts, key=lambda w: (-counts[w], w))[:size])
+    kind = {w: math.floor(math.log2(n) * 16) for w, n in counts.items()}
+    known = {w for w in counts if sum(k >= kind[w] for k in kind.values()) <= size}
     rows = [["<b>", *(w if w in known else "<r>" for w in words), "<e>"] for words in split]
     pairs = Counter(p for r in rows for p in zip(r, r[1:]))
     first, second = Counter(), Counter()
