@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from meterlake.llm.frames import whole_groups
+from meterlake.llm.frames import checkpointed, whole_groups
 
 LENGTH = 400
 # Bytes under an anchor's hash.
@@ -200,7 +200,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield _marked(keys, np.array(begins), texts, length)
 
     keyed = _keyed(docs)
-    named = keyed.select("key", "text").mapInArrow(anchors, "key long, anchor long, begin long, end long, content long")
+    named = checkpointed(keyed.select("key", "text").mapInArrow(
+        anchors, "key long, anchor long, begin long, end long, content long"))
     classes = named.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "begin", "end")).alias("one"))
     several = classes.groupBy(F.col("anchor").alias("_a")).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
