@@ -2,20 +2,27 @@
 
 Every string of ``length`` bytes that also starts elsewhere is removed, wherever it occurs.
 
-1. Each such string (window) names an anchor, the least of the hashes of its shorter substrings.
-   Equal windows name equal anchors, and neighbouring windows mostly share one, so a text
-   becomes a few segments of windows.  Segments whose anchor occurs once hold nothing repeated;
-   segments that occur again as a whole are repeated in full, and one of them stands for all.
-2. Where an anchor has different segments, their bytes meet and are indexed: their suffixes are sorted, which gives the Burrows-Wheeler transform, kept as runs of equal bytes.
-   Only at the ends of a run is the match with the neighbouring suffix measured.
+1. Each such string (window) names an anchor, the place of the least hash among its shorter
+   substrings.  Equal windows have it at the same offset.  Neighbouring windows mostly share
+   one, so a text becomes a few pieces: windows with the same anchor at similar offsets.
+   All windows of a piece hold the same bytes around the anchor, whose hash is the piece's name.
+   Pieces with a name of their own hold nothing repeated; pieces that occur again as a whole
+   are repeated in full, and one of them stands for all.
+2. Where a name has different pieces, their bytes meet and are indexed: their suffixes are
+   sorted, which gives the Burrows-Wheeler transform, kept as runs of equal bytes.  Only at the
+   ends of a run is the match with the neighbouring suffix measured.
 3. Streaming over the bytes gives every other position's longest match: one less than that of
    the position before, unless a run ends there.  Copies make long runs, so little is measured.
    Windows whose match is long enough are marked.
+
+A name with too many different pieces for one index, as at the ends of a very frequent passage,
+has them cut into narrower ones with longer names, down to single windows, which need no index.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +35,13 @@ from meterlake.llm.frames import checkpointed, whole_groups
 LENGTH = 400
 # Bytes under an anchor's hash.
 GRAM = 32
-# Windows looked at together, and bytes of segments in one index.
-STRETCH, INDEXED = 1 << 20, 1_500_000
+# Windows looked at together: few enough for the processor's cache.
+STRETCH = 1 << 15
+# Bytes of pieces that are gathered for one index, and about how many a single name may have.
+INDEXED, NAMED = 100_000, 800_000
+# Windows in the narrower pieces of names that have more.
+NARROWER = (14, 1)
+PIECES = "key long, name long, content long, anchor int, begin int, end int"
 
 _U = np.uint64
 
@@ -37,10 +49,7 @@ _U = np.uint64
 def _words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on, as a big-endian number; zeros follow the data."""
     padded = np.append(data, np.zeros(8, np.uint8))
-    words = np.zeros(len(data), _U)
-    for at in range(8):
-        words = words << _U(8) | padded[at:at + len(data)]
-    return words
+    return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(_U)
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -54,7 +63,7 @@ def _hashes(data: np.ndarray) -> np.ndarray:
 
 
 def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, begin, end): the windows starting in [begin, end) name the same anchor."""
+    """(anchor, begin, end): the windows starting in [begin, end) have the anchor at that place."""
     found = []
     for at in range(0, len(data) - length + 1, STRETCH):
         hashes = _hashes(data[at:at + STRETCH + length - 1])
@@ -66,30 +75,52 @@ def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
             width += step
         places = (least & _U(0xFFFFFFFF)).astype(np.int64)
         begins = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
-        found.append((hashes[places[begins]].view(np.int64), begins + at, np.append(begins[1:], len(places)) + at))
+        found.append((places[begins] + at, begins + at, np.append(begins[1:], len(places)) + at))
     if not found:
         return (np.zeros(0, np.int64),) * 3
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
+def _pieces(key: int, data: bytes, found: tuple[np.ndarray, np.ndarray, np.ndarray], width: int, length: int) -> pa.RecordBatch:
+    """Cut segments into pieces of at most ``width`` windows, by the anchor's offset in them."""
+    anchor, begin, end = found
+    least, most = (anchor - end + 1) // width, (anchor - begin) // width
+    several = most - least + 1
+    which = np.repeat(np.arange(len(anchor)), several)
+    cell = np.arange(len(which)) - np.repeat(np.cumsum(several) - several, several) + least[which]
+    anchor = anchor[which]
+    last = anchor - cell * width
+    begin, end = np.maximum(begin[which], last - width + 1), np.minimum(end[which], last + 1)
+    # What all windows of the piece hold: from the last one's begin to the first one's end.
+    shared = zip(last.tolist(), (last - width + 1 + length).tolist(), cell.tolist())
+    names = [xxh3_64_intdigest(data[a:b], c) for a, b, c in shared]
+    content = [xxh3_64_intdigest(data[a:b]) for a, b in zip(begin.tolist(), (end + length - 1).tolist())]
+    columns = [np.full(len(which), key), np.array(names, _U).view(np.int64), np.array(content, _U).view(np.int64),
+               *(c.astype(np.int32) for c in (anchor, begin, end))]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in PIECES.split(", ")])
+
+
 def _sorted_suffixes(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     """Positions in the order of their suffixes, each of which ends ``left`` bytes on; equal
-    suffixes keep the order of their positions."""
-    rank, known = _words(data) >> _U(8), 7
+    suffixes keep the order of their positions.  Takes less than 2 ** 21 bytes, so that two
+    ranks and a position fit one number."""
+    bits, low = _U(21), _U((1 << 21) - 1)
+    every, known = np.arange(len(data)), 5
+    rank = _words(data) >> _U(24)
     short = left < known
     rank[short] &= ~((_U(1) << (_U(8) * (known - left[short]).astype(_U))) - _U(1))
-    rank = rank << _U(8) | np.minimum(left, known).astype(_U)
-    every = np.arange(len(data))
+    rank = rank << _U(3) | np.minimum(left, known).astype(_U)
     while True:
-        order = np.argsort(rank)
-        ordered = rank[order]
+        ordered = np.sort(rank << bits | every.astype(_U))
+        order = (ordered & low).astype(np.int64)
+        ordered >>= bits
         new = np.append(False, ordered[1:] != ordered[:-1])
+        if known >= left.max() or new[1:].all():
+            return order
         rank = np.empty(len(data), _U)
         rank[order] = np.cumsum(new) + 1
-        if known >= left.max() or new[1:].all():
-            return np.argsort(rank << _U(32) | every.astype(_U))
         after = np.where(left > known, rank[np.minimum(every + known, len(data) - 1)], 0)
-        rank = rank << _U(32) | after
+        rank = rank << bits | after
         known *= 2
 
 
@@ -162,33 +193,36 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(key, begin, end): bytes covered by repeated windows, keys as in :func:`_keyed`."""
+    if not GRAM <= length <= NAMED // 2:
+        raise ValueError(f"length must be from {GRAM} to {NAMED // 2}")
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = text.as_py().encode()
-                anchor, begin, end = segments(np.frombuffer(data, np.uint8), length)
-                if len(anchor):
-                    content = [xxh3_64_intdigest(data[a:b]) for a, b in zip(begin.tolist(), (end + length - 1).tolist())]
-                    yield pa.RecordBatch.from_pydict({
-                        "key": pa.array(np.full(len(anchor), key)), "anchor": pa.array(anchor), "begin": pa.array(begin),
-                        "end": pa.array(end), "content": pa.array(np.array(content, _U).view(np.int64))})
+                yield _pieces(key, data, segments(np.frombuffer(data, np.uint8), length), (length - GRAM) // 2 + 1, length)
+
+    def narrower(width: int):
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for key, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                    found = [places.values.field(c).to_numpy().astype(np.int64) for c in ("anchor", "begin", "end")]
+                    yield _pieces(key, text.as_py().encode(), tuple(found), width, length)
+
+        return cut
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 data = text.as_py().encode()
-                rows = places.as_py()
+                names, begins, ends = (places.values.field(c) for c in ("name", "begin", "end"))
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": pa.array([r["anchor"] for r in rows], pa.int64()), "key": pa.array([key] * len(rows), pa.int64()),
-                    "begin": pa.array([r["begin"] for r in rows], pa.int64()),
-                    "data": pa.array([data[r["begin"]:r["end"] + length - 1] for r in rows], pa.binary())})
+                    "name": names, "key": pa.array([key] * len(names), pa.int64()), "begin": begins,
+                    "data": pa.array([data[a:b + length - 1] for a, b in zip(begins.to_pylist(), ends.to_pylist())], pa.binary())})
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, begins, texts, size = [], [], [], 0
         for group in whole_groups(batches, 1):
-            if group.num_rows == 1:
-                continue
             keys += group.column("key").to_pylist()
             begins += group.column("begin").to_pylist()
             texts += group.column("data").to_pylist()
@@ -199,21 +233,31 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if texts:
             yield _marked(keys, np.array(begins), texts, length)
 
+    def with_texts(chosen: DataFrame) -> DataFrame:
+        places = chosen.groupBy(F.col("one.key").alias("_k")).agg(
+            F.collect_list(F.struct("name", "one.anchor", "one.begin", "one.end")).alias("places"))
+        return keyed.join(places, F.col("key") == F.col("_k")).select("key", "text", "places")
+
     keyed = _keyed(docs)
-    named = checkpointed(keyed.select("key", "text").mapInArrow(
-        anchors, "key long, anchor long, begin long, end long, content long"))
-    classes = named.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "begin", "end")).alias("one"))
-    several = classes.groupBy(F.col("anchor").alias("_a")).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    places = classes.join(several, F.col("anchor") == F.col("_a")).groupBy(F.col("one.key").alias("_k")).agg(
-        F.collect_list(F.struct("anchor", "one.begin", "one.end")).alias("places"))
-    cuts = keyed.join(places, F.col("key") == F.col("_k")).select("key", "text", "places").mapInArrow(
-        cut, "anchor long, key long, begin long, data binary")
-    marked = cuts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(index, "key long, begin long, end long")
-    whole = classes.where("n > 1").select(F.col("anchor").alias("_a"), F.col("content").alias("_c"))
-    copied = named.join(whole, (F.col("anchor") == F.col("_a")) & (F.col("content") == F.col("_c"))).select(
-        "key", "begin", (F.col("end") + length - 1).alias("end"))
-    return marked.unionAll(copied)
+    pieces, spans = keyed.select("key", "text").mapInArrow(first, PIECES), []
+    for width in (*NARROWER, None):
+        # Tables that are joined are written first: a join can then split frequent names.
+        pieces = checkpointed(pieces)
+        again = checkpointed(pieces.groupBy("name").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("name"))
+        classes = checkpointed(pieces.join(again, "name").groupBy("name", "content").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "anchor", "begin", "end")).alias("one")))
+        spans.append(pieces.join(classes.where("n > 1").select("name", "content"), ["name", "content"]).select(
+            "key", F.col("begin").cast("long"), (F.col("end") + length - 1).cast("long").alias("end")))
+        kinds = checkpointed(classes.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"))
+        different = classes.join(kinds, "name")
+        cuts = with_texts(different.where(F.col("kinds") * length <= NAMED)).mapInArrow(
+            cut, "name long, key long, begin int, data binary")
+        spans.append(cuts.repartition("name").sortWithinPartitions("name").mapInArrow(index, "key long, begin long, end long"))
+        frequent = different.where(F.col("kinds") * length > NAMED)
+        if width is None or frequent.isEmpty():
+            break
+        pieces = with_texts(frequent).mapInArrow(narrower(width), PIECES)
+    return reduce(DataFrame.unionAll, spans)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

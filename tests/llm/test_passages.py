@@ -42,10 +42,11 @@ def test_longest_matches():
         assert got.tolist() == want
 
 
-@pytest.mark.parametrize("length", [40, 64])
-def test_exactly_the_repeated_bytes_go(spark, monkeypatch, length):
+@pytest.mark.parametrize("length, named", [(40, 800_000), (64, 800_000), (40, 200)])
+def test_exactly_the_repeated_bytes_go(spark, monkeypatch, length, named):
     monkeypatch.setattr(passages, "STRETCH", 700)
     monkeypatch.setattr(passages, "INDEXED", 3000)
+    monkeypatch.setattr(passages, "NAMED", named)
     rng = random.Random(length)
     fresh = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
     common = [fresh(n) for n in (length - 6, length - 1, length, 90, 300, 900)]
