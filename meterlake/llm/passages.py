@@ -16,13 +16,12 @@ Every string of ``length`` bytes that also starts elsewhere is removed, wherever
    Windows whose match is long enough are marked.
 
 A name with too many different pieces for one index, as at the ends of a very frequent passage,
-has them cut into narrower ones with longer names, down to single windows, which need no index.
+has their windows counted one by one instead, by hashes that spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +38,7 @@ GRAM = 32
 STRETCH = 1 << 15
 # Bytes of pieces that are gathered for one index, and about how many a single name may have.
 INDEXED, NAMED = 100_000, 800_000
-# Windows in the narrower pieces of names that have more.
-NARROWER = (14, 1)
-PIECES = "key long, name long, content long, anchor int, begin int, end int"
+PIECES = "key long, name long, content long, begin int, end int"
 
 _U = np.uint64
 
@@ -81,9 +78,10 @@ def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return tuple(np.concatenate(parts) for parts in zip(*found))
 
 
-def _pieces(key: int, data: bytes, found: tuple[np.ndarray, np.ndarray, np.ndarray], width: int, length: int) -> pa.RecordBatch:
-    """Cut segments into pieces of at most ``width`` windows, by the anchor's offset in them."""
-    anchor, begin, end = found
+def _pieces(key: int, data: bytes, length: int) -> pa.RecordBatch:
+    """A text's segments, halved by the anchor's offset in the windows, with names and hashes."""
+    anchor, begin, end = segments(np.frombuffer(data, np.uint8), length)
+    width = (length - GRAM) // 2 + 1
     least, most = (anchor - end + 1) // width, (anchor - begin) // width
     several = most - least + 1
     which = np.repeat(np.arange(len(anchor)), several)
@@ -96,7 +94,7 @@ def _pieces(key: int, data: bytes, found: tuple[np.ndarray, np.ndarray, np.ndarr
     names = [xxh3_64_intdigest(data[a:b], c) for a, b, c in shared]
     content = [xxh3_64_intdigest(data[a:b]) for a, b in zip(begin.tolist(), (end + length - 1).tolist())]
     columns = [np.full(len(which), key), np.array(names, _U).view(np.int64), np.array(content, _U).view(np.int64),
-               *(c.astype(np.int32) for c in (anchor, begin, end))]
+               *(c.astype(np.int32) for c in (begin, end))]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in PIECES.split(", ")])
 
 
@@ -196,30 +194,28 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if not GRAM <= length <= NAMED // 2:
         raise ValueError(f"length must be from {GRAM} to {NAMED // 2}")
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                data = text.as_py().encode()
-                yield _pieces(key, data, segments(np.frombuffer(data, np.uint8), length), (length - GRAM) // 2 + 1, length)
-
-    def narrower(width: int):
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for key, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                    found = [places.values.field(c).to_numpy().astype(np.int64) for c in ("anchor", "begin", "end")]
-                    yield _pieces(key, text.as_py().encode(), tuple(found), width, length)
-
-        return cut
+                yield _pieces(key, text.as_py().encode(), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for key, text, places in zip(batch.column("key").to_pylist(), batch.column("text"), batch.column("places")):
                 data = text.as_py().encode()
                 names, begins, ends = (places.values.field(c) for c in ("name", "begin", "end"))
                 yield pa.RecordBatch.from_pydict({
                     "name": names, "key": pa.array([key] * len(names), pa.int64()), "begin": begins,
                     "data": pa.array([data[a:b + length - 1] for a, b in zip(begins.to_pylist(), ends.to_pylist())], pa.binary())})
 
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, key, begin, data in zip(*(c.to_pylist() for c in batch.columns)):
+                found = [xxh3_64_intdigest(data[at:at + length]) for at in range(len(data) - length + 1)]
+                yield pa.RecordBatch.from_pydict({
+                    "name": pa.array([name] * len(found), pa.int64()), "content": pa.array(np.array(found, _U).view(np.int64)),
+                    "key": pa.array([key] * len(found), pa.int64()), "begin": pa.array(np.arange(len(found)) + begin)})
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, begins, texts, size = [], [], [], 0
         for group in whole_groups(batches, 1):
@@ -233,31 +229,31 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if texts:
             yield _marked(keys, np.array(begins), texts, length)
 
-    def with_texts(chosen: DataFrame) -> DataFrame:
+    def cuts(chosen: DataFrame) -> DataFrame:
         places = chosen.groupBy(F.col("one.key").alias("_k")).agg(
-            F.collect_list(F.struct("name", "one.anchor", "one.begin", "one.end")).alias("places"))
-        return keyed.join(places, F.col("key") == F.col("_k")).select("key", "text", "places")
+            F.collect_list(F.struct("name", "one.begin", "one.end")).alias("places"))
+        # With the columns that the removal needs too, so that texts are shuffled once for all.
+        texts = keyed.join(places, F.col("key") == F.col("_k")).select("key", "doc_id", "text", "places")
+        return texts.mapInArrow(cut, "name long, key long, begin int, data binary")
 
+    # Names are found twice, which is cheaper than keeping those that occur once.  Tables that
+    # are joined are written first: a join can then split frequent names.
     keyed = _keyed(docs)
-    pieces, spans = keyed.select("key", "text").mapInArrow(first, PIECES), []
-    for width in (*NARROWER, None):
-        # Tables that are joined are written first: a join can then split frequent names.
-        pieces = checkpointed(pieces)
-        again = checkpointed(pieces.groupBy("name").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("name"))
-        classes = checkpointed(pieces.join(again, "name").groupBy("name", "content").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "anchor", "begin", "end")).alias("one")))
-        spans.append(pieces.join(classes.where("n > 1").select("name", "content"), ["name", "content"]).select(
-            "key", F.col("begin").cast("long"), (F.col("end") + length - 1).cast("long").alias("end")))
-        kinds = checkpointed(classes.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"))
-        different = classes.join(kinds, "name")
-        cuts = with_texts(different.where(F.col("kinds") * length <= NAMED)).mapInArrow(
-            cut, "name long, key long, begin int, data binary")
-        spans.append(cuts.repartition("name").sortWithinPartitions("name").mapInArrow(index, "key long, begin long, end long"))
-        frequent = different.where(F.col("kinds") * length > NAMED)
-        if width is None or frequent.isEmpty():
-            break
-        pieces = with_texts(frequent).mapInArrow(narrower(width), PIECES)
-    return reduce(DataFrame.unionAll, spans)
+    pieces = keyed.select("key", "text").mapInArrow(name, PIECES)
+    again = checkpointed(pieces.groupBy("name").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("name"))
+    shared = checkpointed(pieces.join(again, "name"))
+    classes = checkpointed(shared.groupBy("name", "content").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "begin", "end")).alias("one")))
+    copied = shared.join(classes.where("n > 1").select("name", "content"), ["name", "content"]).select(
+        "key", F.col("begin").cast("long"), (F.col("end") + length - 1).cast("long").alias("end"))
+    kinds = checkpointed(classes.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"))
+    different, few = classes.join(kinds, "name"), F.col("kinds") * length <= NAMED
+    indexed = cuts(different.where(few)).repartition("name").sortWithinPartitions("name").mapInArrow(
+        index, "key long, begin long, end long")
+    single = cuts(different.where(~few)).mapInArrow(windows, "name long, content long, key long, begin long")
+    repeated = single.groupBy("name", "content").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    counted = single.join(repeated, ["name", "content"]).select("key", "begin", (F.col("begin") + length).alias("end"))
+    return copied.unionAll(indexed).unionAll(counted)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
