@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.ids import with_surrogate_id
@@ -92,6 +92,26 @@ def severity_rank(column: str = "severity"):
     return F.when(pos == 0, F.lit(len(SEVERITY_RANK))).otherwise(pos - 1)
 
 
+def meter_incidents(events: DataFrame, calendar: Calendar, quiet_days: int = 3) -> DataFrame:
+    """Each meter's events joined into incidents: dates at most ``quiet_days`` apart belong together.
+
+    Events are counted per meter and date first, so the windows hold one row for each calendar date
+    at most.  An incident is open if it may still go on after the calendar's last date.
+    """
+    dated = events.where(F.col("meter_id").isNotNull() & calendar.contains_key(F.col("date_key")))
+    days = dated.groupBy("meter_id", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("event_type").alias("types"), F.min(severity_rank()).alias("rank"))
+    by_day = Window.partitionBy("meter_id").orderBy("day")
+    starts = F.coalesce(F.datediff("day", F.lag("day").over(by_day)) > quiet_days, F.lit(True))
+    cases = days.withColumn("starts", starts.cast("int")).withColumn("case", F.sum("starts").over(by_day))
+    end = F.lit(calendar.last if calendar.dates else None).cast("date")
+    return cases.groupBy("meter_id", "case").agg(
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.sum("n").alias("event_count"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("types")))).alias("event_type_count"),
+        F.element_at(F.array(*map(F.lit, SEVERITY_RANK)), F.min("rank").cast("int") + 1).alias("worst_severity"),
+    ).withColumn("is_open", F.datediff(end, "last_date") <= quiet_days).drop("case")
+
+
 def _event_sql() -> dict[str, str]:
     from meterlake.operators.cleaning import CLEANED_READINGS_SQL
     text = {n: (t, s, d.replace("'", "''")) for n, t, s, d in RULES}
@@ -131,3 +151,15 @@ events AS (
 QUALITY_EVENT_LOG_SQL = _event_sql()["log"]
 EVENT_TYPE_SUMMARY_SQL = _event_sql()["summary"]
 EVENTS_CTE_SQL = _event_sql()["cte"]
+METER_INCIDENTS_SQL = EVENTS_CTE_SQL + """,
+dated AS (SELECT meter_id, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS day, event_type, severity
+          FROM events WHERE meter_id IS NOT NULL AND date_key BETWEEN 20250101 AND 20251231),
+days AS (SELECT DISTINCT meter_id, day FROM dated),
+starts AS (SELECT *, coalesce(day - lag(day) OVER (PARTITION BY meter_id ORDER BY day) > 3, true) AS s FROM days),
+cases AS (SELECT *, count(*) FILTER (WHERE s) OVER (PARTITION BY meter_id ORDER BY day) AS no FROM starts)
+SELECT meter_id, min(day) AS first_date, max(day) AS last_date, count(*) AS event_count,
+       CAST(count(DISTINCT event_type) AS INTEGER) AS event_type_count,
+       ['Critical', 'High', 'Medium', 'Low', 'Info'][min(list_position(['Critical', 'High', 'Medium', 'Low', 'Info'], severity))]
+         AS worst_severity,
+       DATE '2025-12-31' - max(day) <= 3 AS is_open
+FROM dated JOIN cases USING (meter_id, day) GROUP BY meter_id, no"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.model import MeterData
-from meterlake.operators import (analytics, checks, cleaning, events, expected, health, learning,
+from meterlake.operators import (accounting, analytics, checks, cleaning, events, expected, health, learning,
                                  lookups, measures, views)
 from meterlake.plans import refresh, upsert
 from meterlake.session import run_folder
@@ -285,6 +285,33 @@ def learned_spike_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return learning.learned_spike_classifier(_data(spark, folder))
 
 
+# ------------------------------------------------------------------ accounting
+
+def gap_filled_consumption(spark: SparkSession, folder: str) -> DataFrame:
+    return accounting.gap_filled_consumption(_data(spark, folder))
+
+
+def consumption_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return accounting.consumption_reconciliation(_data(spark, folder))
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return accounting.month_close_restatement(_data(spark, folder))
+
+
+def peer_usage_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return accounting.peer_usage_benchmark(_data(spark, folder))
+
+
+def monthly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return accounting.monthly_demand_forecast(_data(spark, folder))
+
+
+def meter_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    d = _data(spark, folder)
+    return events.meter_incidents(d.raw_events, d.calendar)
+
+
 # ------------------------------------------------------------------ sinks and whole runs
 # These write below the session's shared folder (spark.checkpoint.dir), one
 # fresh folder per run, and return what they read back.

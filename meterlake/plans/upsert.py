@@ -100,13 +100,16 @@ def daily_batches(readings: DataFrame) -> DataFrame:
     return readings.withColumn("batch_id", F.date_format("ingestion_timestamp", "yyyy-MM-dd"))
 
 
+# The order of ``preference`` in SQL, best version first.
+PREFERENCE_SQL = ", ".join(
+    ["ingestion_timestamp DESC", "consumption_value DESC NULLS LAST"]
+    + [f"{c} DESC NULLS LAST" for c in READING_COLUMNS if c not in ("ingestion_timestamp", "consumption_value")])
+
+
 def _upsert_sql() -> str:
     from meterlake.operators.cleaning import CLEANED_READINGS_SQL
-    rest = [c for c in READING_COLUMNS if c not in ("ingestion_timestamp", "consumption_value")]
-    order = ", ".join(["ingestion_timestamp DESC", "consumption_value DESC NULLS LAST"]
-                      + [f"{c} DESC NULLS LAST" for c in rest])
     return f"""WITH {CLEANED_READINGS_SQL},
-ranked AS (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY {order}) AS rn FROM cleaned)
+ranked AS (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY {PREFERENCE_SQL}) AS rn FROM cleaned)
 SELECT {", ".join(READING_COLUMNS)} FROM ranked WHERE rn = 1"""
 
 

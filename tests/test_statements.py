@@ -5,7 +5,7 @@ import decimal
 import duckdb
 import pytest
 
-from meterlake.operators import analytics, checks, cleaning, events, expected, health, lookups, measures, views
+from meterlake.operators import accounting, analytics, checks, cleaning, events, expected, health, lookups, measures, views
 from meterlake.plans import jobs, upsert
 from meterlake.streaming import readings as streams
 
@@ -67,6 +67,11 @@ STATEMENTS = {
     "region_quality_monthly": analytics.REGION_QUALITY_MONTHLY_SQL,
     "rolling_baseline_anomalies": analytics.ROLLING_BASELINE_ANOMALIES_SQL,
     "spike_rule_detection": analytics.SPIKE_RULE_DETECTION_SQL,
+    "gap_filled_consumption": accounting.GAP_FILLED_CONSUMPTION_SQL,
+    "consumption_reconciliation": accounting.CONSUMPTION_RECONCILIATION_SQL,
+    "month_close_restatement": accounting.MONTH_CLOSE_RESTATEMENT_SQL,
+    "peer_usage_benchmark": accounting.PEER_USAGE_BENCHMARK_SQL,
+    "meter_incidents": events.METER_INCIDENTS_SQL,
     "raw_reading_ingest": cleaning.CLEAN_READINGS_SQL,
     "incremental_reading_upsert": upsert.INCREMENTAL_READING_UPSERT_SQL,
     "stream_daily_consumption": streams.STREAM_DAILY_CONSUMPTION_SQL,
