@@ -1,4 +1,4 @@
-"""Combining small aggregate results."""
+"""Combining and storing aggregate results."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.session import shared_dir
+
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -23,3 +25,13 @@ def side_by_side(frames: list[DataFrame]) -> DataFrame:
     for f in frames:
         columns.extend(c for c in f.columns if c not in columns)
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder.
+
+    Aggregates per meter that are joined back to readings pass through here: the join then gets
+    both inputs from a shuffle, so that adaptive execution can split a busy meter's readings.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

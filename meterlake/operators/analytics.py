@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.frames import stored
 from meterlake.functions.numbers import idiv, lag_micros, percent_2dp
 from meterlake.model import MeterData
 from meterlake.operators import views
@@ -125,7 +126,7 @@ def spike_rule_detection(d: MeterData, k: float = 3.0, min_history: int = 5) ->
 def spike_rule_flags(d: MeterData, k: float = 3.0, min_history: int = 5) -> DataFrame:
     """Every real, valued reading with its meter median, ratio and ``rule_flag``."""
     values = _real_values(d)
-    medians = exact_medians(value_histogram(values))
+    medians = stored(exact_medians(value_histogram(values)))
     usable = (F.col("value_count") >= min_history) & (F.col("median") > 0)
     rule = usable & (F.col("consumption_value").cast("double") > F.col("median") * k)
     return values.join(medians, "meter_id", "left").select(

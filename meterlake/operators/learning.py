@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from meterlake.model import MeterData
 
-ROBUST_SIGMA = 1.4826  # MAD to standard deviation for normal data
+# Median and mean absolute deviation to standard deviation, for normal data.
+ROBUST_SIGMA, MEAN_SIGMA = 1.4826, 1.2533
 TRAIN_KEYS = (20250101, 20251031)
 SCORE_KEYS = (20251101, 20251231)
 
@@ -46,7 +47,8 @@ def _levels(rows: DataFrame, accuracy: int = 10000) -> tuple[DataFrame, DataFram
     mad = (rows.join(meter_med, "meter_id")
            .groupBy("meter_id").agg(
                F.percentile_approx(F.abs(F.col("v") - F.col("meter_median")), 0.5, accuracy)
-               .alias("meter_mad")))
+               .alias("meter_mad"),
+               F.avg(F.abs(F.col("v") - F.col("meter_median"))).alias("meter_deviation")))
     segment = rows.groupBy("customer_type", "meter_type", "month").agg(
         F.percentile_approx("v", 0.5, accuracy).alias("segment_median"))
     return meter_med.join(mad, "meter_id"), segment
@@ -55,8 +57,9 @@ def _levels(rows: DataFrame, accuracy: int = 10000) -> tuple[DataFrame, DataFram
 def unsupervised_reading_outliers(d: MeterData, threshold: float = 3.5) -> DataFrame:
     """Score each real reading against its meter and its segment-month, without labels.
 
-    robust_z: (value - meter median) / (1.4826 * meter MAD); segment_ratio:
-    value over the median of its customer type, meter type and month.
+    robust_z: (value - meter median) / (1.4826 * meter MAD), with the mean absolute deviation
+    where most values are equal and the MAD is 0; segment_ratio: value over the median of its
+    customer type, meter type and month.
     outlier_score: the larger of |robust_z| / threshold and |log segment_ratio| / log 3,
     so 1 marks the edge; is_outlier when it is at least 1.
     """
@@ -64,7 +67,8 @@ def unsupervised_reading_outliers(d: MeterData, threshold: float = 3.5) -> DataF
     meter_levels, segment = _levels(rows)
     scored = (rows.join(meter_levels, "meter_id")
               .join(segment, ["customer_type", "meter_type", "month"]))
-    spread = F.col("meter_mad") * ROBUST_SIGMA
+    spread = F.when(F.col("meter_mad") > 0, F.col("meter_mad") * ROBUST_SIGMA).otherwise(
+        F.col("meter_deviation") * MEAN_SIGMA)
     z = F.when(spread > 0, (F.col("v") - F.col("meter_median")) / spread).otherwise(F.lit(0.0))
     seg_ratio = F.when(F.col("segment_median") > 0, F.col("v") / F.col("segment_median"))
     seg_term = F.abs(_safe_log_ratio(F.col("v"), F.col("segment_median"))) / math.log(3.0)

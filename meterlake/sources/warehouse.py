@@ -10,6 +10,7 @@ from meterlake.model import MeterData
 from meterlake.operators import views
 from meterlake.operators.calendar import Calendar
 from meterlake.schemas import WAREHOUSE_SCHEMAS
+from meterlake.sources.view_statements import VIEWS
 
 DEFAULT_SCHEMA = "utility"
 VIEW_BUILDERS = {
@@ -54,9 +55,16 @@ def register_views(d: MeterData, tables: dict[str, DataFrame] | None = None) ->
     return union_all(parts)
 
 
+def store_views(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> None:
+    """Create or replace the six views in the catalog, where later sessions find them."""
+    for name, statement in VIEWS.items():
+        text = statement.format(schema=schema, spike=views.SPIKE_REASON, null_spike=views.NULL_SPIKE_REASON)
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {text}")
+
+
 def warehouse_load(spark: SparkSession, tables: dict[str, DataFrame], schema: str = DEFAULT_SCHEMA,
                    reset: bool = False, location: str | None = None) -> DataFrame:
-    """Replace the seven catalog tables of ``schema`` and publish the six views.
+    """Replace the seven catalog tables of ``schema`` and the six views, stored and temporary.
 
     With ``reset`` the schema and everything in it is dropped first.  Tables
     are replaced parents first; each holds exactly its source rows afterwards.
@@ -71,6 +79,7 @@ def warehouse_load(spark: SparkSession, tables: dict[str, DataFrame], schema: st
         df.write.mode("overwrite").format("parquet").saveAsTable(f"{schema}.{name}")
     loaded = {name: spark.table(f"{schema}.{name}") for name in WAREHOUSE_SCHEMAS}
     register_views(bundle_from_tables(spark, loaded), loaded)
+    store_views(spark, schema)
     parts = [loaded[name].agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name in WAREHOUSE_SCHEMAS]
     return union_all(parts)

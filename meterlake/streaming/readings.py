@@ -10,6 +10,7 @@ state in Spark's state store.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,9 @@ def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> Data
     try:
         return spark.read.schema(schema + ", batch_id long").parquet(path).filter(
             F.col("batch_id") < batch_id)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema + ", batch_id long")
 
 
@@ -202,7 +205,7 @@ def stream_quality_events(spark: SparkSession, source: str, table: str, keys_tab
             F.col("_rid").alias("reading_id"), F.col("_m").alias("meter_id"),
             F.col("_dk").alias("date_key"))
         dups = _events(new_dups.drop("day").unionByName(old_dups, allowMissingColumns=True), 3)
-        (keys.repartition("day").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        (keys.hint("rebalance", "day").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(keys_table))
         _overwrite_batch(stateless.unionByName(dups), table, batch_id)
         batch.unpersist()

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from meterlake.model import MeterData
-from meterlake.operators import lookups, views
+from meterlake.operators import analytics, cleaning, lookups, views
 
 
 def _plan(df) -> str:
@@ -23,10 +23,28 @@ def test_scans_read_only_needed_columns(spark, data_root):
     plan = _plan(views.anomaly_summary(d).filter(F.col("meter_type") == "Water"))
     reading_scan = [line for line in plan.splitlines() if "fact_meter_reading" in line]
     assert reading_scan and all("ingestion_timestamp" not in line for line in reading_scan)
-    meter_plan = _plan(views.anomaly_summary(d).filter(F.col("meter_type") == "Water"))
-    assert "PushedFilters" in meter_plan
+    meter_scan = [line for line in plan.splitlines() if "dim_meter" in line]
+    assert meter_scan and all("EqualTo(meter_type,Water)" in line for line in meter_scan)
 
 
 def test_limited_lookups_plan_as_top_k(spark, data_root):
     d = MeterData.load(spark, f"{data_root}/sf0.001")
     assert "TakeOrderedAndProject" in _plan(lookups.latest_anomalies(d, 10))
+
+
+def test_busy_meters_are_split_in_joins(spark, data_root):
+    d = MeterData.load(spark, f"{data_root}/sf0.01")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        d.readings = d.readings.repartition(8)
+        for df in (cleaning.classify_orphans(d.readings, d.meters, d.calendar), analytics.spike_rule_flags(d)):
+            df.collect()
+            assert "skew=true" in _plan(df)
+    finally:
+        for key in small:
+            spark.conf.unset(key)

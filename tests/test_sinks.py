@@ -54,6 +54,16 @@ def test_warehouse_load_replaces_contents(spark, scratch, data):
     assert kpi.total_consumption == Decimal("1909.000")
 
 
+def test_stored_views_equal_the_reports(spark, scratch, data_root):
+    d = MeterData.load(spark, f"{data_root}/sf0.001")
+    warehouse.warehouse_load(spark, warehouse.seven_tables(d), schema="wh_views", location=f"{scratch}/wh")
+    later = spark.newSession()
+    for name, report in warehouse.VIEW_BUILDERS.items():
+        stored, built = later.table(f"wh_views.{name}"), report(d)
+        assert stored.columns == built.columns
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, built.collect())), name
+
+
 def test_register_views_counts(data):
     counts = {r.view_name: r.row_count for r in warehouse.register_views(data).collect()}
     assert counts["vw_executive_kpis"] == 1 and counts["vw_meter_health"] == 5
