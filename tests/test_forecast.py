@@ -29,4 +29,5 @@ def test_rows_that_came_later_do_not_matter(data):
     early = MeterData(data.spark, data.regions, data.customers, data.meters,
                       data.readings.where((F.col("ingestion_timestamp") < start) & (F.col("date_key") < 20251201)),
                       data.calendar, data.profile)
-    assert sorted(monthly_demand_forecast(early).collect()) == pytest.approx(sorted(monthly_demand_forecast(data).collect()))
+    from_early, from_all = ({tuple(r[:2]): r[2] for r in monthly_demand_forecast(d).collect()} for d in (early, data))
+    assert from_early == pytest.approx(from_all)
