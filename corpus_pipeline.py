@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import bpe, exact, mixing, simhash, toxicity
-from meterlake.llm.frames import keep_documents
+from meterlake.llm.frames import keep_documents, with_places
 from meterlake.llm.jobs import tokenizer_folder
 from meterlake.session import run_folder
 
@@ -38,8 +38,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id and token ids of every document."""
-    return bpe.encode_documents(docs, (tokenizer_folder() / "byte_bpe_multi_50k.tiktoken").read_bytes())
+    """doc_id, place in the mixture and token ids of every document, sorted by place."""
+    placed, files = with_places(docs)
+    ranks = (tokenizer_folder() / "byte_bpe_multi_50k.tiktoken").read_bytes()
+    ids = bpe.encode_documents(placed, ranks, carried=("place", "file"))
+    # Places rise from file to file, so no sample of the encoded texts is needed to sort them.
+    return ids.repartitionById(max(1, files), F.col("file").cast("int")).sortWithinPartitions("place").drop("file")
 
 
 STAGES = [
@@ -52,9 +56,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+    """Apply all stages to the documents in ``sf_dir``; the result is sorted by place."""
     docs, out = spark.read.parquet(f"{sf_dir}/documents.parquet"), run_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
         docs = spark.read.parquet(f"{out}/{name}")
-    return docs
+    return docs.orderBy("place")

@@ -94,51 +94,56 @@ def stitch(code: Codec, parts: list[tuple[str, list[str]]], size: int, overlap:
     return done + pieces
 
 
-def encode_documents(docs: DataFrame, ranks_file: bytes, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks_file: bytes, chunk: int = CHUNK, overlap: int = OVERLAP,
+                     carried: tuple[str, ...] = ()) -> DataFrame:
     """doc_id and ids (array of int) of every whole text, special tokens being ordinary text.
 
-    A null or empty text has no ids.  Each input row gives one row, repeated rows too.
+    A null or empty text has no ids.  Each input row gives one row, repeated rows too, in no
+    certain order.  ``carried`` names columns of whole numbers to return between the two.
     """
+    keys = ["doc_id", *carried]
+    kinds = ", ".join(f"{key} long" for key in keys)
     ranks = docs.sparkSession.sparkContext.broadcast(ranks_file)
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(*(F.col(key).cast("long") for key in keys), F.coalesce("text", F.lit("")).alias("text"))
     short, long = rows.where(F.length("text") <= chunk), rows.where(F.length("text") > chunk)
 
     def encode_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = codec(ranks.value)
         for batch in _small(batches):
-            ids = [_flat(code.encode(code.pieces(t.as_py(), True))) for t in batch.column(1)]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "ids": pa.array(ids, pa.list_(pa.int32()))})
+            ids = [_flat(code.encode(code.pieces(t.as_py(), True))) for t in batch.column(len(keys))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.list_(pa.int32()))], [*keys, "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
-            for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for row, text, *values in zip(*(c.to_pylist() for c in batch.columns)):
                 found = chunks(text, chunk, overlap)
                 yield pa.RecordBatch.from_pydict({
-                    "row": pa.array([row] * len(found), pa.int64()), "doc_id": pa.array([doc_id] * len(found), pa.int64()),
+                    "row": pa.array([row] * len(found), pa.int64()),
+                    **{key: pa.array([value] * len(found), pa.int64()) for key, value in zip(keys, values)},
                     "part": pa.array(range(len(found)), pa.int32()), "last": pa.array([i + 1 == len(found) for i in range(len(found))]),
                     "text": pa.array(found, pa.string())})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = codec(ranks.value)
         for batch in _small(batches):
-            found = [[*map(len, code.pieces(text, last))] for text, last in zip(batch.column(4).to_pylist(), batch.column(3).to_pylist())]
+            found = [[*map(len, code.pieces(text, last))] for text, last in zip(*(batch.column(c).to_pylist() for c in ("text", "last")))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))], [*batch.schema.names, "lengths"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = codec(ranks.value)
         for batch in _small(batches, 8):
             ids = []
-            for parts in batch.column(1).to_pylist():
+            for parts in batch.column(len(keys)).to_pylist():
                 split_up = [(p["text"], _by_length(p["text"], p["lengths"])) for p in parts]
                 ids.append(_flat(code.encode(stitch(code, split_up, chunk, overlap))))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "ids": pa.array(ids, pa.list_(pa.int32()))})
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.list_(pa.int32()))], [*keys, "ids"])
 
-    columns = "row long, doc_id long, part int, last boolean, text string"
-    parts = (long.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(cut, columns)
+    columns = f"row long, {kinds}, part int, last boolean, text string"
+    parts = (long.select(F.monotonically_increasing_id().alias("row"), "text", *keys).mapInArrow(cut, columns)
              .repartition("row", "part").mapInArrow(split, columns + ", lengths array<int>"))
-    whole = parts.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(F.struct("part", "text", "lengths"))).alias("parts"))
-    return (short.mapInArrow(encode_short, "doc_id long, ids array<int>")
-            .unionAll(whole.select("doc_id", "parts").mapInArrow(join, "doc_id long, ids array<int>")))
+    whole = parts.groupBy("row", *keys).agg(F.sort_array(F.collect_list(F.struct("part", "text", "lengths"))).alias("parts"))
+    return (short.mapInArrow(encode_short, f"{kinds}, ids array<int>")
+            .unionAll(whole.select(*keys, "parts").mapInArrow(join, f"{kinds}, ids array<int>")))
 
 
 def decode_documents(encoded: DataFrame, ranks_file: bytes) -> DataFrame:

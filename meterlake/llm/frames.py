@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,24 @@ def numbered_within(df: DataFrame, group: str, order: list[Column], name: str) -
             .drop("_row", "_part", "_p", "_g", "_first", "_n", "_start"))
 
 
+def with_places(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``docs``, as just read from Parquet files, with the order in which their rows were written.
+
+    Readers take large files first, so the order of rows is only known from the files.  Adds
+    ``place`` (gapless, from 0) and ``file`` (the file's number along it); also returns how many
+    files have rows.
+    """
+    name = F.col("_metadata.file_name")
+    rows = docs.select(name.alias("name")).groupBy("name").count().collect()  # a row for each file
+    rows.sort(key=lambda r: (int((re.match(r"part-(\d+)", r["name"]) or [0, 0])[1]), r["name"]))
+    starts = np.cumsum([0, *(r["count"] for r in rows)]).tolist()
+    files = docs.sparkSession.createDataFrame(
+        [(r["name"], i, start) for i, (r, start) in enumerate(zip(rows, starts))], "_name string, file int, _start long")
+    placed = docs.select("*", name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return placed.join(F.broadcast(files), F.col("_file") == F.col("_name")).select(
+        *docs.columns, (F.col("_start") + F.col("_row")).alias("place"), "file"), len(rows)
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``kept`` (one column), repeated rows once.
 
