@@ -4,8 +4,9 @@ The neighbour graph starts from a forest of random hyperplane trees: vectors in
 compared with each other.  Rounds of descent then compare the neighbours of each vector with one
 another, since two vectors near a third are likely near each other, until a round finds no new
 link.  A neighbour list that is full of links is enlarged by as many vectors that aren't, so that
-a dense cluster still sees its surroundings.  Finally a bounded sample is compared with all
-vectors; if links were missed, the search starts over with twice the trees.
+a dense cluster still sees its surroundings.  Finally a sample that holds enough vectors with few
+links is compared with all vectors; if links were missed, the search starts over with twice the
+trees.
 
 Links inside leaves are counted where they are found, by the first tree whose leaf a pair shares,
 so a cluster of near copies never becomes a table of all its pairs.
@@ -17,6 +18,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +32,12 @@ TREES = 6
 LEAF, PART = 400, 3000
 # Entries of a neighbour list, and as many again where it is full of links.
 NEIGHBOURS = 6
-# Vectors compared with all others to measure recall, and the recall asked for.
+# Vectors first compared with all others to measure recall, and the recall asked for.
 AUDITED, RECALL = 400, 0.99
+# Linked vectors with at most FEW links that the sample must hold, and vectors compared in one pass.
+ENOUGH, FEW, PASS = 100, 10, 12_800
+# Cosines computed at once.
+COSINES = 4_000_000
 
 _NEAR = "array<struct<cosine:double,id:long>>"
 
@@ -85,15 +91,15 @@ def _rows(table: pa.Table | pa.StructArray) -> tuple[np.ndarray, ...]:
 
 
 def _leaf_links(placed: DataFrame, threshold: float) -> DataFrame:
-    """Compare within leaves: for each vector and leaf the links counted there, a vector it is
-    linked to by them (its hub), and its nearest neighbours."""
+    """Compare within leaves: for each vector and leaf the links counted there, with copies and
+    without (linked), a vector it is linked to by them (its hub), and its nearest neighbours."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 4):
             tree, first, second = (table.column(c)[0].as_py() for c in ("tree", "first", "second"))
             ids, copies, units, leaves = _rows(table)
             side = table.column("side").to_numpy()
-            links, forest, near = np.zeros(len(ids), np.int64), Forest(len(ids)), [[] for _ in ids]
+            links, linked, forest, near = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), Forest(len(ids)), [[] for _ in ids]
             rows = np.flatnonzero(side == first)
             others = rows if first == second else np.flatnonzero(side == second)
             for at in range(0, len(rows), 500):
@@ -111,10 +117,11 @@ def _leaf_links(placed: DataFrame, threshold: float) -> DataFrame:
                 a, b = a[new], b[new]
                 np.add.at(links, a, copies[b])
                 np.add.at(links, b, copies[a])
+                linked += np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
                 forest.link(a, b)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(links), pa.array(ids[forest.root]),
-                 pa.array(near, pa.list_(pa.struct({"cosine": pa.float64(), "id": pa.int64()})))], ["id", "links", "hub", "near"])
+                [pa.array(ids), pa.array(links), pa.array(linked), pa.array(ids[forest.root]),
+                 pa.array(near, pa.list_(pa.struct({"cosine": pa.float64(), "id": pa.int64()})))], ["id", "links", "linked", "hub", "near"])
 
     leaf = placed.select("id", "copies", "vector", "leaves", F.posexplode("leaves").alias("tree", "leaf"))
     sizes = placed.select(F.posexplode("leaves").alias("_t", "_l")).groupBy("_t", "_l").agg(
@@ -125,7 +132,7 @@ def _leaf_links(placed: DataFrame, threshold: float) -> DataFrame:
     keys = ["tree", "leaf", "first", "second"]
     dealt = met.select("tree", "leaf", F.least("side", "other").alias("first"), F.greatest("side", "other").alias("second"),
                        "side", "id", "copies", "vector", "leaves")
-    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, f"id long, links long, hub long, near {_NEAR}")
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, f"id long, links long, linked long, hub long, near {_NEAR}")
 
 
 def _nearest(cosines: np.ndarray, ids: np.ndarray, rows: np.ndarray, near: list[list], threshold: float) -> None:
@@ -177,28 +184,49 @@ def _descend(lists: DataFrame, placed: DataFrame, threshold: float) -> DataFrame
 
 
 def _recall(placed: DataFrame, counted: DataFrame, threshold: float) -> float:
-    """The share of all links of a bounded sample of vectors that ``counted`` (id, n) has."""
-    sample = placed.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "vector").toPandas()
-    if sample.empty:
-        return 1.0
+    """The mean share of its links that ``counted`` (id, n) has of a linked vector.
+
+    Equal vectors count once.  Vectors with few links and those in large groups are averaged
+    apart, and the lower mean is returned.  The sample grows until it holds enough of the
+    former, if need be to all vectors.
+    """
+    slices, done, more = math.ceil(placed.count() / AUDITED), 0, 1
+    shares = np.zeros((2, 2))  # number of vectors and sum of shares, for few links and for many
+    while done < slices and shares[0, 0] < ENOUGH:
+        part = F.pmod(F.xxhash64("id"), F.lit(slices))
+        sample = placed.where((part >= done) & (part < done + more)).select("id", "vector").toPandas()
+        done, more = done + more, min(done + more, PASS // AUDITED)
+        if len(sample):
+            exact = _exact_links(placed, sample, threshold).where("exact > 0")
+            share = F.least(F.lit(1.0), F.coalesce("n", F.lit(0)) / F.col("exact"))
+            for row in exact.join(counted, F.col("_id") == F.col("id"), "left").groupBy(
+                    (F.col("exact") > FEW).cast("int").alias("many")).agg(F.count(F.lit(1)).alias("vectors"), F.sum(share).alias("shares")).collect():
+                shares[row.many] += row.vectors, row.shares
+    return min((found / n for n, found in shares.tolist() if n), default=1.0)
+
+
+def _exact_links(placed: DataFrame, sample: pd.DataFrame, threshold: float) -> DataFrame:
+    """_id and exact, the number of different vectors linked to each vector of ``sample``."""
     known = {}
     for size, rows in sample.groupby(sample["vector"].map(len)):
         known[size] = rows["id"].to_numpy(), _unit(pa.array(rows["vector"].tolist()))
     sent = placed.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        exact = {size: np.zeros(len(ids), np.int64) for size, (ids, _) in sent.value.items()}
         for batch in batches:
-            lengths = batch.column(2).value_lengths().to_numpy()
+            lengths = batch.column(1).value_lengths().to_numpy()
             for size, (ids, units) in sent.value.items():
                 rows = batch.filter(pa.array(lengths == size))
-                if rows.num_rows:
-                    close = (units @ _unit(rows.column(2)).T >= threshold) & (ids[:, None] != rows.column(0).to_numpy())
-                    yield pa.RecordBatch.from_pydict({"_id": pa.array(ids), "exact": pa.array(close @ rows.column(1).to_numpy())})
+                step = max(1, COSINES // len(ids))
+                for at in range(0, rows.num_rows, step):
+                    some = rows.slice(at, step)
+                    close = (units @ _unit(some.column(1)).T >= threshold) & (ids[:, None] != some.column(0).to_numpy())
+                    exact[size] += close.sum(axis=1)
+        for size, (ids, _) in sent.value.items():
+            yield pa.RecordBatch.from_pydict({"_id": pa.array(ids), "exact": pa.array(exact[size])})
 
-    exact = placed.select("id", "copies", "vector").mapInArrow(count, "_id long, exact long").groupBy("_id").agg(F.sum("exact").alias("exact"))
-    both = exact.join(counted, F.col("_id") == F.col("id"), "left").agg(
-        F.sum("exact"), F.sum(F.least("exact", F.coalesce("n", F.lit(0))))).first()
-    return both[1] / both[0] if both[0] else 1.0
+    return placed.select("id", "vector").mapInArrow(count, "_id long, exact long").groupBy("_id").agg(F.sum("exact").alias("exact"))
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.95, trees: int = TREES) -> DataFrame:
@@ -226,7 +254,8 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, trees: int = TR
         copies = placed.select(F.col("id").alias("_b"), "copies")
         late = pairs.join(copies, F.col("b") == F.col("_b")).select(F.col("a").alias("id"), F.col("copies").alias("links"))
         counted = leaves.select("id", "links").unionAll(late).groupBy("id").agg(F.sum("links").alias("n"))
-        if depth == 0 or _recall(placed, counted, threshold) >= RECALL:
+        different = leaves.select("id", "linked").unionAll(pairs.select(F.col("a").alias("id"), F.lit(1).cast("long").alias("linked")))
+        if depth == 0 or _recall(placed, different.groupBy("id").agg(F.sum("linked").alias("n")), threshold) >= RECALL:
             break
         trees *= 2
     grouped = connected_components(leaves.select("id", "hub").unionAll(pairs))

@@ -38,6 +38,18 @@ def test_links_twins_clusters_and_odd_vectors(spark, monkeypatch, leaf):
     check(spark, [(i, v, i % 3, 1) for i, v in zip(ids, vectors)])
 
 
+def test_recall_sees_lost_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(3)
+    base = rng.standard_normal((1000, 24))
+    vectors = np.concatenate([base, base[:150] + 0.01, base[999] + 0.01 * rng.standard_normal((400, 24))])
+    placed = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(vectors)], "id long, copies long, vector array<double>")
+    group = [999, *range(1150, 1550)]
+    found = [(i, 400) for i in group]
+    assert embeddings._recall(placed, spark.createDataFrame(found, "id long, n long"), 0.95) == 0
+    found += [(i, 1) for i in [*range(150), *range(1000, 1150)]]
+    assert embeddings._recall(placed, spark.createDataFrame(found, "id long, n long"), 0.95) == 1
+
+
 def test_empty_table_and_null_ids(spark):
     assert embeddings.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = embeddings.near_duplicates(spark.createDataFrame([(None, [1.0], 1, 1), (4, [1.0], 1, 1)], SCHEMA)).collect()
