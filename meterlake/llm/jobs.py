@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import bpe, embeddings, exact, idfiles, language, mixing, passages, sharding, simhash, toxicity
+from meterlake.llm import (bpe, embeddings, exact, idfiles, language, mixing, passages, sharding, simhash, toxicity,
+                           whitening)
 from meterlake.session import run_folder
 
 
@@ -83,3 +84,14 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints over four-word shingles are within four bits."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components, each scaled to variance one."""
+    table = _table(spark, folder, "embeddings")
+    model = whitening.fit(table, components=4)
+    explained = F.lit([] if model is None else model.explained.tolist()).cast("array<double>")
+    return whitening.whiten(table, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
