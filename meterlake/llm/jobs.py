@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import (bpe, embeddings, exact, idfiles, language, mixing, passages, sharding, simhash, toxicity,
+from meterlake.llm import (alignment, bpe, embeddings, exact, idfiles, language, mixing, passages, sharding, simhash, toxicity,
                            whitening)
 from meterlake.session import run_folder
 
@@ -95,3 +95,13 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",
         "whitened", F.get(explained, F.col("at")).alias("explained"),
         F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how usual their links are."""
+    docs = _table(spark, folder, "documents")
+    vocabulary, pieces = tokenizer_folder() / "byte_bpe_50k.json", tokenizer_folder() / "piece_bpe_32k.model"
+    found = alignment.align_documents(docs, vocabulary.read_text(), pieces.read_bytes()).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.when(F.col("whole"), F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "pairs", "times")
+    return alignment.weigh_links(found, alignment.block_count(docs))
