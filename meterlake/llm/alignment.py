@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
@@ -33,7 +34,7 @@ RANGE, FAN = 1 << 18, 16
 # Bytes of text whose links are counted together before they are shuffled.
 BLOCK = 16_000_000
 # Characters of words that a task remembers, and texts in a batch that it returns.
-REMEMBERED, ROWS = 8_000_000, 500
+REMEMBERED, ROWS = 4_000_000, 500
 BODY = "whole boolean, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>"
 
 
@@ -72,24 +73,41 @@ def byte_tokens(vocabulary: dict[str, int]) -> dict[int, bytes]:
     return {i: bytes(characters[c] for c in token) for token, i in vocabulary.items() if all(c in characters for c in token)}
 
 
-def match(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[list[str], list[int]]:
+@dataclass(frozen=True)
+class Tokens:
+    """By id: the bytes of each token, how many they are, and the id as text."""
+
+    bytes: list[bytes]
+    sizes: list[int]
+    names: list[str]
+
+    @classmethod
+    def of(cls, tokens: list[bytes]) -> Tokens:
+        return cls(tokens, [*map(len, tokens)], [*map(str, range(len(tokens)))])
+
+
+def match(a: list[int], b: list[int], a_tokens: Tokens, b_tokens: Tokens) -> tuple[list[str], list[int]]:
     """Groups and links of two token sequences that cover the same bytes."""
-    groups, links = [], []
-    i = j = first_a = first_b = 0
-    left = a_sizes[0] - b_sizes[0] if a else 0  # how far the current token of a ends behind that of b
+    groups, links, i, j = [], [], 0, 0
     while i < len(a):
-        links.append(b[j] << 32 | a[i])
-        if left == 0:
-            groups.append(",".join(map(str, a[first_a:i + 1])) + "|" + ",".join(map(str, b[first_b:j + 1])))
-            i, j = i + 1, j + 1
-            first_a, first_b = i, j
-            left = a_sizes[i] - b_sizes[j] if i < len(a) else 0
-        elif left < 0:
-            i += 1
-            left += a_sizes[i]
-        else:
-            j += 1
-            left -= b_sizes[j]
+        a_id, b_id = a[i], b[j]
+        a_names, b_names = a_tokens.names[a_id], b_tokens.names[b_id]
+        ahead = a_tokens.sizes[a_id] - b_tokens.sizes[b_id]
+        links.append(b_id << 32 | a_id)
+        while ahead:
+            if ahead < 0:
+                i += 1
+                a_id = a[i]
+                ahead += a_tokens.sizes[a_id]
+                a_names += "," + a_tokens.names[a_id]
+            else:
+                j += 1
+                b_id = b[j]
+                ahead -= b_tokens.sizes[b_id]
+                b_names += "," + b_tokens.names[b_id]
+            links.append(b_id << 32 | a_id)
+        groups.append(a_names + "|" + b_names)
+        i, j = i + 1, j + 1
     return groups, links
 
 
@@ -109,9 +127,10 @@ class Aligner:
         self.a = Tokenizer.from_str(tokenizer_json)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes = byte_tokens(self.a.get_vocab(with_added_tokens=False))
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
+        tokens = byte_tokens(self.a.get_vocab(with_added_tokens=False))
+        self.a_tokens = Tokens.of([tokens.get(i, b"") for i in range(max(tokens) + 1)])
+        self.b_tokens = Tokens.of([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                                  for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))])
         self._forget()
 
     def _forget(self) -> None:
@@ -119,22 +138,22 @@ class Aligner:
         self.size = 0
         self.numbers: list[tuple[bool, int, int, int]] = []
         self.groups: list[str] = []
-        self.links: list[np.ndarray] = []
+        self.links: list[bytes] = []
 
     def learn(self, words: set[str]) -> None:
         """Align words that were not seen yet.  Each stands behind a space, which both tokenizers add."""
         if self.size > REMEMBERED:
             self._forget()
         new = [w for w in words if w not in self.known]
+        a_bytes, b_bytes = self.a_tokens.bytes.__getitem__, self.b_tokens.bytes.__getitem__
         for word, a, b in zip(new, self.a.encode_batch([" " + w for w in new], add_special_tokens=False), self.b.encode(new, num_threads=1)):
-            a, text = a.ids, (" " + word).encode()
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            whole = b"".join(a_bytes) == text == b"".join(b_bytes)
-            groups, links = match(a, b, [*map(len, a_bytes)], [*map(len, b_bytes)]) if whole else ([], [])
+            a, text = a.ids, b" " + word.encode()
+            whole = b"".join(map(a_bytes, a)) == text == b"".join(map(b_bytes, b))
+            groups, links = match(a, b, self.a_tokens, self.b_tokens) if whole else ([], [])
             self.known[word] = len(self.groups)
             self.numbers.append((whole, len(a), len(b), len(groups)))
             self.groups.append(";".join(groups))
-            self.links.append(np.array(links, np.int64))
+            self.links.append(array("q", links).tobytes())
             self.size += len(word)
 
     def align(self, texts: list[str]) -> list[Aligned]:
@@ -150,7 +169,7 @@ class Aligner:
         if not all(whole):
             return Aligned(whole=False)
         return Aligned(True, sum(n_a), sum(n_b), sum(n_groups), ";".join(map(self.groups.__getitem__, words)),
-                       *tally(np.concatenate([*map(self.links.__getitem__, words)])))
+                       *tally(np.frombuffer(b"".join(map(self.links.__getitem__, words)), np.int64)))
 
     def fragment(self, text: str) -> Fragment:
         """The fragment of any range of a text."""

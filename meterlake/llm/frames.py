@@ -19,6 +19,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, with underscores in front of those that ``df`` has as columns."""
+    taken, found = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        found.append(name)
+    return found
+
+
 def numbered_within(df: DataFrame, group: str, order: list[Column], name: str) -> DataFrame:
     """Add ``name``: a gapless number from 0 for each row of a ``group`` value.
 
@@ -39,8 +49,8 @@ def numbered_within(df: DataFrame, group: str, order: list[Column], name: str) -
             .drop("_row", "_part", "_p", "_g", "_first", "_n", "_start"))
 
 
-def with_places(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``docs``, as just read from Parquet files, with the order in which their rows were written.
+def with_places(docs: DataFrame, *columns: str) -> tuple[DataFrame, int]:
+    """``columns`` of ``docs``, as just read from Parquet files, with the order in which rows were written.
 
     Readers take large files first, so the order of rows is only known from the files.  Adds
     ``place`` (gapless, from 0) and ``file`` (the file's number along it); also returns how many
@@ -52,9 +62,9 @@ def with_places(docs: DataFrame) -> tuple[DataFrame, int]:
     starts = np.cumsum([0, *(r["count"] for r in rows)]).tolist()
     files = docs.sparkSession.createDataFrame(
         [(r["name"], i, start) for i, (r, start) in enumerate(zip(rows, starts))], "_name string, file int, _start long")
-    placed = docs.select("*", name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    placed = docs.select(*columns, name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
     return placed.join(F.broadcast(files), F.col("_file") == F.col("_name")).select(
-        *docs.columns, (F.col("_start") + F.col("_row")).alias("place"), "file"), len(rows)
+        *columns, (F.col("_start") + F.col("_row")).alias("place"), "file"), len(rows)
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:

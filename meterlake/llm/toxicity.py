@@ -86,7 +86,7 @@ def train(docs: DataFrame, labels: DataFrame, how: Ftrl = Ftrl()) -> np.ndarray:
         F.col("doc_id").alias("_id"), F.col("toxic").cast("long").alias("label")).groupBy("_id").agg(F.max("label").alias("label"))
     turn = F.xxhash64("_id")
     chosen = known.withColumn("turn", turn).orderBy("turn", "_id").limit(how.rows)
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label", "turn")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label", "turn")
     made = rows.mapInArrow(_to_features, "slots array<int>, label long, turn long")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

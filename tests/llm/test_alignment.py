@@ -32,7 +32,7 @@ def plain(make, text):
     whole = (" " + text).encode()
     a, b = make.a.encode(" " + text, add_special_tokens=False).ids, make.b.encode(text)
     sides = []
-    for ids, tokens in ((a, make.a_bytes), (b, make.b_bytes)):
+    for ids, tokens in ((a, make.a_tokens.bytes), (b, make.b_tokens.bytes)):
         spans, at = [], 0
         for i in ids:
             spans.append((at, at + len(tokens[i]), i))
