@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, place in the mixture and token ids of every document, sorted by place."""
-    placed, files = with_places(docs)
+    placed, files = with_places(docs, "doc_id", "text")
     ranks = (tokenizer_folder() / "byte_bpe_multi_50k.tiktoken").read_bytes()
     ids = bpe.encode_documents(placed, ranks, carried=("place", "file"))
     # Places rise from file to file, so no sample of the encoded texts is needed to sort them.
