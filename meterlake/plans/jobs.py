@@ -4,22 +4,26 @@ Each job takes a session and the folder holding the raw Parquet tables
 (dim_region, dim_customer, dim_meter, fact_meter_reading, usage_profile),
 runs with the default parameters (the 2025 calendar, clock 2026-01-01) and
 returns its result as a DataFrame.  Jobs that write first write below the
-session's shared folder and return what they read back.
+session's shared folder and return what they read back.  Exports and loads get a new folder for
+each run; tables that a later run replaces or goes on with stay in a folder of their own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.functions.files import lasting_folder
 from meterlake.model import MeterData
 from meterlake.operators import (accounting, analytics, checks, cleaning, events, expected, health, learning,
                                  lookups, measures, views)
-from meterlake.plans import refresh, upsert
+from meterlake.plans import checked_load, refresh, upsert
 from meterlake.session import run_folder
-from meterlake.sources import csv, ingest, warehouse
+from meterlake.sources import csv, ingest, published, warehouse
 from meterlake.sources.tables import read_raw
 from meterlake.streaming import readings as streams
 
+READINGS_FILE = "fact_meter_reading*.parquet"
+
 
 def _data(spark: SparkSession, folder: str) -> MeterData:
     return MeterData.load(spark, folder)
@@ -46,7 +50,9 @@ def duplicate_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def meter_health_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return _data(spark, folder).health_snapshot
+    """The scores, stored in place of those of the run before."""
+    name = "fact_meter_health"
+    return published.publish({name: _data(spark, folder).health_snapshot}, lasting_folder(spark, name, folder))[name]
 
 
 def health_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +70,9 @@ def health_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_event_log(spark: SparkSession, folder: str) -> DataFrame:
-    return _data(spark, folder).events
+    """The events, stored in place of those of the run before."""
+    name = "fact_data_quality_event"
+    return published.publish({name: _data(spark, folder).events}, lasting_folder(spark, name, folder))[name]
 
 
 def event_type_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,14 +354,18 @@ def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.warehouse_load(spark, tables, location=f"{out}/utility.db")
 
 
+def checked_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    return checked_load.checked_warehouse_load(_data(spark, folder), "utility_checked", f"{run_folder(spark, 'checked')}/utility.db")
+
+
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.register_views(_data(spark, folder))
 
 
 
 def incremental_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the readings, split by ingestion date, into a new table 60 batches at a time."""
-    table = run_folder(spark, "readings")
+    """Merge the readings, split by ingestion date, 60 batches at a time; a rerun goes on after the last one merged."""
+    table = lasting_folder(spark, "readings", folder, READINGS_FILE)
     arrivals = upsert.daily_batches(clean_readings(spark, folder))
     while True:
         before = upsert.current(spark, table)[0]
@@ -364,34 +376,32 @@ def incremental_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 # The feed is the folder's raw reading file, read as a file stream and run
-# until everything available is processed.
-
-READINGS_FILE = "fact_meter_reading*.parquet"
+# until everything available is processed.  A rerun resumes where the last run stopped.
 
 
 def stream_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "stream-daily")
+    out = lasting_folder(spark, "stream-daily", folder, READINGS_FILE)
     streams.stream_daily_consumption(spark, folder, read_raw(spark, folder, "dim_meter"),
                                      f"{out}/totals", f"{out}/checkpoint", pattern=READINGS_FILE)
     return spark.read.parquet(f"{out}/totals")
 
 
 def stream_meter_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "stream-fresh")
+    out = lasting_folder(spark, "stream-fresh", folder, READINGS_FILE)
     streams.stream_meter_freshness(spark, folder, f"{out}/freshness", f"{out}/checkpoint",
                                    pattern=READINGS_FILE)
     return streams.latest_freshness(spark, f"{out}/freshness")
 
 
 def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "stream-dedup")
+    out = lasting_folder(spark, "stream-dedup", folder, READINGS_FILE)
     streams.stream_dedup_readings(spark, folder, f"{out}/readings", f"{out}/checkpoint",
                                   pattern=READINGS_FILE)
     return streams.read_table(spark, f"{out}/readings")
 
 
 def stream_quality_events(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "stream-events")
+    out = lasting_folder(spark, "stream-events", folder, READINGS_FILE)
     streams.stream_quality_events(spark, folder, f"{out}/events", f"{out}/keys", f"{out}/checkpoint",
                                   pattern=READINGS_FILE)
     return streams.read_table(spark, f"{out}/events")

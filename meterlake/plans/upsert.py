@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.files import file_system, touch
 from meterlake.functions.numbers import epoch_micros
 from meterlake.schemas import READING, READING_COLUMNS
 
@@ -36,15 +37,8 @@ def merge_latest(rows: DataFrame) -> DataFrame:
     return kept.select(*[F.col("_k")[c].alias(c) for c in READING_COLUMNS])
 
 
-def _fs(spark: SparkSession, path: str):
-    """Hadoop file system and path object, so markers work on any shared store."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _committed_versions(spark: SparkSession, table: str) -> list[int]:
-    fs, root = _fs(spark, table)
+    fs, root = file_system(spark, table)
     if not fs.exists(root):
         return []
     found = []
@@ -90,8 +84,7 @@ def apply_batches(spark: SparkSession, table: str, batches: DataFrame, batch_col
     done = sorted(applied | {str(b) for b in pending})
     spark.createDataFrame([(b,) for b in done], "batch_id string").coalesce(1) \
         .write.mode("overwrite").parquet(f"{base}/batches")
-    fs, marker = _fs(spark, f"{base}/_COMMITTED")
-    fs.create(marker, True).close()
+    touch(spark, f"{base}/_COMMITTED")
     return spark.read.schema(READING).parquet(f"{base}/data")
 
 

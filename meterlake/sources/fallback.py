@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +16,21 @@ from meterlake.sources.warehouse import DEFAULT_SCHEMA, bundle_from_tables, read
 log = logging.getLogger(__name__)
 
 
+def _try_files(spark: SparkSession, schema: str, name: str) -> None:
+    """Fail if files of a warehouse table are missing or damaged: tasks read the footer of each."""
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {schema}.{name}").where("col_name = 'Location'").first()["data_type"]
+    found = spark.read.option("mergeSchema", True).parquet(unquote(place))
+    if set(found.columns) != set(WAREHOUSE_SCHEMAS[name].names):
+        raise ValueError(f"the files of {name} have other columns")
+
+
 def resolve_tables(spark: SparkSession, csv_folder: str, schema: str = DEFAULT_SCHEMA,
                    strict: bool = False) -> tuple[dict[str, DataFrame], str]:
     """The seven tables and the name of the source they came from (warehouse or csv)."""
     try:
         tables = read_warehouse(spark, schema)
-        for name, df in tables.items():
-            # A table whose files are gone would read as empty; a written one has a file at least.
-            if not df.inputFiles():
-                raise FileNotFoundError(f"the files of {name} are missing")
+        for name in tables:
+            _try_files(spark, schema, name)
         log.info("reading the warehouse schema %s", schema)
         return tables, "warehouse"
     except Exception as err:

@@ -1,15 +1,17 @@
 """Sinks and sources: CSV round trips, catalog warehouse, JDBC, fallback, ingest and upsert."""
 
 import datetime as dt
+import glob
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.functions.files import lasting_folder
 from meterlake.model import MeterData
-from meterlake.plans import upsert
-from meterlake.schemas import RAW_READING, READING, WAREHOUSE_SCHEMAS
-from meterlake.sources import csv, fallback, ingest, jdbc, warehouse
+from meterlake.plans import jobs, upsert
+from meterlake.schemas import RAW_READING, READING
+from meterlake.sources import csv, fallback, ingest, jdbc, published, warehouse
 from tests.fixture import golden
 
 
@@ -70,6 +72,20 @@ def test_register_views_counts(data):
     assert counts["vw_anomaly_summary"] == 3
 
 
+def test_database_views_equal_the_reports(spark, data_root):
+    url = "jdbc:derby:memory:meterlake_test_views;create=true"
+    jdbc.create_tables(spark, url, constraints=False)
+    d = MeterData.load(spark, f"{data_root}/sf0.001")
+    for _ in range(2):  # the second load replaces the views
+        jdbc.jdbc_export(warehouse.seven_tables(d), url).collect()
+    for name, report in warehouse.VIEW_BUILDERS.items():
+        built = report(d)
+        found = jdbc.jdbc_scan(spark, url, name)
+        assert found.columns == built.columns
+        found = found.select([F.col(f.name).cast(f.dataType) for f in built.schema.fields])
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, built.collect())), name
+
+
 def test_jdbc_round_trip_and_rejection(spark, data):
     url = "jdbc:derby:memory:meterlake_test_ok;create=true"
     jdbc.create_tables(spark, url, constraints=False)
@@ -115,6 +131,61 @@ def test_ingest_rejects_other_columns(spark, scratch, data_root):
         ingest.raw_reading_ingest(spark, f"{data_root}/sf0.001/dim_meter.parquet", f"{scratch}/bad")
 
 
+@pytest.mark.parametrize("bad", ["lacking", "more", "type"])
+def test_ingest_rejects_one_bad_file_among_many(spark, scratch, data_root, bad):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/fact_meter_reading.parquet")
+    raw.repartition(5).write.parquet(f"{scratch}/feed")
+    other = {"lacking": raw.drop("is_anomaly"), "more": raw.withColumn("note", F.lit("x")),
+             "type": raw.withColumn("date_key", F.col("date_key").cast("string"))}[bad]
+    other.limit(50).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    with pytest.raises(ingest.SchemaMismatch):
+        ingest.raw_reading_ingest(spark, f"{scratch}/feed", f"{scratch}/readings")
+
+
+def test_ingest_takes_files_with_an_empty_column(spark, scratch, data_root):
+    raw = spark.read.parquet(f"{data_root}/sf0.001/fact_meter_reading.parquet")
+    raw.limit(9).withColumn("is_anomaly", F.lit(None).cast("string")).write.parquet(f"{scratch}/a feed")
+    assert ingest.raw_reading_ingest(spark, f"{scratch}/a feed", f"{scratch}/readings").count() == 9
+
+
+def test_fallback_survives_a_damaged_file(spark, scratch, data):
+    tables = warehouse.seven_tables(data)
+    csv.csv_export(tables, f"{scratch}/csv").collect()
+    warehouse.warehouse_load(spark, tables, schema="wh_damaged", location=f"{scratch}/wh3").collect()
+    damaged = glob.glob(f"{scratch}/wh3/fact_meter_reading/*.parquet")[-1]
+    with open(damaged, "r+b") as f:  # corrupted for this test
+        f.seek(-8, 2)
+        f.write(b"deadbeef")
+    found = fallback.source_fallback(spark, f"{scratch}/csv", schema="wh_damaged").first()
+    assert found.source == "csv" and found.total_consumption == Decimal("1909.000")
+    with pytest.raises(Exception, match="footer|Parquet|magic"):
+        fallback.source_fallback(spark, f"{scratch}/csv", schema="wh_damaged", strict=True)
+
+
+def test_published_tables_change_together(spark, scratch, data):
+    folder = f"{scratch}/published"
+    with pytest.raises(FileNotFoundError):
+        published.read_published(spark, folder, "fact_meter_health")
+    tables = {"fact_meter_health": data.health_snapshot, "fact_data_quality_event": data.events}
+    published.publish(tables, folder)
+    old = {name: published.read_published(spark, folder, name) for name in tables}
+    with pytest.raises(Exception):  # stopped before the second table
+        published.publish({"fact_meter_health": data.health_snapshot.limit(1), "fact_data_quality_event": data.events.select(
+            F.raise_error(F.lit("stopped")).alias("event_id"))}, folder)
+    assert published.read_published(spark, folder, "fact_meter_health").count() == 5
+    published.publish({name: df.limit(2) for name, df in tables.items()}, folder)
+    assert [published.read_published(spark, folder, name).count() for name in tables] == [2, 2]
+    assert [df.count() for df in old.values()] == [5, 10]
+
+
+def test_health_and_event_jobs_replace_their_tables(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    for job, name in ((jobs.meter_health_snapshot, "fact_meter_health"), (jobs.quality_event_log, "fact_data_quality_event")):
+        first, second = job(spark, source).count(), job(spark, source).count()
+        stored = published.read_published(spark, lasting_folder(spark, name, source), name)
+        assert first == second == stored.count()
+
+
 def test_upsert_resumes_and_is_idempotent(spark, scratch, data_root):
     d = MeterData.load(spark, f"{data_root}/sf0.001")
     arrivals = upsert.daily_batches(d.readings)
@@ -133,4 +204,3 @@ def test_upsert_resumes_and_is_idempotent(spark, scratch, data_root):
     again = upsert.merge_latest(result.unionByName(arrivals.filter("batch_id = '2025-03-01'").drop("batch_id")))
     assert sorted(again.collect()) == sorted(result.collect())
     assert result.select("reading_id").distinct().count() == result.count()
-    assert set(WAREHOUSE_SCHEMAS)  # the declared schemas stay importable

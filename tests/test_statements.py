@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from meterlake.operators import accounting, analytics, checks, cleaning, events, expected, health, lookups, measures, views
-from meterlake.plans import jobs, upsert
+from meterlake.plans import checked_load, jobs, upsert
 from meterlake.streaming import readings as streams
 
 STATEMENTS = {
@@ -72,6 +72,7 @@ STATEMENTS = {
     "month_close_restatement": accounting.MONTH_CLOSE_RESTATEMENT_SQL,
     "peer_usage_benchmark": accounting.PEER_USAGE_BENCHMARK_SQL,
     "meter_incidents": events.METER_INCIDENTS_SQL,
+    "checked_warehouse_load": checked_load.CHECKED_WAREHOUSE_LOAD_SQL,
     "raw_reading_ingest": cleaning.CLEAN_READINGS_SQL,
     "incremental_reading_upsert": upsert.INCREMENTAL_READING_UPSERT_SQL,
     "stream_daily_consumption": streams.STREAM_DAILY_CONSUMPTION_SQL,

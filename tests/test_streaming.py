@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.functions.files import lasting_folder
 from meterlake.model import MeterData
 from meterlake.operators import cleaning, events
+from meterlake.plans import jobs, upsert
 from meterlake.streaming import readings as streams
 
 
@@ -58,3 +60,19 @@ def test_streams_match_batch_and_resume(spark, data_root, feed):
 
     fresh = streams.latest_freshness(spark, f"{root}/fresh")
     assert sorted(fresh.collect()) == sorted(streams.meter_freshness(d.readings).collect())
+
+
+@pytest.mark.parametrize("job", [jobs.stream_daily_consumption, jobs.stream_meter_freshness, jobs.stream_dedup_readings, jobs.stream_quality_events])
+def test_a_rerun_of_a_job_repeats_nothing(spark, data_root, job):
+    first = sorted(map(repr, job(spark, f"{data_root}/sf0.001").collect()))
+    assert first and sorted(map(repr, job(spark, f"{data_root}/sf0.001").collect())) == first
+
+
+def test_a_stopped_upsert_job_goes_on(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    jobs.incremental_reading_upsert(spark, source)
+    table = lasting_folder(spark, "readings", source, jobs.READINGS_FILE)
+    version, rows, applied = upsert.current(spark, table)
+    again = jobs.incremental_reading_upsert(spark, source)
+    assert upsert.current(spark, table)[0] == version and len(applied) > 300
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, rows.collect()))
