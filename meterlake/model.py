@@ -18,7 +18,7 @@ from meterlake.operators.calendar import DEFAULT_END, DEFAULT_START, Calendar
 from meterlake.operators.cleaning import DEFAULT_NOW, clean_readings
 from meterlake.operators.events import DEFAULT_DETECTED_AT, quality_event_log, quality_events
 from meterlake.operators.health import (meter_health_scores, meter_health_snapshot,
-                                         meter_reading_stats)
+                                         meter_reading_stats, scored_meters)
 from meterlake.sources.tables import read_raw
 
 
@@ -76,6 +76,14 @@ class MeterData:
             return self.health_table
         return meter_health_scores(self.meters, self.readings, self.calendar, stats=self.stats)
 
+    @cached_property
+    def figures(self) -> DataFrame:
+        """One row per meter: status, reading figures and health, from one pass over the readings."""
+        if self.health_table is None:
+            return scored_meters(self.meters, self.stats, self.calendar)
+        return self.meters.select("meter_id", "status").join(self.stats, "meter_id", "left").join(
+            self.health_table, "meter_id", "left")
+
     @cached_property
     def raw_events(self) -> DataFrame:
         """Event rows before numbering: enough for counts and summaries."""

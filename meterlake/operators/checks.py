@@ -1,21 +1,22 @@
 """Data-quality checks: the eleven warehouse checks, the five batch checks,
 the constraint audit, the data set summary and the one-line digest.
 
-Checks that count reading rows share one aggregate over the readings instead
-of scanning once per check.
+The checks read one stored row per meter instead of the readings, which are
+scanned once for all of them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.frames import side_by_side, union_all
+from meterlake.functions.frames import side_by_side, stored, union_all
 from meterlake.functions.numbers import ntz
 from meterlake.model import MeterData
-from meterlake.operators.cleaning import duplicate_groups
+from meterlake.operators.events import reading_rule_hits
+from meterlake.operators.health import scored_meters
 
 # check_name and the business reason reported with it.
 WAREHOUSE_CHECKS = [
@@ -51,16 +52,40 @@ def _status(df: DataFrame) -> DataFrame:
     return df.withColumn("status", F.when(F.col("failed_records") == 0, "PASS").otherwise("FAIL"))
 
 
-def _per_meter_rows(d: MeterData) -> DataFrame:
-    """Reading rows per meter_id (null included), from the per-meter aggregate that
-    health also uses, so the plan computes it once."""
-    return d.stats.select("meter_id", "rows")
+def _figures(d: MeterData, now: dt.datetime) -> DataFrame:
+    """One row per meter_id of the readings (null included) with all that the checks count.
+
+    The readings are scanned once: they are counted by meter and capture time, which shows
+    repeats, and these counts are added up by meter.  The result is stored, so that every check
+    reads it instead of the readings.  It also has what the health scores need.
+    """
+    real, value = ~F.col("is_missing"), F.col("consumption_value")
+    recent = d.calendar.trailing_keys(30)
+    in_window = F.col("date_key").isin(recent) if recent else F.lit(False)
+    sums = {
+        "rows": F.lit(True), "negative": value < 0, "no_value": real & value.isNull(),
+        "future": F.col("reading_timestamp") > ntz(now), "no_date": ~d.calendar.contains_key(F.col("date_key")),
+        "anomaly_rows": F.col("is_anomaly"), "missing_30d": F.col("is_missing") & in_window,
+        "anomalies_30d": F.col("is_anomaly") & in_window}
+    by_time = d.readings.groupBy("meter_id", "reading_timestamp").agg(
+        *[F.count_if(condition).alias(name) for name, condition in sums.items()],
+        F.max(F.when(real, F.col("reading_timestamp"))).alias("latest_real_timestamp"))
+    return stored(by_time.groupBy("meter_id").agg(
+        *[F.sum(name).alias(name) for name in sums], F.max("latest_real_timestamp").alias("latest_real_timestamp"),
+        F.count_if(F.col("rows") > 1).alias("repeated_groups"), F.sum(F.when(F.col("rows") > 1, F.col("rows")).otherwise(0)).alias("repeated_rows")))
+
+
+def _health(d: MeterData, figures: DataFrame) -> DataFrame:
+    return scored_meters(d.meters, figures, d.calendar) if d.health_table is None else d.health_table
 
 
-def _unknown_meter_rows(d: MeterData) -> DataFrame:
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0))
+
+
+def _unknown_meter_rows(d: MeterData, figures: DataFrame) -> DataFrame:
     known = d.meters.select("meter_id").distinct()
-    return (_per_meter_rows(d).join(known, "meter_id", "left_anti")
-            .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("n")))
+    return figures.join(known, "meter_id", "left_anti").agg(_total("rows").alias("n"))
 
 
 def _unknown_customer_meters(d: MeterData) -> DataFrame:
@@ -72,44 +97,40 @@ def _one(name: str, counts: DataFrame) -> DataFrame:
     return counts.select(F.lit(name).alias("check_name"), F.col("n").cast("long").alias("failed_records"))
 
 
+def _each(figures: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """check_name and failed_records of checks that are sums over all meters."""
+    return figures.agg(*[n.cast("long").alias(name) for name, n in counts.items()]).unpivot(
+        [], list(counts), "check_name", "failed_records")
+
+
 def validation_report(d: MeterData, now: dt.datetime | None = None) -> DataFrame:
-    """The eleven warehouse checks with failed record count, status and reason."""
-    now = d.now if now is None else now
-    r = d.readings
-    fused = r.agg(
-        F.count_if(F.col("consumption_value") < 0).alias("negative_consumption_values"),
-        F.count_if(~F.col("is_missing") & F.col("consumption_value").isNull())
-        .alias("missing_values_where_not_expected"),
-        F.count_if(F.col("reading_timestamp") > ntz(now))
-        .alias("impossible_future_timestamps"),
-        F.count_if(~d.calendar.contains_key(F.col("date_key"))).alias("date_table_coverage"),
-        F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).cast("long").alias("fact_table_row_count"),
-        F.count_if("is_anomaly").alias("_flagged"),
-    )
-    spikes = d.raw_events.filter(F.col("event_type") == "Abnormal Spike").agg(F.count(F.lit(1)).alias("_spikes"))
-    consistency = side_by_side([fused.select("_flagged"), spikes]).select(
-        F.lit("anomaly_count_consistency").alias("check_name"),
-        F.abs(F.col("_flagged") - F.col("_spikes")).cast("long").alias("failed_records"))
-    fused_rows = fused.drop("_flagged").unpivot(
-        [], ["negative_consumption_values", "missing_values_where_not_expected",
-             "impossible_future_timestamps", "date_table_coverage", "fact_table_row_count"],
-        "check_name", "failed_records")
-    dup_groups = duplicate_groups(r).agg(F.count(F.lit(1)).alias("n"))
-    reporting = _per_meter_rows(d).select("meter_id")
+    """The eleven warehouse checks with failed record count, status and reason.
+
+    The readings are scanned twice at most: once for their own checks, and once for the spike
+    events that they should have, unless the event log is stored.
+    """
+    figures = _figures(d, d.now if now is None else now)
+    raised = reading_rule_hits(d.readings, rules=(2,)) if d.events_table is None else d.events_table
+    spikes = raised.filter(F.col("event_type") == "Abnormal Spike").agg(F.count(F.lit(1)).alias("spikes"))
+    flagged = figures.agg(_total("anomaly_rows").alias("flagged"))
     silent = (d.meters.filter(F.col("status") == "Active").select("meter_id")
-              .join(reporting, "meter_id", "left_anti").agg(F.count(F.lit(1)).alias("n")))
-    out_of_range = d.health.agg(
+              .join(figures.select("meter_id"), "meter_id", "left_anti").agg(F.count(F.lit(1)).alias("n")))
+    out_of_range = _health(d, figures).agg(
         F.count_if((F.col("health_score") < 0) | (F.col("health_score") > 100)).alias("n"))
-    parts = [
-        _one("duplicate_readings_same_meter_timestamp", dup_groups),
-        fused_rows.select("check_name", F.col("failed_records").cast("long")),
-        _one("invalid_meter_ids", _unknown_meter_rows(d)),
+    report = union_all([
+        _each(figures, {
+            "duplicate_readings_same_meter_timestamp": _total("repeated_groups"),
+            "negative_consumption_values": _total("negative"),
+            "missing_values_where_not_expected": _total("no_value"),
+            "impossible_future_timestamps": _total("future"),
+            "date_table_coverage": _total("no_date"),
+            "fact_table_row_count": F.when(_total("rows") == 0, 1).otherwise(0)}),
+        _one("invalid_meter_ids", _unknown_meter_rows(d, figures)),
         _one("invalid_customer_ids", _unknown_customer_meters(d)),
         _one("active_meters_have_readings", silent),
-        consistency,
+        _one("anomaly_count_consistency", side_by_side([flagged, spikes]).select(F.abs(F.col("flagged") - F.col("spikes")).alias("n"))),
         _one("health_score_range_0_to_100", out_of_range),
-    ]
-    report = union_all(parts)
+    ])
     reasons = d.spark.createDataFrame(WAREHOUSE_CHECKS, "check_name string, business_reason string")
     # Eleven fixed rows on each side.
     return _status(report).join(F.broadcast(reasons), "check_name").select(
@@ -118,21 +139,14 @@ def validation_report(d: MeterData, now: dt.datetime | None = None) -> DataFrame
 
 def batch_validation(d: MeterData) -> DataFrame:
     """The five batch checks: duplicate rows, negatives, unknown meters and customers,
-    health scores out of range (null fails; no health table passes)."""
-    dup_rows = duplicate_groups(d.readings).agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("n"))
-    negatives = d.readings.agg(F.count_if(F.col("consumption_value") < 0).alias("n"))
-    parts = [_one("duplicate_readings", dup_rows), _one("negative_consumption", negatives),
-             _one("invalid_meter_ids", _unknown_meter_rows(d)),
-             _one("invalid_customer_ids", _unknown_customer_meters(d))]
-    if d.health is not None:
-        score = F.col("health_score")
-        bad = d.health.agg(F.count_if(score.isNull() | (score < 0) | (score > 100)).alias("n"))
-        parts.append(_one("health_score_range", bad))
-    else:
-        parts.append(d.spark.createDataFrame([("health_score_range", 0)],
-                                             "check_name string, failed_records long"))
-    return _status(union_all(parts))
+    health scores out of range (null fails).  The readings are scanned once."""
+    figures, score = _figures(d, d.now), F.col("health_score")
+    bad = _health(d, figures).agg(F.count_if(score.isNull() | (score < 0) | (score > 100)).alias("n"))
+    return _status(union_all([
+        _each(figures, {"duplicate_readings": _total("repeated_rows"), "negative_consumption": _total("negative")}),
+        _one("invalid_meter_ids", _unknown_meter_rows(d, figures)),
+        _one("invalid_customer_ids", _unknown_customer_meters(d)),
+        _one("health_score_range", bad)]))
 
 
 def dataset_summary(d: MeterData, duplicate_records_created: int = 0) -> DataFrame:

@@ -28,12 +28,13 @@ RULES = [
 SEVERITY_RANK = ["Critical", "High", "Medium", "Low", "Info"]
 
 
-def reading_rule_hits(readings: DataFrame, delay_hours: float = DEFAULT_DELAY_HOURS) -> DataFrame:
-    """One row per (reading row, rule hit) for rules 1-5, from a single pass.
+def reading_rule_hits(readings: DataFrame, delay_hours: float = DEFAULT_DELAY_HOURS,
+                      rules: tuple[int, ...] = (1, 2, 3, 4, 5)) -> DataFrame:
+    """One row per (reading row, rule hit) for the given ``rules`` of 1-5, from a single pass.
 
     Columns: rule, reading_id, meter_id, date_key, event_type, severity, description.
     """
-    flagged = with_duplicate_flag(readings)
+    flagged = with_duplicate_flag(readings) if 3 in rules else readings.withColumn("is_duplicate", F.lit(False))
     conditions = {
         1: F.col("is_missing"),
         2: F.col("is_anomaly"),
@@ -44,7 +45,7 @@ def reading_rule_hits(readings: DataFrame, delay_hours: float = DEFAULT_DELAY_HO
     hits = F.array_compact(F.array(*[
         F.when(conditions[n], F.struct(F.lit(n).alias("rule"), F.lit(t).alias("event_type"),
                                        F.lit(s).alias("severity"), F.lit(d).alias("description")))
-        for n, t, s, d in RULES if n in conditions
+        for n, t, s, d in RULES if n in rules
     ]))
     return flagged.select("reading_id", "meter_id", "date_key", F.inline(hits))
 

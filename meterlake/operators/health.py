@@ -94,17 +94,22 @@ def meter_health_scores(meters: DataFrame, readings: DataFrame, calendar: Calend
     """The snapshot's rows without the surrogate key (what reports join on meter_id)."""
     if stats is None:
         stats = meter_reading_stats(readings, calendar, days)
+    return scored_meters(meters, stats, calendar).select(*[f.name for f in METER_HEALTH.fields if f.name != "health_id"])
+
+
+def scored_meters(meters: DataFrame, stats: DataFrame, calendar: Calendar) -> DataFrame:
+    """One row per meter: its status, the columns of ``stats`` and those of the health table."""
     as_of = ntz(calendar.as_of())
     joined = meters.select("meter_id", "status").join(stats, "meter_id", "left")
     base = joined.select(
-        "meter_id", "status",
+        "*",
         F.lit(calendar.last_key).cast("int").alias("date_key"),
         F.col("latest_real_timestamp").alias("latest_reading_timestamp"),
         F.coalesce(F.col("missing_30d"), F.lit(0)).alias("_missing"),
         F.coalesce(F.col("anomalies_30d"), F.lit(0)).alias("_anomalies"),
         freshness_hours(F.col("latest_real_timestamp"), as_of).alias("_fresh"))
     return with_score(base, [
-        "meter_id", "date_key", "latest_reading_timestamp",
+        *joined.columns, "date_key", "latest_reading_timestamp",
         F.col("_missing").cast("int").alias("missing_reading_count_30d"),
         F.col("_anomalies").cast("int").alias("anomaly_count_30d"),
         F.col("_fresh").cast("decimal(12,2)").alias("data_freshness_hours")])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.ids import top_positions
+from meterlake.functions.numbers import ntz
 from meterlake.model import MeterData
 from meterlake.operators import views
 from meterlake.operators.events import severity_rank
@@ -171,11 +172,10 @@ def region_quality_ranking(d: MeterData) -> DataFrame:
 def anomaly_filters(rows: DataFrame, from_date=None, to_date=None, region_name=None,
                     meter_type=None, customer_type=None, anomaly_reason=None) -> DataFrame:
     """Filters on anomaly rows; dates apply to the date of reading_timestamp, inclusive."""
-    day = F.to_date(F.col("reading_timestamp"))
     if _given(from_date):
-        rows = rows.filter(day >= F.lit(_date(from_date)))
+        rows = rows.filter(F.col("reading_timestamp") >= ntz(dt.datetime.combine(_date(from_date), dt.time())))
     if _given(to_date):
-        rows = rows.filter(day <= F.lit(_date(to_date)))
+        rows = rows.filter(F.col("reading_timestamp") < ntz(dt.datetime.combine(_date(to_date) + dt.timedelta(days=1), dt.time())))
     for column, value in (("region_name", region_name), ("meter_type", meter_type),
                           ("customer_type", customer_type), ("anomaly_reason", anomaly_reason)):
         if _given(value):

@@ -21,6 +21,7 @@ from meterlake.functions.frames import side_by_side
 from meterlake.functions.ids import top_positions
 from meterlake.model import MeterData
 from meterlake.operators import views
+from meterlake.operators.calendar import date_key_of
 from meterlake.operators.lookups import anomaly_filters
 
 
@@ -58,13 +59,14 @@ class Slicers:
                  "meter_type": self.meter_type}
         return {k: v for k, v in given.items() if v is not None and v != ""}
 
-    def date_filter(self, day: Column) -> Column:
+    def date_filter(self) -> Column:
+        """The date slicers as a range of date_key, by which scans can skip row groups."""
         lo, hi = self.dates
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (day >= F.lit(lo))
+            cond = cond & (F.col("date_key") >= date_key_of(lo))
         if hi is not None:
-            cond = cond & (day <= F.lit(hi))
+            cond = cond & (F.col("date_key") <= date_key_of(hi))
         return cond
 
     def member_filter(self) -> Column:
@@ -81,7 +83,7 @@ def key_date(column: str = "date_key") -> Column:
 def _kept_days(d: MeterData, s: Slicers) -> DataFrame:
     """Kept meter-days (calendar dates, context meters) passing the slicers."""
     days = views.kept_meter_days(d)
-    return days.filter(s.date_filter(F.col("date")) & s.member_filter())
+    return days.filter(s.date_filter() & s.member_filter())
 
 
 def _period(grain: str) -> Column:
@@ -227,7 +229,7 @@ def _scoped_readings(d: MeterData, s: Slicers, by: list[str]) -> DataFrame:
         F.count_if("is_missing").alias("_missing"), F.count_if("is_anomaly").alias("_anomalies"),
         F.count_if("is_estimated").alias("_estimated"))
     if needs_date:
-        sums = sums.withColumn("date", key_date()).filter(s.date_filter(F.col("date")))
+        sums = sums.filter(s.date_filter()).withColumn("date", key_date())
         sums = sums.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
     if needs_context:
         ctx = d.context.select("meter_id", *MEMBER_KEYS)
@@ -244,7 +246,7 @@ def _scoped_meters(d: MeterData, s: Slicers, by: list[str]) -> DataFrame:
 def _scoped_health(d: MeterData, s: Slicers, by: list[str]) -> DataFrame:
     h = d.health
     if s.has_dates or any(k in DATE_KEYS for k in by):
-        h = h.withColumn("date", key_date()).filter(s.date_filter(F.col("date")))
+        h = h.filter(s.date_filter()).withColumn("date", key_date())
         h = h.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
     if s.members or any(k in MEMBER_KEYS for k in by):
         h = h.join(d.context.select("meter_id", *MEMBER_KEYS), "meter_id").filter(s.member_filter())
@@ -407,10 +409,7 @@ def segment_measures(d: MeterData) -> DataFrame:
     """All measures per (region, customer type, meter type) of the meter context."""
     ctx = d.context
     per_meter = (ctx.select("meter_id", "status", *MEMBER_KEYS)
-                 .join(d.stats.select("meter_id", "rows", "missing_rows", "anomaly_rows",
-                                      "estimated_rows", "total_consumption"), "meter_id", "left")
-                 .join(d.health.select("meter_id", "health_status", "health_score",
-                                       "data_freshness_hours"), "meter_id", "left"))
+                 .join(d.figures.drop("status"), "meter_id", "left"))
     rows = F.sum("rows")
     missing = F.sum("missing_rows")
     grouped = per_meter.groupBy(*MEMBER_KEYS).agg(

@@ -24,11 +24,10 @@ def total_decimal(col) -> F.Column:
 
 def meter_facts(d: MeterData) -> DataFrame:
     """One row per known meter: active flag, critical flag and its reading figures."""
-    meters = d.meters.groupBy("meter_id").agg(
-        F.max(F.col("status") == "Active").alias("is_active"))
-    critical = d.health.groupBy("meter_id").agg(
-        F.max(F.col("health_status") == "Critical").alias("is_critical"))
-    return meters.join(d.stats, "meter_id", "left").join(critical, "meter_id", "left")
+    figures = ["rows", "missing_rows", "anomaly_rows", "total_consumption", "latest_any_timestamp"]
+    return d.figures.groupBy("meter_id").agg(
+        F.max(F.col("status") == "Active").alias("is_active"), F.max(F.col("health_status") == "Critical").alias("is_critical"),
+        *[F.max(c).alias(c) for c in figures])
 
 
 def executive_kpis(d: MeterData) -> DataFrame:
@@ -114,11 +113,7 @@ def region_data_quality(d: MeterData, weighting: str = "reading") -> DataFrame:
     least 1); ``"meter"`` counts each meter once.  The rows are one per meter
     (meter ids are unique), so meter counts are conditional counts.
     """
-    health = d.health.select("meter_id", "health_status", "health_score")
-    per_meter = (d.context.select("meter_id", "status", "region_name")
-                 .join(d.stats.select("meter_id", "rows", "missing_rows", "anomaly_rows"),
-                       "meter_id", "left")
-                 .join(health, "meter_id", "left"))
+    per_meter = d.context.select("meter_id", "status", "region_name").join(d.figures.drop("status"), "meter_id", "left")
     weight = (F.greatest(F.coalesce(F.col("rows"), F.lit(0)), F.lit(1))
               if weighting == "reading" else F.lit(1))
     scored = F.col("health_score").isNotNull()

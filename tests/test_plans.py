@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from meterlake.model import MeterData
-from meterlake.operators import analytics, cleaning, lookups, views
+from meterlake.operators import analytics, checks, cleaning, lookups, measures, views
 
 
 def _plan(df) -> str:
@@ -27,6 +27,31 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert meter_scan and all("EqualTo(meter_type,Water)" in line for line in meter_scan)
 
 
+def _reading_scans(plan: str) -> list[str]:
+    """The distinct scans of the readings; exchanges that Spark reuses are listed once."""
+    return [line for line in plan.splitlines() if "FileScan" in line and "fact_meter_reading" in line]
+
+
+def test_reports_scan_the_readings_once(spark, data_root):
+    d = MeterData.load(spark, f"{data_root}/sf0.001")
+    for df in (views.executive_kpis(d), views.region_data_quality(d), measures.segment_measures(d)):
+        assert len(_reading_scans(_plan(df))) == 1
+    # The checks read stored figures; only the spike events are counted anew.
+    assert len(_reading_scans(_plan(checks.validation_report(d)))) == 1
+    assert not _reading_scans(_plan(checks.batch_validation(d)))
+
+
+def test_date_slicers_reach_the_scan(spark, data_root):
+    d = MeterData.load(spark, f"{data_root}/sf0.001")
+    days = measures.Slicers(from_date="2025-04-01", to_date="2025-04-02")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    for df in (measures.consumption_time_series(d, "day", days), measures.top_consumers(d, slicers=days),
+               measures.measure_slice(d, ["total_consumption"], ["meter_type"], days)):
+        scans = _reading_scans(_plan(df))
+        assert scans and all("GreaterThanOrEqual(date_key,20250401)" in s and "LessThanOrEqual(date_key,20250402)" in s for s in scans)
+    assert "GreaterThanOrEqual(reading_timestamp,2025-04-01T00:00)" in _plan(measures.abnormal_meters(d, slicers=days))
+
+
 def test_limited_lookups_plan_as_top_k(spark, data_root):
     d = MeterData.load(spark, f"{data_root}/sf0.001")
     assert "TakeOrderedAndProject" in _plan(lookups.latest_anomalies(d, 10))
