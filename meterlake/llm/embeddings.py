@@ -40,6 +40,8 @@ ENOUGH, FEW, PASS = 100, 10, 12_800
 COSINES = 4_000_000
 
 _NEAR = "array<struct<cosine:double,id:long>>"
+# Vectors that an audit of recall compares with all others at most.
+MOST = 20_000
 
 
 def _unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -188,11 +190,11 @@ def _recall(placed: DataFrame, counted: DataFrame, threshold: float) -> float:
 
     Equal vectors count once.  Vectors with few links and those in large groups are averaged
     apart, and the lower mean is returned.  The sample grows until it holds enough of the
-    former, if need be to all vectors.
+    former, or ``MOST`` vectors: where so many have so few links, hardly any can be lost.
     """
     slices, done, more = math.ceil(placed.count() / AUDITED), 0, 1
     shares = np.zeros((2, 2))  # number of vectors and sum of shares, for few links and for many
-    while done < slices and shares[0, 0] < ENOUGH:
+    while done < slices and done * AUDITED < MOST and shares[0, 0] < ENOUGH:
         part = F.pmod(F.xxhash64("id"), F.lit(slices))
         sample = placed.where((part >= done) & (part < done + more)).select("id", "vector").toPandas()
         done, more = done + more, min(done + more, PASS // AUDITED)
