@@ -143,8 +143,29 @@ def events_by_severity(d: MeterData, limit: int = 250, offset: int = 0) -> DataF
     if offset < 0:
         raise ValueError("offset must be at least 0")
     order = [severity_rank().asc(), F.col("detected_at").desc(), F.col("event_id").asc()]
-    out = top_positions(d.events, order, _check_limit(limit, MAX_EVENTS), offset)
-    return out.select("position", *EVENT_COLUMNS)
+    events, skipped, limit = d.events, 0, _check_limit(limit, MAX_EVENTS)
+    if d.events_table is not None:
+        events, skipped = _severities_of_page(events, limit, offset)
+    out = top_positions(events, order, limit, offset - skipped)
+    return out.select((F.col("position") + skipped).cast("int").alias("position"), *EVENT_COLUMNS)
+
+
+def _severities_of_page(events: DataFrame, limit: int, offset: int) -> tuple[DataFrame, int]:
+    """The events of the severities that a page lies in, and how many rank before these.
+
+    The counts read one column.  A stored log is sorted by rule, and so mostly by severity, which
+    lets the scan skip the rest.
+    """
+    counts = events.groupBy("severity", severity_rank().alias("rank")).count().orderBy("rank").collect()
+    skipped, seen, wanted, rank = 0, 0, [], None
+    for r in counts:
+        if seen <= offset and r["rank"] != rank:  # severities without a rank of their own stay together
+            skipped, wanted = seen, []
+        if seen < offset + limit or r["rank"] == rank:
+            wanted.append(r["severity"])
+        seen, rank = seen + r["count"], r["rank"]
+    known = [s for s in wanted if s is not None]
+    return events.where(F.col("severity").isin(known) | (F.col("severity").isNull() if None in wanted else F.lit(False))), skipped
 
 
 def monthly_trend(d: MeterData) -> DataFrame:

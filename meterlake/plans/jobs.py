@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.files import lasting_folder
 from meterlake.model import MeterData
-from meterlake.operators import (accounting, analytics, checks, cleaning, events, expected, health, learning,
+from meterlake.operators import (accounting, analytics, checks, cleaning, conform, events, expected, health, learning,
                                  lookups, measures, views)
 from meterlake.plans import checked_load, refresh, upsert
 from meterlake.session import run_folder
@@ -129,12 +129,22 @@ def latest_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.latest_anomalies(_data(spark, folder))
 
 
+def _with_event_log(spark: SparkSession, folder: str) -> MeterData:
+    """The tables with the stored event log; it is made first if no run has done so."""
+    d, name = _data(spark, folder), "fact_data_quality_event"
+    try:
+        d.events_table = published.read_published(spark, lasting_folder(spark, name, folder), name)
+    except FileNotFoundError:
+        d.events_table = quality_event_log(spark, folder)
+    return d
+
+
 def list_quality_events(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.list_quality_events(_data(spark, folder))
+    return lookups.list_quality_events(_with_event_log(spark, folder))
 
 
 def events_by_severity(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.events_by_severity(_data(spark, folder))
+    return lookups.events_by_severity(_with_event_log(spark, folder))
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,5 +417,13 @@ def stream_quality_events(spark: SparkSession, folder: str) -> DataFrame:
     return streams.read_table(spark, f"{out}/events")
 
 
+def conform_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the repaired customers and meters, and return what was wrong."""
+    d = _data(spark, folder)
+    proposed = conform.proposals(d.regions, d.customers, d.meters)
+    published.publish(conform.conformed(proposed), lasting_folder(spark, "conformed", folder))
+    return conform.repairs(proposed)
+
+
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     return checks.constraint_audit(warehouse.seven_tables(_data(spark, folder)))

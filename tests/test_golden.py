@@ -142,3 +142,12 @@ def test_spike_check_compares_readings_with_logged_events(data):
     assert failed(data) == 0
     log = data.raw_events.where("event_type <> 'Abnormal Spike'")
     assert failed(dataclasses.replace(data, events_table=log)) == 3
+
+
+def test_pages_of_a_stored_event_log_equal_those_of_the_whole(spark):
+    d = golden(spark)
+    whole = lookups.events_by_severity(d, 100).collect()
+    d.events_table = d.events.cache()
+    for limit in (1, 3, 100):
+        for offset in range(len(whole) + 1):
+            assert lookups.events_by_severity(d, limit, offset).collect() == whole[offset:offset + limit]
