@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.frames import stored
 from meterlake.model import MeterData
 
 # Median and mean absolute deviation to standard deviation, for normal data.
@@ -25,11 +26,18 @@ TRAIN_KEYS = (20250101, 20251031)
 SCORE_KEYS = (20251101, 20251231)
 
 
-def _eligible(d: MeterData) -> DataFrame:
-    """Real, valued readings of context meters, with their segment columns."""
-    ctx = d.context.select("meter_id", "meter_type", "customer_type", "region_name")
+def _segments(d: MeterData) -> DataFrame:
+    return d.context.select("meter_id", "meter_type", "customer_type", "region_name")
+
+
+def _eligible(d: MeterData, meters: DataFrame) -> DataFrame:
+    """Real, valued readings of ``meters``, with the columns of these.
+
+    Pass stored meters with all that readings need of them: the readings then go through one join,
+    which adaptive execution can split for a busy meter.
+    """
     return (d.readings.filter(~F.col("is_missing") & F.col("consumption_value").isNotNull())
-            .join(ctx, "meter_id")
+            .join(meters, "meter_id")
             .withColumn("v", F.col("consumption_value").cast("double"))
             .withColumn("month", F.month("reading_timestamp")))
 
@@ -63,10 +71,9 @@ def unsupervised_reading_outliers(d: MeterData, threshold: float = 3.5) -> DataF
     outlier_score: the larger of |robust_z| / threshold and |log segment_ratio| / log 3,
     so 1 marks the edge; is_outlier when it is at least 1.
     """
-    rows = _eligible(d)
-    meter_levels, segment = _levels(rows)
-    scored = (rows.join(meter_levels, "meter_id")
-              .join(segment, ["customer_type", "meter_type", "month"]))
+    meter_levels, segment = _levels(_eligible(d, _segments(d)))
+    known = stored(_segments(d).join(meter_levels, "meter_id"))
+    scored = _eligible(d, known).join(segment, ["customer_type", "meter_type", "month"])
     spread = F.when(F.col("meter_mad") > 0, F.col("meter_mad") * ROBUST_SIGMA).otherwise(
         F.col("meter_deviation") * MEAN_SIGMA)
     z = F.when(spread > 0, (F.col("v") - F.col("meter_median")) / spread).otherwise(F.lit(0.0))
@@ -92,11 +99,10 @@ def _meter_levels(train: DataFrame, recent_from: int, accuracy: int = 10000) ->
     return overall.join(recent, "meter_id", "left")
 
 
-def _features(rows: DataFrame, levels: DataFrame) -> DataFrame:
-    out = rows.join(levels, "meter_id", "left")
+def _features(rows: DataFrame) -> DataFrame:
     overall = F.coalesce(_safe_log_ratio(F.col("v"), F.col("meter_median")), F.lit(0.0))
     recent = F.coalesce(_safe_log_ratio(F.col("v"), F.col("recent_median")), overall)
-    return out.select("*", overall.alias("log_meter_ratio"), recent.alias("log_recent_ratio"),
+    return rows.select("*", overall.alias("log_meter_ratio"), recent.alias("log_recent_ratio"),
                       F.col("is_estimated").cast("double").alias("is_estimated_f"))
 
 
@@ -109,17 +115,16 @@ def learned_spike_classifier(d: MeterData, train_keys=TRAIN_KEYS, score_keys=SCO
     so scored rows' labels never reach their scores.  Medians are quantile
     sketches merged map-side; the model is Spark ML's logistic regression.
     """
-    rows = _eligible(d)
-    train = rows.filter(F.col("date_key").between(*train_keys))
-    scored = rows.filter(F.col("date_key").between(*score_keys))
+    in_training = F.col("date_key").between(*train_keys)
     end = dt.date(train_keys[1] // 10000, train_keys[1] // 100 % 100, train_keys[1] % 100)
     recent_from = int((end - dt.timedelta(days=RECENT_DAYS - 1)).strftime("%Y%m%d"))
-    levels = _meter_levels(train, recent_from)
+    levels = _meter_levels(_eligible(d, _segments(d)).filter(in_training), recent_from)
+    rows = _eligible(d, stored(_segments(d).join(levels, "meter_id", "left")))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train_set = assembler.transform(_features(train, levels)).select(
+    train_set = assembler.transform(_features(rows.filter(in_training))).select(
         "features", F.col("is_anomaly").cast("double").alias("label"))
     model = LogisticRegression(maxIter=100, regParam=1e-4).fit(train_set)
-    predictions = model.transform(assembler.transform(_features(scored, levels)))
+    predictions = model.transform(assembler.transform(_features(rows.filter(F.col("date_key").between(*score_keys)))))
     score = vector_to_array("probability")[1]
     return predictions.select(
         "reading_id", "meter_id", "reading_timestamp", "is_anomaly",

@@ -64,10 +64,19 @@ def run(query_writer, checkpoint: str, once: bool = True):
 
 # ------------------------------------------------------------------ daily totals
 
+# Tasks that a very busy meter's readings are spread over.
+DEALT = 16
+
+
 def daily_consumption_totals(readings: DataFrame, meters: DataFrame) -> DataFrame:
-    """Running totals per (date_key, meter_type) of readings of known meters."""
-    types = meters.select("meter_id", "meter_type")
-    return readings.join(types, "meter_id").groupBy("date_key", "meter_type").agg(
+    """Running totals per (date_key, meter_type) of readings of known meters.
+
+    A stream's joins aren't split while they run, so each meter's readings are dealt into
+    ``DEALT`` parts that meet a copy of its row.
+    """
+    types = meters.select("meter_id", "meter_type", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))).alias("part"))
+    dealt = readings.withColumn("part", F.pmod(F.xxhash64("reading_id"), F.lit(DEALT)).cast("int"))
+    return dealt.join(types, ["meter_id", "part"]).groupBy("date_key", "meter_type").agg(
         F.coalesce(F.sum(F.when(~F.col("is_missing"), F.col("consumption_value"))), F.lit(0))
         .cast("decimal(18,3)").alias("total_consumption"),
         F.count(F.lit(1)).alias("reading_count"))

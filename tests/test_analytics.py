@@ -1,6 +1,7 @@
 """Analytics without a SQL statement, against brute-force versions and stated bounds."""
 
 import datetime as dt
+import dataclasses
 import math
 
 import numpy as np
@@ -124,6 +125,16 @@ def test_outlier_scores_cover_every_real_reading(sf01):
     assert not math.isnan(out.agg(F.avg("outlier_score")).first()[0])
 
 
+def test_a_planted_spike_scores_high(sf01):
+    usual = sf01.readings.filter("NOT is_missing AND NOT is_anomaly AND consumption_value > 0").join(
+        sf01.context.select("meter_id"), "meter_id").orderBy("reading_id").first()
+    high = sf01.readings.withColumn("consumption_value", F.when(
+        F.col("reading_id") == usual.reading_id, (F.col("consumption_value") * 50).cast("decimal(14,3)")).otherwise(F.col("consumption_value")))
+    before, after = (learning.unsupervised_reading_outliers(dataclasses.replace(sf01, readings=r)).filter(
+        F.col("reading_id") == usual.reading_id).first() for r in (sf01.readings, high))
+    assert after.is_outlier and after.outlier_score > 3 > before.outlier_score
+
+
 def test_detector_agreement_counts_are_consistent(sf01):
     rows = {r.detector: r for r in analytics.detector_agreement(sf01).collect()}
     assert set(rows) == {"spike_rule", "rolling_baseline"}

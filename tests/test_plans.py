@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from meterlake.model import MeterData
-from meterlake.operators import analytics, checks, cleaning, lookups, measures, views
+from meterlake.operators import analytics, checks, cleaning, learning, lookups, measures, views
 
 
 def _plan(df) -> str:
@@ -67,7 +67,8 @@ def test_busy_meters_are_split_in_joins(spark, data_root):
         spark.conf.set(key, value)
     try:
         d.readings = d.readings.repartition(8)
-        for df in (cleaning.classify_orphans(d.readings, d.meters, d.calendar), analytics.spike_rule_flags(d)):
+        for df in (cleaning.classify_orphans(d.readings, d.meters, d.calendar), analytics.spike_rule_flags(d),
+                   learning.unsupervised_reading_outliers(d), learning.learned_spike_classifier(d)):
             df.collect()
             assert "skew=true" in _plan(df)
     finally:
