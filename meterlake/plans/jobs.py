@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.functions.files import lasting_folder
 from meterlake.model import MeterData
 from meterlake.operators import (accounting, analytics, checks, cleaning, conform, events, expected, health, learning,
-                                 lookups, measures, views)
+                                 lookups, measures, shifts, views)
 from meterlake.plans import checked_load, refresh, upsert
 from meterlake.session import run_folder
 from meterlake.sources import csv, ingest, published, warehouse
@@ -321,6 +321,10 @@ def peer_usage_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return accounting.peer_usage_benchmark(_data(spark, folder))
 
 
+def usage_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.usage_level_shifts(_data(spark, folder))
+
+
 def monthly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return accounting.monthly_demand_forecast(_data(spark, folder))
 

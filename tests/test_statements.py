@@ -5,7 +5,7 @@ import decimal
 import duckdb
 import pytest
 
-from meterlake.operators import accounting, analytics, checks, cleaning, conform, events, expected, health, lookups, measures, views
+from meterlake.operators import accounting, analytics, checks, cleaning, conform, events, expected, health, lookups, measures, shifts, views
 from meterlake.plans import checked_load, jobs, upsert
 from meterlake.streaming import readings as streams
 
@@ -72,6 +72,7 @@ STATEMENTS = {
     "month_close_restatement": accounting.MONTH_CLOSE_RESTATEMENT_SQL,
     "peer_usage_benchmark": accounting.PEER_USAGE_BENCHMARK_SQL,
     "meter_incidents": events.METER_INCIDENTS_SQL,
+    "usage_level_shifts": shifts.USAGE_LEVEL_SHIFTS_SQL,
     "conform_dimensions": conform.CONFORM_DIMENSIONS_SQL,
     "checked_warehouse_load": checked_load.CHECKED_WAREHOUSE_LOAD_SQL,
     "raw_reading_ingest": cleaning.CLEAN_READINGS_SQL,
