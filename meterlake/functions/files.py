@@ -34,3 +34,23 @@ def lasting_folder(spark: SparkSession, job: str, source: str, pattern: str | No
             inner = fs.listStatus(found.getPath()) if found.isDirectory() else [found]
             seen += sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in inner)
     return f"{shared_dir(spark)}/{job}-{hashlib.sha256(chr(10).join(seen).encode()).hexdigest()[:12]}"
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears under its name only when it is complete."""
+    fs, target = file_system(spark, path)
+    _, draft = file_system(spark, f"{path}.draft")
+    out = fs.create(draft, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not fs.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, source = file_system(spark, path)
+    stream = fs.open(source)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -377,17 +377,27 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-def incremental_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def _merge_arrivals(spark: SparkSession, folder: str, table: str, reports: MeterData | None = None) -> DataFrame:
     """Merge the readings, split by ingestion date, 60 batches at a time; a rerun goes on after the last one merged."""
-    table = lasting_folder(spark, "readings", folder, READINGS_FILE)
     arrivals = upsert.daily_batches(clean_readings(spark, folder))
     while True:
         before = upsert.current(spark, table)[0]
-        result = upsert.apply_batches(spark, table, arrivals, max_batches=60)
+        result = upsert.apply_batches(spark, table, arrivals, max_batches=60, reports=reports)
         if upsert.current(spark, table)[0] == before:
             return result
 
 
+def incremental_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return _merge_arrivals(spark, folder, lasting_folder(spark, "readings", folder, READINGS_FILE))
+
+
+def incremental_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily consumption, kept current with the monthly table while readings and corrections arrive."""
+    table = lasting_folder(spark, "reports", folder, "*.parquet")
+    _merge_arrivals(spark, folder, table, _data(spark, folder))
+    return upsert.read_report(spark, table, "daily")
+
+
 # ------------------------------------------------------------------ streams
 # The feed is the folder's raw reading file, read as a file stream and run
 # until everything available is processed.  A rerun resumes where the last run stopped.
@@ -397,7 +407,7 @@ def stream_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
     out = lasting_folder(spark, "stream-daily", folder, READINGS_FILE)
     streams.stream_daily_consumption(spark, folder, read_raw(spark, folder, "dim_meter"),
                                      f"{out}/totals", f"{out}/checkpoint", pattern=READINGS_FILE)
-    return spark.read.parquet(f"{out}/totals")
+    return streams.latest_totals(spark, f"{out}/totals")
 
 
 def stream_meter_freshness(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,22 +1,27 @@
 """Incremental merge of reading batches into a readings table keyed by reading_id.
 
-Without a transactional table format the table is kept as numbered versions
-in a folder: ``v<n>/data`` holds the rows and ``v<n>/batches`` the ids of the
-batches applied so far; ``v<n>/_COMMITTED`` is written last.  A run reads the
-newest committed version, merges the batches not yet applied and commits a
-new version, so a stop at any point loses nothing and repeats nothing.
-Applying a batch twice changes nothing because the merge keeps, per
-reading_id, the single preferred version.
+The table is stored in one part per month of the reading's date.  A batch rewrites the months its
+readings fall in, before or after a correction, and leaves the others as they are.  Daily and
+monthly consumption can be kept beside it: they are recomputed for the same months and change in
+the same commit.  A run that stops goes on with the first batch not applied, and applying a batch
+twice changes nothing, because the merge keeps the preferred version of each reading_id.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.files import file_system, touch
-from meterlake.functions.numbers import epoch_micros
-from meterlake.schemas import READING, READING_COLUMNS
+from meterlake.functions.frames import stored
+from meterlake.functions.numbers import epoch_micros, idiv
+from meterlake.model import MeterData
+from meterlake.operators import views
+from meterlake.schemas import DAILY_CONSUMPTION, MONTHLY_CONSUMPTION, READING, READING_COLUMNS
+from meterlake.sources.parts import PartedTables
+
+REPORTS = {"daily": DAILY_CONSUMPTION, "monthly": MONTHLY_CONSUMPTION}
 
 
 def preference() -> Column:
@@ -37,55 +42,59 @@ def merge_latest(rows: DataFrame) -> DataFrame:
     return kept.select(*[F.col("_k")[c].alias(c) for c in READING_COLUMNS])
 
 
-def _committed_versions(spark: SparkSession, table: str) -> list[int]:
-    fs, root = file_system(spark, table)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_COMMITTED")
-            if fs.exists(marker):
-                found.append(int(name[1:]))
-    return sorted(found)
+def _month() -> Column:
+    """The part a reading lies in: the year and month of its date, 0 without one."""
+    return F.coalesce(idiv(F.col("date_key"), F.lit(100)), F.lit(0)).cast("int").alias("part")
 
 
-def current(spark: SparkSession, table: str) -> tuple[int, DataFrame | None, set[str]]:
+def current(spark: SparkSession, table: str) -> tuple[int, DataFrame, set[str]]:
     """(version, rows, applied batch ids) of the newest committed version."""
-    versions = _committed_versions(spark, table)
-    if not versions:
-        return 0, None, set()
-    v = versions[-1]
-    base = f"{table.rstrip('/')}/v{v}"
-    rows = spark.read.schema(READING).parquet(f"{base}/data")
-    applied = {r[0] for r in spark.read.parquet(f"{base}/batches").collect()}
-    return v, rows, applied
+    tables = PartedTables(spark, table)
+    return tables.number, tables.read("readings", READING).drop("part"), tables.done
+
+
+def touched_months(held: DataFrame, incoming: DataFrame) -> set[int]:
+    """The months of incoming readings, and those that hold an earlier version of one.
+
+    Of the stored readings only the ids are read.
+    """
+    ids = incoming.select(F.col("reading_id").alias("_id"))
+    before = held.select("reading_id", "part").join(ids, F.col("reading_id").eqNullSafe(F.col("_id")), "left_semi")
+    return {row.part for row in before.select("part").unionAll(incoming.select(_month())).distinct().collect()}
 
 
 def apply_batches(spark: SparkSession, table: str, batches: DataFrame, batch_column: str = "batch_id",
-                  max_batches: int | None = None) -> DataFrame:
+                  max_batches: int | None = None, reports: MeterData | None = None) -> DataFrame:
     """Merge the not yet applied batches (oldest first, up to ``max_batches``) into the table.
 
-    ``batches`` holds reading rows plus ``batch_column``.  Returns the table
-    after the merge.
+    ``batches`` holds reading rows plus ``batch_column``.  Returns the table after the merge.
+    With ``reports``, whose meters, customers, regions and calendar are used, the tables of daily
+    and monthly consumption are kept too (see ``read_report``); a table has them from its first
+    batch on or not at all.
     """
-    version, rows, applied = current(spark, table)
+    tables = PartedTables(spark, table)
     ids = sorted(r[0] for r in batches.select(batch_column).distinct().collect())
-    pending = [b for b in ids if str(b) not in applied]
+    pending = [b for b in ids if str(b) not in tables.done]
     if max_batches is not None:
         pending = pending[:max_batches]
-    if not pending:
-        return rows if rows is not None else spark.createDataFrame([], READING)
-    incoming = batches.filter(F.col(batch_column).isin(pending)).select(*READING_COLUMNS)
-    merged = merge_latest(incoming if rows is None else rows.unionByName(incoming))
-    base = f"{table.rstrip('/')}/v{version + 1}"
-    merged.write.mode("overwrite").parquet(f"{base}/data")
-    done = sorted(applied | {str(b) for b in pending})
-    spark.createDataFrame([(b,) for b in done], "batch_id string").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{base}/batches")
-    touch(spark, f"{base}/_COMMITTED")
-    return spark.read.schema(READING).parquet(f"{base}/data")
+    if pending:
+        incoming = stored(merge_latest(batches.filter(F.col(batch_column).isin(pending))))
+        months = touched_months(tables.read("readings", READING), incoming)
+        earlier = tables.read("readings", READING, months).drop("part")
+        tables.replace("readings", READING, merge_latest(earlier.unionByName(incoming)).select("*", _month()), months)
+        if reports:
+            d = replace(reports, readings=tables.read("readings", READING, months).drop("part"))
+            daily = views.daily_consumption(d).withColumn("part", F.date_format("date", "yyyyMM").cast("int"))
+            monthly = views.monthly_consumption(d).withColumn("part", F.col("year") * 100 + F.col("month"))
+            tables.replace("daily", DAILY_CONSUMPTION, daily, months)
+            tables.replace("monthly", MONTHLY_CONSUMPTION, monthly, months)
+        tables.commit({str(b) for b in pending})
+    return tables.read("readings", READING).drop("part")
+
+
+def read_report(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """The stored ``daily`` or ``monthly`` consumption, as of the last batch applied."""
+    return PartedTables(spark, table).read(name, REPORTS[name]).drop("part")
 
 
 def daily_batches(readings: DataFrame) -> DataFrame:
@@ -108,3 +117,15 @@ SELECT {", ".join(READING_COLUMNS)} FROM ranked WHERE rn = 1"""
 
 # The final table of the merge, stated over the raw readings in one statement.
 INCREMENTAL_READING_UPSERT_SQL = _upsert_sql()
+
+
+def _reports_sql() -> str:
+    from meterlake.operators.cleaning import CLEANED_READINGS_SQL
+    arrived = CLEANED_READINGS_SQL.replace("cleaned AS", "arrived AS")
+    kept = f"""cleaned AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY {PREFERENCE_SQL}) AS rn FROM arrived) WHERE rn = 1)"""
+    return views.DAILY_CONSUMPTION_SQL.replace(CLEANED_READINGS_SQL, f"{arrived}, {kept}")
+
+
+# Daily consumption of the versions that the merge keeps.
+INCREMENTAL_REPORT_TABLES_SQL = _reports_sql()

@@ -58,6 +58,28 @@ READING = T.StructType([
     T.StructField("ingestion_timestamp", T.TimestampNTZType()),
 ])
 
+DAILY_CONSUMPTION = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("region_name", T.StringType()),
+    T.StructField("customer_type", T.StringType()),
+    T.StructField("meter_type", T.StringType()),
+    T.StructField("total_consumption", T.DecimalType(18, 3)),
+    T.StructField("active_meters", T.LongType()),
+    T.StructField("anomaly_count", T.LongType()),
+    T.StructField("missing_reading_count", T.LongType()),
+])
+
+MONTHLY_CONSUMPTION = T.StructType([
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("region_name", T.StringType()),
+    T.StructField("customer_type", T.StringType()),
+    T.StructField("meter_type", T.StringType()),
+    T.StructField("total_consumption", T.DecimalType(18, 3)),
+    T.StructField("avg_daily_consumption", T.DecimalType(18, 3)),
+    T.StructField("active_meters", T.LongType()),
+])
+
 DIM_DATE = T.StructType([
     T.StructField("date_key", T.IntegerType()),
     T.StructField("full_date", T.DateType()),

@@ -37,8 +37,9 @@ def publish(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
 
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A warehouse table of the current set."""
+    """A table of the current set; warehouse tables have their declared schema."""
     commit = _commits(spark, folder)
     if not commit:
         raise FileNotFoundError(f"no tables were published in {folder}")
-    return spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(f"{_set(folder, commit)}/{name}")
+    reader = spark.read.schema(WAREHOUSE_SCHEMAS[name]) if name in WAREHOUSE_SCHEMAS else spark.read
+    return reader.parquet(f"{_set(folder, commit)}/{name}")

@@ -2,10 +2,10 @@
 
 The feed is a folder of raw reading files read as a file stream under the
 declared schema and cleaned with the batch cleaning (a stateless projection).
-Sinks are written with ``foreachBatch`` into tables partitioned by batch id:
-a replayed batch overwrites its own partition, so a restart from the
-checkpoint neither loses nor repeats rows.  Aggregates keep their running
-state in Spark's state store.
+Rows are appended with ``foreachBatch`` to tables partitioned by batch id: a
+replayed batch overwrites its own partition, so a restart from the checkpoint
+neither loses nor repeats rows.  Aggregates keep one row per group in Spark's
+state store, and each trigger replaces their whole table at once.
 """
 
 from __future__ import annotations
@@ -18,23 +18,24 @@ from meterlake.functions.numbers import epoch_micros
 from meterlake.operators.cleaning import READING_KEY, clean_readings, is_delayed
 from meterlake.operators.events import RULES
 from meterlake.schemas import RAW_READING, READING_COLUMNS
+from meterlake.sources.published import publish, read_published
 
 RULE_NAMES = {n: (t, s) for n, t, s, _ in RULES}
+# Files a trigger takes at most, so that a backlog is worked off in steps.
+FILES = 1_000
 
 
 def reading_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                   files_per_trigger: int | None = None) -> DataFrame:
+                   files_per_trigger: int = FILES) -> DataFrame:
     """Cleaned readings arriving as raw Parquet files in ``folder``."""
     reader = spark.readStream.schema(RAW_READING).option("pathGlobFilter", pattern)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return clean_readings(reader.parquet(folder))
+    return clean_readings(reader.option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
 
 
-def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _overwrite_batch(df: DataFrame, path: str, batch_id: int, *within: str) -> None:
     """Write one micro-batch as partition batch_id=<id>, replacing an earlier attempt."""
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*within, "batch_id").parquet(path))
 
 
 def _earlier(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
@@ -86,15 +87,20 @@ def stream_daily_consumption(spark: SparkSession, source: str, meters: DataFrame
                              checkpoint: str, once: bool = True, pattern: str = "*.parquet"):
     """Keep ``table`` equal to the daily totals of everything received so far.
 
-    The totals live in the state store; every trigger rewrites the (small,
-    date x meter type) totals table from the complete result.
+    The totals live in the state store; every trigger replaces the (small,
+    date x meter type) totals table by the complete result.
     """
     totals = daily_consumption_totals(reading_stream(spark, source, pattern), meters)
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    return run(totals.writeStream.outputMode("complete").foreachBatch(_publish(table, "daily_totals")), checkpoint, once)
 
-    return run(totals.writeStream.outputMode("complete").foreachBatch(write), checkpoint, once)
+
+def _publish(table: str, name: str):
+    return lambda batch, _batch_id: publish({name: batch}, table) and None
+
+
+def latest_totals(spark: SparkSession, table: str) -> DataFrame:
+    return read_published(spark, table, "daily_totals")
 
 
 # ------------------------------------------------------------------ freshness
@@ -108,24 +114,13 @@ def meter_freshness(readings: DataFrame) -> DataFrame:
 
 def stream_meter_freshness(spark: SparkSession, source: str, table: str, checkpoint: str,
                            once: bool = True, pattern: str = "*.parquet"):
-    """Keep ``table`` holding each meter's latest real reading and latest arrival.
-
-    Only meters touched by a trigger are emitted (update mode) and merged into
-    the table, replacing their earlier row.
-    """
+    """Keep ``table`` holding each meter's latest real reading and latest arrival, one row per meter."""
     fresh = meter_freshness(reading_stream(spark, source, pattern))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, table, batch_id)
-
-    return run(fresh.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
+    return run(fresh.writeStream.outputMode("complete").foreachBatch(_publish(table, "freshness")), checkpoint, once)
 
 
 def latest_freshness(spark: SparkSession, table: str) -> DataFrame:
-    """The freshness table: for each meter its row from the latest batch that updated it."""
-    rows = spark.read.parquet(table)
-    best = rows.groupBy("meter_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(best, ["meter_id", "batch_id"]).drop("batch_id")
+    return read_published(spark, table, "freshness")
 
 
 # ------------------------------------------------------------------ deduplication
@@ -134,33 +129,35 @@ def _key_match(left: DataFrame, right: DataFrame):
     return (left["meter_id"].eqNullSafe(right["_m"]) & (left["reading_timestamp"] == right["_t"]))
 
 
+def first_arrivals(readings: DataFrame) -> DataFrame:
+    """Per (meter_id, reading_timestamp) the reading that arrived first; ties go to the smallest."""
+    rest = [c for c in READING_COLUMNS if c not in ("ingestion_timestamp", "reading_id")]
+    order = [epoch_micros(F.col("ingestion_timestamp")).alias("_ing"), F.col("reading_id").alias("_rid")]
+    for c in rest:
+        order += [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c).alias(f"_{c}")]
+    kept = readings.groupBy(*READING_KEY).agg(F.min_by(F.struct(*READING_COLUMNS), F.struct(*order)).alias("_k"))
+    return kept.select("_k.*")
+
+
 def stream_dedup_readings(spark: SparkSession, source: str, table: str, checkpoint: str,
                           once: bool = True, pattern: str = "*.parquet"):
     """Append each (meter_id, reading_timestamp) once to ``table``, the first arrival kept.
 
-    Keys live in the state store: a streaming aggregation keeps, per key, the
-    preferred row and the trigger times at which the key was first and last
-    seen.  In update mode each trigger receives only the keys it touched; a
-    key whose first and last trigger are this one is new and its row is
-    appended, later copies of known keys are dropped.  Work per trigger
-    grows with the trigger's rows, not with the history.
+    The table itself tells which keys are known, so the stream needs no state.  It is partitioned
+    by capture day, and a trigger reads back only the keys of the days that its own rows fall on.
     """
-    rows = reading_stream(spark, source, pattern)
-    rest = [c for c in READING_COLUMNS if c not in ("ingestion_timestamp", "reading_id")]
-    order = [epoch_micros(F.col("ingestion_timestamp")).alias("_ing"), F.col("reading_id").alias("_rid")]
-    for c in rest:
-        order += [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c).alias(f"_{c}")]
-    payload = F.struct(*[F.col(c) for c in READING_COLUMNS])
-    keys = rows.withColumn("_trigger", F.current_timestamp()).groupBy(*READING_KEY).agg(
-        F.min_by(payload, F.struct(*order)).alias("_k"),
-        F.min("_trigger").alias("_first"), F.max("_trigger").alias("_last"))
+    day = F.coalesce(F.to_date("reading_timestamp"), F.lit("1970-01-01").cast("date"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.filter(F.col("_first") == F.col("_last")).select(
-            *[F.col("_k")[c].alias(c) for c in READING_COLUMNS])
-        _overwrite_batch(fresh, table, batch_id)
+        found = first_arrivals(batch).withColumn("day", day).persist()
+        days = [r[0] for r in found.select("day").distinct().collect()]
+        known = _earlier(spark, table, "meter_id string, reading_timestamp timestamp_ntz, day date", batch_id)
+        known = known.where(F.col("day").isin(days)).select(F.col("meter_id").alias("_m"), F.col("reading_timestamp").alias("_t"))
+        fresh = found.join(known, F.col("meter_id").eqNullSafe(F.col("_m")) & F.col("reading_timestamp").eqNullSafe(F.col("_t")), "left_anti")
+        _overwrite_batch(fresh.hint("rebalance", "day"), table, batch_id, "day")
+        found.unpersist()
 
-    return run(keys.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
+    return run(reading_stream(spark, source, pattern).writeStream.foreachBatch(write), checkpoint, once)
 
 
 # ------------------------------------------------------------------ quality events
@@ -223,7 +220,7 @@ def stream_quality_events(spark: SparkSession, source: str, table: str, keys_tab
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("batch_id")
+    return spark.read.parquet(table).drop("batch_id", "day")
 
 
 def _sql() -> dict[str, str]:

@@ -77,6 +77,7 @@ STATEMENTS = {
     "checked_warehouse_load": checked_load.CHECKED_WAREHOUSE_LOAD_SQL,
     "raw_reading_ingest": cleaning.CLEAN_READINGS_SQL,
     "incremental_reading_upsert": upsert.INCREMENTAL_READING_UPSERT_SQL,
+    "incremental_report_tables": upsert.INCREMENTAL_REPORT_TABLES_SQL,
     "stream_daily_consumption": streams.STREAM_DAILY_CONSUMPTION_SQL,
     "stream_meter_freshness": streams.STREAM_METER_FRESHNESS_SQL,
     "stream_dedup_readings": streams.STREAM_DEDUP_READINGS_SQL,

@@ -48,17 +48,20 @@ def test_streams_match_batch_and_resume(spark, data_root, feed):
     dedup = streams.read_table(spark, f"{root}/dedup")
     assert dedup.count() == dedup.select("meter_id", "reading_timestamp").distinct().count()
     assert dedup.count() == cleaning.duplicate_resolution(d.readings).count()
+    # Files arrive by month of ingestion, so the copy kept over all triggers is the first arrival.
+    assert sorted(map(repr, dedup.collect())) == sorted(map(repr, streams.first_arrivals(d.readings).collect()))
 
     got = sorted(tuple(r) for r in streams.read_table(spark, f"{root}/events").collect())
     want = sorted(tuple(r) for r in events.reading_rule_hits(d.readings).select(
         "reading_id", "meter_id", "date_key", "event_type", "severity").collect())
     assert got == want
 
-    daily = spark.read.parquet(f"{root}/daily")
+    daily = streams.latest_totals(spark, f"{root}/daily")
     batch = streams.daily_consumption_totals(d.readings, d.meters)
     assert sorted(daily.collect()) == sorted(batch.collect())
 
     fresh = streams.latest_freshness(spark, f"{root}/fresh")
+    assert fresh.count() == fresh.select("meter_id").distinct().count()
     assert sorted(fresh.collect()) == sorted(streams.meter_freshness(d.readings).collect())
 
 
