@@ -63,17 +63,26 @@ def with_surrogate_id(df: DataFrame, order: list[Column], column: str, prefix: s
     ).drop("_position")
 
 
+# Positions up to which a page is found by a top-k; deeper pages would move too many rows into its last task.
+TOP = 10_000
+
+
 def top_positions(df: DataFrame, order: list[Column], limit: int | None = None,
                   offset: int = 0, name: str = "position") -> DataFrame:
     """Rows at positions offset+1 .. offset+limit of ``order``, with their position.
 
-    With a limit Spark plans a top-k (TakeOrderedAndProject), so only the
-    requested rows reach the single numbering task; without one the dense,
-    distributed numbering is used.
+    Near the top Spark plans a top-k (TakeOrderedAndProject), so only the
+    requested rows reach the single numbering task.  Pages that reach beyond
+    position ``TOP``, and results without a limit, come from the dense,
+    distributed numbering.
     """
-    if limit is None:
-        numbered = dense_positions(df, order, name=name).withColumn(name, F.col(name).cast("int"))
-        return numbered.filter(F.col(name) > offset) if offset else numbered
+    if limit is None or offset + limit > TOP:
+        numbered = dense_positions(df, order, name=name)
+        if offset:
+            numbered = numbered.filter(F.col(name) > offset)
+        if limit is not None:
+            numbered = numbered.filter(F.col(name) <= offset + limit)
+        return numbered.withColumn(name, F.col(name).cast("int"))
     page = df.orderBy(*order)
     if offset:
         page = page.offset(offset)

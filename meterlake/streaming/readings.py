@@ -144,17 +144,17 @@ def stream_dedup_readings(spark: SparkSession, source: str, table: str, checkpoi
     """Append each (meter_id, reading_timestamp) once to ``table``, the first arrival kept.
 
     The table itself tells which keys are known, so the stream needs no state.  It is partitioned
-    by capture day, and a trigger reads back only the keys of the days that its own rows fall on.
+    by capture month, and a trigger reads back only the keys of the months its own rows fall in.
     """
-    day = F.coalesce(F.to_date("reading_timestamp"), F.lit("1970-01-01").cast("date"))
+    month = F.coalesce(F.date_format("reading_timestamp", "yyyyMM").cast("int"), F.lit(0))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        found = first_arrivals(batch).withColumn("day", day).persist()
-        days = [r[0] for r in found.select("day").distinct().collect()]
-        known = _earlier(spark, table, "meter_id string, reading_timestamp timestamp_ntz, day date", batch_id)
-        known = known.where(F.col("day").isin(days)).select(F.col("meter_id").alias("_m"), F.col("reading_timestamp").alias("_t"))
+        found = first_arrivals(batch).withColumn("month", month).persist()
+        months = [r[0] for r in found.select("month").distinct().collect()]
+        known = _earlier(spark, table, "meter_id string, reading_timestamp timestamp_ntz, month int", batch_id)
+        known = known.where(F.col("month").isin(months)).select(F.col("meter_id").alias("_m"), F.col("reading_timestamp").alias("_t"))
         fresh = found.join(known, F.col("meter_id").eqNullSafe(F.col("_m")) & F.col("reading_timestamp").eqNullSafe(F.col("_t")), "left_anti")
-        _overwrite_batch(fresh.hint("rebalance", "day"), table, batch_id, "day")
+        _overwrite_batch(fresh.hint("rebalance", "month"), table, batch_id, "month")
         found.unpersist()
 
     return run(reading_stream(spark, source, pattern).writeStream.foreachBatch(write), checkpoint, once)
@@ -220,7 +220,7 @@ def stream_quality_events(spark: SparkSession, source: str, table: str, keys_tab
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("batch_id", "day")
+    return spark.read.parquet(table).drop("batch_id", "month")
 
 
 def _sql() -> dict[str, str]:

@@ -32,3 +32,10 @@ def test_pages_neither_overlap_nor_skip(spark):
     assert sorted(seen) == list(range(103))
     first = top_positions(df, [F.col("k").desc()], 25, 25).orderBy("position").first()
     assert (first.position, first.k) == (26, 77)
+
+
+def test_deep_pages_need_no_task_that_holds_all_rows_before_them(spark):
+    df = spark.range(30_000).select((F.col("id") * 7 % 30_000).alias("k"))
+    page = top_positions(df, [F.col("k")], 5, 20_000)
+    assert sorted((r.position, r.k) for r in page.collect()) == [(20_001 + i, 20_000 + i) for i in range(5)]
+    assert "Offset" not in page._jdf.queryExecution().optimizedPlan().toString()
