@@ -76,20 +76,32 @@ def chunks(text: str, size: int, overlap: int) -> list[str]:
 
 
 def stitch(code: Codec, parts: list[tuple[str, list[str]]], size: int, overlap: int) -> list[str]:
-    """The pre-tokens of a text from its chunks, each with the pre-tokens found in it alone."""
+    """The pre-tokens of a text from its chunks, each with the pre-tokens found in it alone.
+
+    The time taken grows with the length of the text, however long its pre-tokens are.
+    """
     done: list[str] = []
     text, pieces, begin = *parts[0], 0
+    # Text from ``begin`` on that has yet to be split: what was left open, then what followed it.
+    waiting: list[str] = []
     for number, (more, theirs) in enumerate(parts[1:], 1):
         complete, start = number + 1 == len(parts), number * (size - overlap)
-        ours = begin + np.cumsum([0, *map(len, pieces)])
-        other = start + np.cumsum([0, *map(len, theirs)])
-        shared = np.intersect1d(ours, other)
-        if len(shared):
-            done += pieces[:int(np.searchsorted(ours, shared[0]))]
-            text, pieces, begin = more[int(shared[0]) - start:], theirs[int(np.searchsorted(other, shared[0])):], int(shared[0])
-        else:  # a pre-token longer than the overlap: split the two chunks' text together
+        if not waiting:
+            ours = begin + np.cumsum([0, *map(len, pieces)])
+            other = start + np.cumsum([0, *map(len, theirs)])
+            shared = np.intersect1d(ours, other)
+            if len(shared):
+                done += pieces[:int(np.searchsorted(ours, shared[0]))]
+                pieces, begin = theirs[int(np.searchsorted(other, shared[0])):], int(shared[0])
+                text = more[begin - start:]
+                continue
+            # A pre-token longer than the overlap: split the two chunks' text together.
             done += pieces
-            text, begin = text[int(ours[-1]) - begin:] + more[overlap:], int(ours[-1])
+            waiting, begin = [text[int(ours[-1]) - begin:]], int(ours[-1])
+        waiting.append(more[overlap:])
+        # Open text is split again only once it has doubled, so each character is split a few times at most.
+        if complete or start + len(more) - begin >= 2 * len(waiting[0]):
+            text, waiting = "".join(waiting), []
             pieces = code.pieces(text, complete)
     return done + pieces
 

@@ -35,6 +35,23 @@ def test_stitched_pieces_are_those_of_the_whole_text(ranks):
         assert bpe.stitch(code, parts, size, overlap) == code.split.findall(text)
 
 
+def test_a_long_word_is_split_a_few_times_at_most(ranks):
+    class Counting(bpe.Codec):
+        split_characters = 0
+
+        def pieces(self, text, complete):
+            self.split_characters += len(text)
+            return super().pieces(text, complete)
+
+    code = Counting(ranks)
+    text = "so " + "a" * 300_000 + " it goes on " * 2_000 + "é" * 50_000
+    cut = bpe.chunks(text, 1_000, 50)
+    parts = [(c, code.pieces(c, i + 1 == len(cut))) for i, c in enumerate(cut)]
+    code.split_characters = 0
+    assert bpe.stitch(code, parts, 1_000, 50) == code.split.findall(text)
+    assert code.split_characters < 5 * len(text)
+
+
 def test_round_trip_equals_the_library(spark, ranks, library):
     rng = random.Random(2)
     texts = [scraps(rng, rng.randrange(400)) for _ in range(150)] + [None, "", "<|endoftext|>", "a" * 5000, " " * 3000, "x y" * 900]
