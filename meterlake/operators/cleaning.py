@@ -127,16 +127,14 @@ def _payload() -> Column:
     return F.struct(*[F.col(c) for c in READING_COLUMNS])
 
 
-def duplicate_resolution(readings: DataFrame) -> DataFrame:
-    """One row per (meter_id, reading_timestamp): the latest arrival.
+def resolution_order() -> Column:
+    """Of readings that share a meter and capture time, the smallest by this order is kept.
 
-    Ties go to the smallest reading_id, then the largest value (nulls last),
-    the smallest date_key, then true before false for the three flags.  The
-    choice is an aggregate, combined map-side, so a very large group of
-    copies never sits in one task.
+    That is the latest arrival.  Ties go to the smallest reading_id, then the largest value (nulls
+    last), the smallest date_key, then true before false for the three flags.
     """
     v = F.col("consumption_value")
-    preference = F.struct(
+    return F.struct(
         (-epoch_micros(F.col("ingestion_timestamp"))).alias("a"),
         F.col("reading_id").alias("b"),
         v.isNull().alias("c"),
@@ -146,7 +144,15 @@ def duplicate_resolution(readings: DataFrame) -> DataFrame:
         (~F.col("is_estimated")).alias("g"),
         (~F.col("is_anomaly")).alias("h"),
     )
-    kept = readings.groupBy(*READING_KEY).agg(F.min_by(_payload(), preference).alias("_kept"))
+
+
+def duplicate_resolution(readings: DataFrame) -> DataFrame:
+    """One row per (meter_id, reading_timestamp), chosen by ``resolution_order``.
+
+    The choice is an aggregate, combined map-side, so a very large group of
+    copies never sits in one task.
+    """
+    kept = readings.groupBy(*READING_KEY).agg(F.min_by(_payload(), resolution_order()).alias("_kept"))
     return kept.select(*[F.col("_kept")[c].alias(c) for c in READING_COLUMNS])
 
 

@@ -16,7 +16,7 @@ from meterlake.functions.files import lasting_folder
 from meterlake.model import MeterData
 from meterlake.operators import (accounting, analytics, checks, cleaning, conform, events, expected, health, learning,
                                  lookups, measures, shifts, views)
-from meterlake.plans import checked_load, refresh, upsert
+from meterlake.plans import checked_load, refresh, statements, upsert
 from meterlake.session import run_folder
 from meterlake.sources import csv, ingest, published, warehouse
 from meterlake.sources.tables import read_raw
@@ -398,6 +398,11 @@ def incremental_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.read_report(spark, table, "daily")
 
 
+def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Issue the statements of every closed month that has none yet, and return all issued so far."""
+    return statements.issue_statements(_data(spark, folder), lasting_folder(spark, "statements", folder))
+
+
 # ------------------------------------------------------------------ streams
 # The feed is the folder's raw reading file, read as a file stream and run
 # until everything available is processed.  A rerun resumes where the last run stopped.

@@ -80,6 +80,16 @@ MONTHLY_CONSUMPTION = T.StructType([
     T.StructField("active_meters", T.LongType()),
 ])
 
+CUSTOMER_STATEMENT = T.StructType([
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("meter_id", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+    T.StructField("consumption", T.DecimalType(18, 3)),
+    T.StructField("adjustment", T.DecimalType(18, 3)),
+    T.StructField("billed_consumption", T.DecimalType(18, 3)),
+])
+
 DIM_DATE = T.StructType([
     T.StructField("date_key", T.IntegerType()),
     T.StructField("full_date", T.DateType()),

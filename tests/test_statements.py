@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from meterlake.operators import accounting, analytics, checks, cleaning, conform, events, expected, health, lookups, measures, shifts, views
-from meterlake.plans import checked_load, jobs, upsert
+from meterlake.plans import checked_load, jobs, statements, upsert
 from meterlake.streaming import readings as streams
 
 STATEMENTS = {
@@ -75,6 +75,7 @@ STATEMENTS = {
     "usage_level_shifts": shifts.USAGE_LEVEL_SHIFTS_SQL,
     "conform_dimensions": conform.CONFORM_DIMENSIONS_SQL,
     "checked_warehouse_load": checked_load.CHECKED_WAREHOUSE_LOAD_SQL,
+    "customer_statements": statements.CUSTOMER_STATEMENTS_SQL,
     "raw_reading_ingest": cleaning.CLEAN_READINGS_SQL,
     "incremental_reading_upsert": upsert.INCREMENTAL_READING_UPSERT_SQL,
     "incremental_report_tables": upsert.INCREMENTAL_REPORT_TABLES_SQL,
