@@ -404,14 +404,17 @@ def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ streams
-# The feed is the folder's raw reading file, read as a file stream and run
-# until everything available is processed.  A rerun resumes where the last run stopped.
+# The feed is the folder's raw readings, one file or a folder of files, read as a file stream and
+# run until everything available is processed.  A rerun resumes where the last run stopped.
+
+def _feed(folder: str) -> str:
+    return f"{folder.rstrip('/')}/{READINGS_FILE}"
 
 
 def stream_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
     out = lasting_folder(spark, "stream-daily", folder, READINGS_FILE)
-    streams.stream_daily_consumption(spark, folder, read_raw(spark, folder, "dim_meter"),
-                                     f"{out}/totals", f"{out}/checkpoint", pattern=READINGS_FILE)
+    streams.stream_daily_consumption(spark, _feed(folder), read_raw(spark, folder, "dim_meter"),
+                                     f"{out}/totals", f"{out}/checkpoint")
     return streams.latest_totals(spark, f"{out}/totals")
 
 

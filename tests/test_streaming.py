@@ -7,7 +7,9 @@ from meterlake.functions.files import lasting_folder
 from meterlake.model import MeterData
 from meterlake.operators import cleaning, events
 from meterlake.plans import jobs, upsert
+from meterlake.schemas import DIM_METER, RAW_READING
 from meterlake.streaming import readings as streams
+from tests.fixture import METERS, READINGS, golden
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +73,16 @@ def test_a_rerun_of_a_job_repeats_nothing(spark, data_root, job):
     assert first and sorted(map(repr, job(spark, f"{data_root}/sf0.001").collect())) == first
 
 
+@pytest.mark.parametrize(("job", "batch"), [
+    (jobs.stream_daily_consumption, lambda d: streams.daily_consumption_totals(d.readings, d.meters)),
+])
+def test_readings_may_be_a_folder_of_files(spark, scratch, job, batch):
+    spark.createDataFrame(METERS, DIM_METER).write.parquet(f"{scratch}/dim_meter.parquet")
+    spark.createDataFrame(READINGS, RAW_READING).repartition(3).write.parquet(f"{scratch}/fact_meter_reading.parquet")
+    found, wanted = job(spark, scratch), batch(golden(spark))
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, wanted.select(*found.columns).collect()))
+
+
 def test_a_stopped_upsert_job_goes_on(spark, data_root):
     source = f"{data_root}/sf0.001"
     jobs.incremental_reading_upsert(spark, source)
