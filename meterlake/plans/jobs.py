@@ -427,8 +427,7 @@ def stream_meter_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     out = lasting_folder(spark, "stream-dedup", folder, READINGS_FILE)
-    streams.stream_dedup_readings(spark, folder, f"{out}/readings", f"{out}/checkpoint",
-                                  pattern=READINGS_FILE)
+    streams.stream_dedup_readings(spark, _feed(folder), f"{out}/readings", f"{out}/checkpoint")
     return streams.read_table(spark, f"{out}/readings")
 
 
