@@ -420,8 +420,7 @@ def stream_daily_consumption(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_meter_freshness(spark: SparkSession, folder: str) -> DataFrame:
     out = lasting_folder(spark, "stream-fresh", folder, READINGS_FILE)
-    streams.stream_meter_freshness(spark, folder, f"{out}/freshness", f"{out}/checkpoint",
-                                   pattern=READINGS_FILE)
+    streams.stream_meter_freshness(spark, _feed(folder), f"{out}/freshness", f"{out}/checkpoint")
     return streams.latest_freshness(spark, f"{out}/freshness")
 
 
