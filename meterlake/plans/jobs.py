@@ -432,8 +432,7 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_quality_events(spark: SparkSession, folder: str) -> DataFrame:
     out = lasting_folder(spark, "stream-events", folder, READINGS_FILE)
-    streams.stream_quality_events(spark, folder, f"{out}/events", f"{out}/keys", f"{out}/checkpoint",
-                                  pattern=READINGS_FILE)
+    streams.stream_quality_events(spark, _feed(folder), f"{out}/events", f"{out}/keys", f"{out}/checkpoint")
     return streams.read_table(spark, f"{out}/events")
 
 

@@ -77,6 +77,7 @@ def test_a_rerun_of_a_job_repeats_nothing(spark, data_root, job):
     (jobs.stream_daily_consumption, lambda d: streams.daily_consumption_totals(d.readings, d.meters)),
     (jobs.stream_dedup_readings, lambda d: streams.first_arrivals(d.readings)),
     (jobs.stream_meter_freshness, lambda d: streams.meter_freshness(d.readings)),
+    (jobs.stream_quality_events, lambda d: events.reading_rule_hits(d.readings)),
 ])
 def test_readings_may_be_a_folder_of_files(spark, scratch, job, batch):
     spark.createDataFrame(METERS, DIM_METER).write.parquet(f"{scratch}/dim_meter.parquet")
