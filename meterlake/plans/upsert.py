@@ -14,8 +14,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.frames import stored
-from meterlake.functions.numbers import epoch_micros, idiv
+from meterlake.functions.numbers import idiv
 from meterlake.model import MeterData
 from meterlake.operators import views
 from meterlake.schemas import DAILY_CONSUMPTION, MONTHLY_CONSUMPTION, READING, READING_COLUMNS
@@ -25,20 +24,17 @@ REPORTS = {"daily": DAILY_CONSUMPTION, "monthly": MONTHLY_CONSUMPTION}
 
 
 def preference() -> Column:
-    """Latest ingestion, then largest value (nulls last), then the other columns, largest first."""
-    v = F.col("consumption_value")
-    rest = [c for c in READING_COLUMNS if c not in ("ingestion_timestamp", "consumption_value")]
-    fields = [epoch_micros(F.col("ingestion_timestamp")).alias("_ing"),
-              v.isNotNull().alias("_has_v"), v.alias("_v")]
-    for c in rest:
-        fields += [F.col(c).isNotNull().alias(f"_has_{c}"), F.col(c).alias(f"_{c}")]
-    return F.struct(*fields)
+    """Latest ingestion, then largest value (nulls last), then the other columns, largest first.
+
+    The struct holds every column, so its maximum is the preferred version itself.
+    """
+    first = ["ingestion_timestamp", "consumption_value"]
+    return F.struct(*first, *[c for c in READING_COLUMNS if c not in first])
 
 
 def merge_latest(rows: DataFrame) -> DataFrame:
     """One row per reading_id: its preferred version (a map-side-combined aggregate)."""
-    payload = F.struct(*[F.col(c) for c in READING_COLUMNS])
-    kept = rows.groupBy("reading_id").agg(F.max_by(payload, preference()).alias("_k"))
+    kept = rows.groupBy("reading_id").agg(F.max(preference()).alias("_k"))
     return kept.select(*[F.col("_k")[c].alias(c) for c in READING_COLUMNS])
 
 
@@ -53,14 +49,24 @@ def current(spark: SparkSession, table: str) -> tuple[int, DataFrame, set[str]]:
     return tables.number, tables.read("readings", READING).drop("part"), tables.done
 
 
-def touched_months(held: DataFrame, incoming: DataFrame) -> set[int]:
+# Up to so many incoming ids go to every task that looks for their earlier versions.
+FEW = 100_000
+
+
+def touched_months(tables: PartedTables, incoming: DataFrame) -> set[int]:
     """The months of incoming readings, and those that hold an earlier version of one.
 
-    Of the stored readings only the ids are read.
+    Of the stored readings only the ids are read, and only those of months not known to be touched.
     """
+    counts = {row.part: row["count"] for row in incoming.groupBy(_month()).count().collect()}
+    others = set(tables.places.get("readings", {})) - set(counts)
+    if not others:
+        return set(counts)
     ids = incoming.select(F.col("reading_id").alias("_id"))
-    before = held.select("reading_id", "part").join(ids, F.col("reading_id").eqNullSafe(F.col("_id")), "left_semi")
-    return {row.part for row in before.select("part").unionAll(incoming.select(_month())).distinct().collect()}
+    ids = F.broadcast(ids) if sum(counts.values()) <= FEW else ids
+    held = tables.read("readings", READING, others).select("reading_id", "part")
+    before = held.join(ids, F.col("reading_id").eqNullSafe(F.col("_id")), "left_semi")
+    return set(counts) | {row.part for row in before.select("part").distinct().collect()}
 
 
 def apply_batches(spark: SparkSession, table: str, batches: DataFrame, batch_column: str = "batch_id",
@@ -73,25 +79,31 @@ def apply_batches(spark: SparkSession, table: str, batches: DataFrame, batch_col
     batch on or not at all.
     """
     tables = PartedTables(spark, table)
-    ids = sorted(r[0] for r in batches.select(batch_column).distinct().collect())
-    pending = [b for b in ids if str(b) not in tables.done]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if pending:
-        incoming = stored(merge_latest(batches.filter(F.col(batch_column).isin(pending))))
-        months = touched_months(tables.read("readings", READING), incoming)
-        earlier = tables.read("readings", READING, months).drop("part")
-        tables.replace("readings", READING, merge_latest(earlier.unionByName(incoming)).select("*", _month()), months)
-        if reports:
-            d = replace(reports, readings=tables.read("readings", READING, months).drop("part"))
-            daily = views.daily_consumption(d).withColumn("part", F.date_format("date", "yyyyMM").cast("int"))
-            monthly = views.monthly_consumption(d).withColumn("part", F.col("year") * 100 + F.col("month"))
-            tables.replace("daily", DAILY_CONSUMPTION, daily, months)
-            tables.replace("monthly", MONTHLY_CONSUMPTION, monthly, months)
-        tables.commit({str(b) for b in pending})
+    _merge(tables, batches, batch_column, _pending(tables, batches, batch_column)[:max_batches], reports)
     return tables.read("readings", READING).drop("part")
 
 
+def _pending(tables: PartedTables, batches: DataFrame, batch_column: str) -> list:
+    ids = sorted(r[0] for r in batches.select(batch_column).distinct().collect())
+    return [b for b in ids if str(b) not in tables.done]
+
+
+def _merge(tables: PartedTables, batches: DataFrame, batch_column: str, pending: list, reports: MeterData | None) -> None:
+    if not pending:
+        return
+    incoming = batches.filter(F.col(batch_column).isin(pending)).select(*READING_COLUMNS)
+    months = touched_months(tables, incoming)
+    earlier = tables.read("readings", READING, months).drop("part")
+    tables.replace("readings", READING, merge_latest(earlier.unionByName(incoming)).select("*", _month()), months)
+    if reports:
+        d = replace(reports, readings=tables.read("readings", READING, months).drop("part"))
+        daily = views.daily_consumption(d).withColumn("part", F.date_format("date", "yyyyMM").cast("int"))
+        monthly = views.monthly_consumption(d).withColumn("part", F.col("year") * 100 + F.col("month"))
+        tables.replace("daily", DAILY_CONSUMPTION, daily, months)
+        tables.replace("monthly", MONTHLY_CONSUMPTION, monthly, months)
+    tables.commit({str(b) for b in pending})
+
+
 def read_report(spark: SparkSession, table: str, name: str) -> DataFrame:
     """The stored ``daily`` or ``monthly`` consumption, as of the last batch applied."""
     return PartedTables(spark, table).read(name, REPORTS[name]).drop("part")

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from meterlake.model import MeterData
 from meterlake.operators import analytics, checks, cleaning, learning, lookups, measures, views
+from meterlake.plans import upsert
+from tests.fixture import golden
 
 
 def _plan(df) -> str:
@@ -74,3 +76,8 @@ def test_busy_meters_are_split_in_joins(spark, data_root):
     finally:
         for key in small:
             spark.conf.unset(key)
+
+
+def test_the_merge_shuffles_each_version_once(spark):
+    plan = _plan(upsert.merge_latest(golden(spark).readings))
+    assert "partial_max(struct" in plan and "max_by" not in plan
