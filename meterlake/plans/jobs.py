@@ -380,11 +380,7 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
 def _merge_arrivals(spark: SparkSession, folder: str, table: str, reports: MeterData | None = None) -> DataFrame:
     """Merge the readings, split by ingestion date, 120 batches at a time; a rerun goes on after the last one merged."""
     arrivals = upsert.daily_batches(clean_readings(spark, folder))
-    while True:
-        before = upsert.current(spark, table)[0]
-        result = upsert.apply_batches(spark, table, arrivals, max_batches=120, reports=reports)
-        if upsert.current(spark, table)[0] == before:
-            return result
+    return upsert.apply_in_steps(spark, table, arrivals, 120, reports=reports)
 
 
 def incremental_reading_upsert(spark: SparkSession, folder: str) -> DataFrame:

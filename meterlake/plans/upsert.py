@@ -83,6 +83,16 @@ def apply_batches(spark: SparkSession, table: str, batches: DataFrame, batch_col
     return tables.read("readings", READING).drop("part")
 
 
+def apply_in_steps(spark: SparkSession, table: str, batches: DataFrame, step: int, batch_column: str = "batch_id",
+                   reports: MeterData | None = None) -> DataFrame:
+    """Merge every batch not yet applied as ``apply_batches`` does, with a commit after each ``step`` of them."""
+    tables = PartedTables(spark, table)
+    pending = _pending(tables, batches, batch_column)
+    for start in range(0, len(pending), step):
+        _merge(tables, batches, batch_column, pending[start:start + step], reports)
+    return tables.read("readings", READING).drop("part")
+
+
 def _pending(tables: PartedTables, batches: DataFrame, batch_column: str) -> list:
     ids = sorted(r[0] for r in batches.select(batch_column).distinct().collect())
     return [b for b in ids if str(b) not in tables.done]

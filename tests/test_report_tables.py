@@ -1,6 +1,7 @@
 """The readings table and its reports while batches arrive: which months change, and what readers see."""
 
 import datetime as dt
+from functools import reduce
 
 from meterlake.operators import views
 from meterlake.operators.cleaning import clean_readings
@@ -62,3 +63,17 @@ def test_other_months_stay_and_a_stop_before_the_commit_changes_nothing(spark, s
     assert upsert.apply_batches(spark, table, both).count() == 3
     after = PartedTables(spark, table).places["readings"]
     assert after[202501] == before[202501] and after[202502] != before[202502]
+
+
+def test_steps_commit_what_one_merge_would_give(spark, scratch, monkeypatch):
+    # Readings made up for the test: R1 is corrected by the third batch, into another month.
+    rows = [[reading("R1", "MTR1", T(2025, 1, 5), "10")], [reading("R2", "MTR4", T(2025, 2, 5), "20")],
+            [reading("R1", "MTR1", T(2025, 2, 6), "11", lag=dt.timedelta(days=3))]]
+    batches = reduce(lambda a, b: a.unionByName(b), [_batches(spark, n, found) for n, found in enumerate(rows)])
+    looked, pending = [], upsert._pending
+    monkeypatch.setattr(upsert, "_pending", lambda *args: looked.append(1) or pending(*args))
+    stepped = upsert.apply_in_steps(spark, f"{scratch}/steps", batches, 1, reports=golden(spark))
+    assert upsert.current(spark, f"{scratch}/steps")[0] == 3 and looked == [1]
+    _same(stepped, upsert.apply_batches(spark, f"{scratch}/once", batches, reports=golden(spark)))
+    for report in ("daily", "monthly"):
+        _same(upsert.read_report(spark, f"{scratch}/steps", report), upsert.read_report(spark, f"{scratch}/once", report))
