@@ -17,7 +17,7 @@ from meterlake.model import MeterData
 from meterlake.operators.cleaning import CLEANED_READINGS_SQL, READING_KEY, resolution_order
 from meterlake.operators.views import total_decimal
 from meterlake.plans.upsert import PREFERENCE_SQL, preference
-from meterlake.schemas import CUSTOMER_STATEMENT, READING_COLUMNS
+from meterlake.schemas import CUSTOMER_STATEMENT
 from meterlake.sources.parts import PartedTables
 
 
@@ -48,18 +48,19 @@ def customer_statements(d: MeterData, months: list[int] | None = None) -> DataFr
     arrived = F.col("ingestion_timestamp")
     since = F.year(arrived) * 100 + F.month(arrived)
     versions = d.readings.where(arrived < ntz(closing_time(months[-1]))).groupBy("reading_id", since.alias("since")).agg(
-        F.max_by(F.struct(*READING_COLUMNS), preference()).alias("version"))
+        F.max(preference()).alias("version"))
     # A version is in force from the month it arrived in until the month of the next version.
     until = F.lead("since").over(Window.partitionBy("reading_id").orderBy("since"))
     versions = versions.withColumn("until", until).select("version.*", "since", "until").where(F.col("meter_id").isNotNull())
-    use = F.struct(idiv(F.col("date_key"), F.lit(100)).alias("month"), F.col("consumption_value").alias("value"))
 
     def counted(close: int) -> Column:
         in_force = (F.col("since") <= close) & (F.col("until").isNull() | (F.col("until") > close))
-        return F.min_by(use, F.when(in_force, resolution_order())).alias(f"at_{close}")
+        return F.min(F.when(in_force, resolution_order())).alias(f"at_{close}")
 
     def total(close: int, of: list[int]) -> Column:
-        return total_decimal(F.when(F.col(f"at_{close}.month").isin(of), F.col(f"at_{close}.value")))
+        # The order holds the date as e and the value, negated, as d.
+        month = idiv(F.col(f"at_{close}.e"), F.lit(100))
+        return total_decimal(F.when(month.isin(of), -F.col(f"at_{close}.d")))
 
     def adjustment(month: int) -> Column:
         earlier = [m for m in every if m < month]

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from meterlake.model import MeterData
 from meterlake.operators import analytics, checks, cleaning, learning, lookups, measures, views
-from meterlake.plans import upsert
+from meterlake.plans import statements, upsert
 from tests.fixture import golden
 
 
@@ -81,3 +81,8 @@ def test_busy_meters_are_split_in_joins(spark, data_root):
 def test_the_merge_shuffles_each_version_once(spark):
     plan = _plan(upsert.merge_latest(golden(spark).readings))
     assert "partial_max(struct" in plan and "max_by" not in plan
+
+
+def test_statements_shuffle_each_version_once(spark):
+    plan = _plan(statements.customer_statements(golden(spark)))
+    assert "partial_max(struct" in plan and "max_by" not in plan and "min_by" not in plan
