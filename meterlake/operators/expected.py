@@ -20,18 +20,23 @@ def _calendar_keys(d: MeterData):
 
 
 def expected_reading_grid(d: MeterData) -> DataFrame:
-    """Active meter x calendar day, with reading counts and a gap flag."""
-    grid = d.meters.filter(F.col("status") == "Active").select(
-        "meter_id", F.explode(_calendar_keys(d)).alias("date_key"), "expected_readings_per_day")
+    """Active meter x calendar day, with reading counts and a gap flag.
+
+    Each meter meets one list of its days with readings, and its days without are added after that
+    join, so the grid itself is never shuffled or sorted.
+    """
     counts = d.in_calendar().groupBy("meter_id", "date_key").agg(
         F.count(F.lit(1)).alias("reading_count"),
-        F.count_if(~F.col("is_missing")).alias("received_count"))
-    joined = grid.join(counts, ["meter_id", "date_key"], "left")
-    return joined.select(
-        "meter_id", "date_key", "expected_readings_per_day",
-        F.coalesce("reading_count", F.lit(0)).alias("reading_count"),
-        F.coalesce("received_count", F.lit(0)).alias("received_count"),
-        F.col("reading_count").isNull().alias("is_gap"))
+        F.count_if(~F.col("is_missing")).alias("received_count")).where(F.col("date_key").isin(d.calendar.keys))
+    days = counts.groupBy("meter_id").agg(F.collect_list(F.struct("date_key", "reading_count", "received_count")).alias("days"))
+    none = F.lit(0).cast("long")
+    gaps = F.transform(F.array_except(_calendar_keys(d), F.coalesce("days.date_key", F.array().cast("array<int>"))),
+                       lambda key: F.struct(key.alias("date_key"), none.alias("reading_count"), none.alias("received_count")))
+    meters = d.meters.filter(F.col("status") == "Active").select("meter_id", "expected_readings_per_day")
+    grid = meters.join(days, "meter_id", "left").select(
+        "meter_id", "expected_readings_per_day", F.inline(F.when(F.col("days").isNull(), gaps).otherwise(F.concat("days", gaps))))
+    return grid.select("meter_id", "date_key", "expected_readings_per_day", "reading_count", "received_count",
+                       (F.col("reading_count") == 0).alias("is_gap"))
 
 
 def meter_completeness(d: MeterData) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from meterlake.model import MeterData
-from meterlake.operators import analytics, checks, cleaning, learning, lookups, measures, views
+from meterlake.operators import analytics, checks, cleaning, expected, learning, lookups, measures, views
 from meterlake.plans import statements, upsert
 from tests.fixture import golden
 
@@ -86,3 +86,9 @@ def test_the_merge_shuffles_each_version_once(spark):
 def test_statements_shuffle_each_version_once(spark):
     plan = _plan(statements.customer_statements(golden(spark)))
     assert "partial_max(struct" in plan and "max_by" not in plan and "min_by" not in plan
+
+
+def test_the_expected_grid_is_built_after_the_join(spark):
+    lines = _plan(expected.expected_reading_grid(golden(spark))).splitlines()
+    grid = next(i for i, line in enumerate(lines) if "Generate" in line)
+    assert not any("Join" in line or "Exchange" in line for line in lines[:grid])
