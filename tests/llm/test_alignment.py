@@ -85,6 +85,17 @@ def test_documents_and_their_links(spark, files, make):
     assert alignment.weigh_links(empty, 2).collect() == []
 
 
+def test_blocks_follow_the_text_not_the_partitions(spark):
+    docs, usual = documents(spark, ["é" * 50, None, "b" * 101]), spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("1", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            assert alignment.block_count(docs, 100) == 3
+            assert alignment.block_count(docs.where("text is null"), 100) == 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_job_returns_digests(spark, make, scratch):
     from meterlake.llm import jobs
     documents(spark, ["Hello, world", None]).write.parquet(f"{scratch}/documents.parquet")
