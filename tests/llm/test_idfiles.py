@@ -34,6 +34,32 @@ def test_repetition_is_cheap_and_damage_is_found():
         idfiles.decode_ids(counts, blocks, sums, len(ids))
 
 
+def test_words_in_use_are_asked_for_once(tokenizer, monkeypatch):
+    monkeypatch.setattr(idfiles, "REMEMBERED", 40)
+    encoder, asked = idfiles.WordEncoder(tokenizer), []
+    library = encoder.library
+
+    class Listening:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(word for text in texts for word in text.lower().split())
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.library = Listening()
+    for i in range(100):
+        text = f"Sea sea, SEA! word{i} été"
+        assert encoder(text).tolist() == library.encode(text, add_special_tokens=False).ids + [2]
+    assert asked.count("sea") == asked.count("été") == 1
+
+
+def test_word_ids_are_those_of_the_whole_text(tokenizer, monkeypatch):
+    monkeypatch.setattr(idfiles, "REMEMBERED", 300)
+    encoder, rng = idfiles.WordEncoder(tokenizer), random.Random(7)
+    parts = [*" \n.,;:!?'|-", "  ", "Ship", "sea", "s", "É", "ß", "ÿ", "İ", "µ", "ª", "×", "e", "\u0301", "Я", "\u0958", "7", "²", "\u00a0", "Σ"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(25)))
+        assert encoder(text).tolist() == encoder.library.encode(text, add_special_tokens=False).ids + [2], repr(text)
+
+
 def test_files_hold_the_library_ids_in_order(spark, scratch, tokenizer, monkeypatch):
     monkeypatch.setattr(idfiles, "GROUP", 3000)
     rng = random.Random(4)
