@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -25,6 +26,13 @@ def test_coder_round_trip(n):
         assert np.array_equal(idfiles.decode_ids(counts, blocks, sums, n), ids)
 
 
+def test_carry_runs_through_full_words():
+    lanes = idfiles.Lanes(1)
+    lanes.out[0, :4] = [5, 0xFFFF, 0xFFFF, 0x10003]
+    lanes.at += 4
+    assert np.frombuffer(lanes.finish()[0], "<u2").tolist() == [6, 0, 0, 3, 0, 0, 0, 0]
+
+
 def test_repetition_is_cheap_and_damage_is_found():
     ids = np.tile(np.random.default_rng(1).integers(0, 49_408, 100), 400).astype(np.uint16)
     counts, blocks, sums = idfiles.encode_ids(ids)
@@ -51,6 +59,23 @@ def test_words_in_use_are_asked_for_once(tokenizer, monkeypatch):
     assert asked.count("sea") == asked.count("été") == 1
 
 
+def test_texts_are_tokenised_together(tokenizer, monkeypatch):
+    monkeypatch.setattr(idfiles, "TOGETHER", 4000)
+    encoder, calls = idfiles.WordEncoder(tokenizer), []
+    library = encoder.library
+
+    class Listening:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.library = Listening()
+    texts = [f"Harbour{chr(97 + i % 26)}{chr(97 + i // 26)}, no. {i}\n" for i in range(300)] + [None, "", "sea " * 2000, "", "end"]
+    found = [ids.tolist() for ids in encoder.documents(pa.array(texts))]
+    assert found == [library.encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
+    assert len(calls) <= 10
+
+
 def test_word_ids_are_those_of_the_whole_text(tokenizer, monkeypatch):
     monkeypatch.setattr(idfiles, "REMEMBERED", 300)
     encoder, rng = idfiles.WordEncoder(tokenizer), random.Random(7)
