Report tables: reduce merged readings to meter-days once

Symptom: incremental_report_tables read and shuffled the merged months twice after each merge, once for the daily and once for the monthly report.
Evidence: over 3.9 million readings, either report shuffled about 200 MB, nearly all of it the same totals per meter and day.
Fix: both reports are made of one set of meter-days, which waits on disk for the second report and takes no memory from the tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2340 -> 2225 s, shuffle 10.99 -> 9.22 GB, spill 0.00 -> 0.00 GB, read 13.21 -> 11.51 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 13449 -> 9671 s, shuffle 68.28 -> 54.76 GB, spill 0.00 -> 0.00 GB, read 81.60 -> 70.92 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2386 -> 1914 s, shuffle 10.33 -> 8.93 GB, spill 0.00 -> 0.00 GB, read 13.26 -> 11.40 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -65,14 +65,21 @@ def kept_meter_days(d: MeterData) -> DataFrame:
     return days.withColumn("date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
 
 
-def daily_consumption(d: MeterData) -> DataFrame:
-    """Daily totals by region, customer type and meter type.
+def report_days(d: MeterData) -> DataFrame:
+    """What daily and monthly consumption need of the kept meter-days, for a caller that makes both."""
+    return kept_meter_days(d).select("meter_id", "status", "date", "region_name", "customer_type", "meter_type",
+                                     "total", "anomalies", "missing")
+
+
+def daily_consumption(d: MeterData, days: DataFrame | None = None) -> DataFrame:
+    """Daily totals by region, customer type and meter type, from ``days`` if given (see ``report_days``).
 
     Kept rows are already one per meter and day, and meter ids are unique in
     the meter table, so active meters per day are a conditional count rather
     than a distinct aggregate (which would add two shuffles).
     """
-    return kept_meter_days(d).groupBy("date", "region_name", "customer_type", "meter_type").agg(
+    days = kept_meter_days(d) if days is None else days
+    return days.groupBy("date", "region_name", "customer_type", "meter_type").agg(
         total_decimal("total").alias("total_consumption"),
         F.count_if(F.col("status") == "Active").alias("active_meters"),
         F.sum("anomalies").cast("long").alias("anomaly_count"),
@@ -80,9 +87,11 @@ def daily_consumption(d: MeterData) -> DataFrame:
     )
 
 
-def monthly_consumption(d: MeterData) -> DataFrame:
+def monthly_consumption(d: MeterData, days: DataFrame | None = None) -> DataFrame:
+    """Monthly totals by region, customer type and meter type, from ``days`` if given (see ``report_days``)."""
+    days = kept_meter_days(d) if days is None else days
     active = F.when(F.col("status") == "Active", F.col("meter_id"))
-    grouped = (kept_meter_days(d)
+    grouped = (days
                .withColumn("year", F.year("date")).withColumn("month", F.month("date"))
                .groupBy("year", "month", "region_name", "customer_type", "meter_type")
                .agg(total_decimal("total").alias("total_consumption"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,12 +107,24 @@ def _merge(tables: PartedTables, batches: DataFrame, batch_column: str, pending:
     earlier = tables.read("readings", READING, months).drop("part")
     tables.replace("readings", READING, merge_latest(earlier.unionByName(incoming)).select("*", _month()), months)
     if reports:
-        d = replace(reports, readings=tables.read("readings", READING, months).drop("part"))
-        daily = views.daily_consumption(d).withColumn("part", F.date_format("date", "yyyyMM").cast("int"))
-        monthly = views.monthly_consumption(d).withColumn("part", F.col("year") * 100 + F.col("month"))
+        _replace_reports(tables, replace(reports, readings=tables.read("readings", READING, months).drop("part")), months)
+    tables.commit({str(b) for b in pending})
+
+
+def _replace_reports(tables: PartedTables, d: MeterData, months: set[int]) -> None:
+    """Recompute both reports for ``months``, whose readings ``d`` holds.
+
+    The readings are reduced to meter-days once.  These wait on disk for the second report, so they
+    take no memory from the tasks.
+    """
+    days = views.report_days(d).persist(StorageLevel.DISK_ONLY)
+    try:
+        daily = views.daily_consumption(d, days).withColumn("part", F.date_format("date", "yyyyMM").cast("int"))
+        monthly = views.monthly_consumption(d, days).withColumn("part", F.col("year") * 100 + F.col("month"))
         tables.replace("daily", DAILY_CONSUMPTION, daily, months)
         tables.replace("monthly", MONTHLY_CONSUMPTION, monthly, months)
-    tables.commit({str(b) for b in pending})
+    finally:
+        days.unpersist()
 
 
 def read_report(spark: SparkSession, table: str, name: str) -> DataFrame:

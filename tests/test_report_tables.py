@@ -77,3 +77,16 @@ def test_steps_commit_what_one_merge_would_give(spark, scratch, monkeypatch):
     _same(stepped, upsert.apply_batches(spark, f"{scratch}/once", batches, reports=golden(spark)))
     for report in ("daily", "monthly"):
         _same(upsert.read_report(spark, f"{scratch}/steps", report), upsert.read_report(spark, f"{scratch}/once", report))
+
+
+def test_both_reports_reduce_the_readings_once(spark, scratch, monkeypatch):
+    # Readings made up for the test: one comes twice, one without a meter, one of an unknown meter, one without a value.
+    rows = [reading("R1", "MTR1", T(2025, 1, 5), "10"), reading("R1", "MTR1", T(2025, 1, 5), "10"), reading("R2", None, T(2025, 1, 5), "1"),
+            reading("R3", "MTR9", T(2025, 1, 5), "2"), reading("R4", "MTR2", T(2025, 2, 5), None, missing="True")]
+    d, reduced, meter_days = golden(spark), [], views.meter_days
+    monkeypatch.setattr(views, "meter_days", lambda *args: reduced.append(1) or meter_days(*args))
+    merged = upsert.apply_batches(spark, f"{scratch}/table", _batches(spark, 1, rows), reports=d)
+    assert reduced == [1]
+    d.readings = merged
+    _same(upsert.read_report(spark, f"{scratch}/table", "daily"), views.daily_consumption(d))
+    _same(upsert.read_report(spark, f"{scratch}/table", "monthly"), views.monthly_consumption(d))
