@@ -102,10 +102,14 @@ def _pending(tables: PartedTables, batches: DataFrame, batch_column: str) -> lis
 def _merge(tables: PartedTables, batches: DataFrame, batch_column: str, pending: list, reports: MeterData | None) -> None:
     if not pending:
         return
-    incoming = batches.filter(F.col(batch_column).isin(pending)).select(*READING_COLUMNS)
-    months = touched_months(tables, incoming)
-    earlier = tables.read("readings", READING, months).drop("part")
-    tables.replace("readings", READING, merge_latest(earlier.unionByName(incoming)).select("*", _month()), months)
+    # Only the first use below scans all arrivals; the readings of these batches wait on disk for the others.
+    incoming = batches.filter(F.col(batch_column).isin(pending)).select(*READING_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    try:
+        months = touched_months(tables, incoming)
+        earlier = tables.read("readings", READING, months).drop("part")
+        tables.replace("readings", READING, merge_latest(earlier.unionByName(incoming)).select("*", _month()), months)
+    finally:
+        incoming.unpersist()
     if reports:
         _replace_reports(tables, replace(reports, readings=tables.read("readings", READING, months).drop("part")), months)
     tables.commit({str(b) for b in pending})

@@ -90,3 +90,20 @@ def test_both_reports_reduce_the_readings_once(spark, scratch, monkeypatch):
     d.readings = merged
     _same(upsert.read_report(spark, f"{scratch}/table", "daily"), views.daily_consumption(d))
     _same(upsert.read_report(spark, f"{scratch}/table", "monthly"), views.monthly_consumption(d))
+
+
+def test_a_step_reads_the_arrivals_once(spark, scratch):
+    # Readings made up for the test: a copy, a correction into another month, and nulls.
+    rows = [[reading("R1", "MTR1", T(2025, 1, 5), "10")] * 2, [reading("R2", None, T(2025, 2, 5), None)],
+            [reading("R1", "MTR1", T(2025, 2, 6), "11", lag=dt.timedelta(days=3))], [reading("R3", "MTR2", T(2025, 3, 1), "7")]]
+    batches = reduce(lambda a, b: a.unionByName(b), [_batches(spark, n, found) for n, found in enumerate(rows)])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    stepped = upsert.apply_in_steps(spark, f"{scratch}/table", batches.mapInArrow(counted, batches.schema), 1)
+    assert read.value == 5 + 4 * 5  # once to find the batches, and once in each of four steps
+    _same(stepped, upsert.merge_latest(batches))
