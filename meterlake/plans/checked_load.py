Checked load: compare only readings whose id comes more than once

Symptom: checked_warehouse_load shuffled every reading twice to choose between versions of a reading_id, though few ids come more than once.
Evidence: over 385,675 readings this choice took 43 of the 76 MB shuffled.
Fix: ids are counted first, and only readings with a repeated id are compared. Up to 100,000 repeated ids go to every task; more are joined, so nothing sent to all tasks grows with the data.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1361 -> 1465 s, shuffle 8.54 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 6297 -> 6332 s, shuffle 52.30 -> 35.29 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.58 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 403 -> 705 MB; with hot keys, at 1 GB of input CPU 1290 -> 1433 s, shuffle 8.53 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.frames import stored, union_all
 from meterlake.model import MeterData
-from meterlake.plans.upsert import preference
+from meterlake.plans.upsert import FEW, preference
 from meterlake.schemas import READING_COLUMNS
 from meterlake.sources.warehouse import DEFAULT_SCHEMA, warehouse_load
 
@@ -42,6 +42,19 @@ def _first_versions(readings: DataFrame) -> DataFrame:
         *READING_COLUMNS, F.when(F.col("_copy") > 0, F.lit("repeated_reading")).alias("reason"))
 
 
+def _chosen(readings: DataFrame) -> DataFrame:
+    """The result of ``_first_versions``, which gets only readings whose reading_id comes more than once.
+
+    To find these, ids and their counts are shuffled, not whole readings.  Up to ``FEW`` repeated
+    ids go to every task; more are joined.
+    """
+    repeated = stored(readings.groupBy(F.col("reading_id").alias("_id")).count().where("count > 1").select("_id"))
+    ids = F.broadcast(repeated) if repeated.count() <= FEW else repeated
+    same = F.col("reading_id").eqNullSafe(F.col("_id"))
+    once = readings.join(ids, same, "left_anti").select(*READING_COLUMNS, F.lit(None).cast("string").alias("reason"))
+    return once.unionByName(_first_versions(readings.join(ids, same, "left_semi")))
+
+
 def check_keys(d: MeterData) -> tuple[MeterData, dict[str, DataFrame]]:
     """The bundle of the rows whose keys hold, and per table the rejected rows with their reason.
 
@@ -58,7 +71,7 @@ def check_keys(d: MeterData) -> tuple[MeterData, dict[str, DataFrame]]:
         "reason", F.coalesce("reason", F.when(F.coalesce(d.calendar.contains_key(F.col("date_key")), F.lit(False)), None)
                              .otherwise("outside_calendar")))
     keyed = stored(keyed.select(*READING_COLUMNS, "reason"))
-    versions = stored(_first_versions(keyed.where("reason IS NULL")))
+    versions = stored(_chosen(keyed.where("reason IS NULL")))
     loaded = replace(d, customers=loaded_customers, meters=loaded_meters,
                      readings=versions.where("reason IS NULL").drop("reason"))
     rejected = {"dim_customer": customers, "dim_meter": meters, "fact_meter_reading": keyed.unionByName(versions)}

@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
+from meterlake.plans import checked_load
 from meterlake.plans.checked_load import checked_warehouse_load
 from meterlake.schemas import DIM_CUSTOMER, DIM_METER, READING_COLUMNS, WAREHOUSE_SCHEMAS
 from tests.fixture import D, golden
@@ -47,3 +49,24 @@ def test_rejections_cascade_and_nothing_is_lost(spark, scratch):
         assert spark.table("wh_checked.fact_meter_health").count() == 5
         assert spark.table("wh_checked.fact_data_quality_event").where("meter_id = 'MTR6'").count() == 0
         assert spark.newSession().table("wh_checked.vw_meter_health").count() == 5
+
+
+@pytest.mark.parametrize("few", [0, 100])  # repeated ids are joined, or sent to every task
+def test_only_repeated_readings_are_compared(spark, monkeypatch, few):
+    readings = golden(spark).readings
+    one = readings.where("reading_id = 'READ2'")
+    nameless = one.withColumn("reading_id", F.lit(None).cast("string"))
+    whole = readings.unionByName(one).unionByName(one.withColumn("consumption_value", F.lit(None).cast("decimal(14,3)")))
+    whole = whole.unionByName(nameless).unionByName(nameless)
+    compared, first_versions = [], checked_load._first_versions
+    monkeypatch.setattr(checked_load, "FEW", few)
+    monkeypatch.setattr(checked_load, "_first_versions", lambda rows: compared.append(rows.count()) or first_versions(rows))
+    d = golden(spark)
+    d.readings = whole
+    loaded, rejected = checked_load.check_keys(d)
+    assert compared == [5]
+    assert sorted(map(repr, loaded.readings.collect())) == sorted(map(repr, readings.unionByName(nameless).collect()))
+    found = rejected["fact_meter_reading"].select("reading_id", "consumption_value", "reason").collect()
+    value = one.first().consumption_value
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, [
+        ("READ2", value, "repeated_reading"), ("READ2", None, "repeated_reading"), (None, value, "repeated_reading")]))
